@@ -52,9 +52,9 @@ def logits(spark: SparkSession, sf_dir: str) -> DataFrame:
 USABLE_LOGITS_SQL = """
     WITH d AS (SELECT DISTINCT * FROM eval_logits),
     u AS (SELECT *, logits IS NOT NULL AND len(logits) = 3
-                 AND list_bool_and(list_transform(logits, x -> x IS NOT NULL AND NOT isnan(x))) AS ok FROM d),
-    p AS (SELECT *, CASE WHEN ok THEN list_transform(logits, x -> exp(x - list_max(logits))) END AS e FROM u),
-    q AS (SELECT *, CASE WHEN ok THEN list_transform(e, x -> x / list_sum(e)) END AS probabilities,
+                 AND list_bool_and(list_transform(logits, lambda x: x IS NOT NULL AND NOT isnan(x))) AS ok FROM d),
+    p AS (SELECT *, CASE WHEN ok THEN list_transform(logits, lambda x: exp(x - list_max(logits))) END AS e FROM u),
+    q AS (SELECT *, CASE WHEN ok THEN list_transform(e, lambda x: x / list_sum(e)) END AS probabilities,
                  CASE WHEN ok THEN CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) END AS predicted FROM p)
 """
 
