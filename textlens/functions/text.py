@@ -191,3 +191,13 @@ def clean_full(c, stop_words: Sequence[str]) -> Column:
 def is_blank(c) -> Column:
     """True when the text has no character other than Unicode whitespace."""
     return _col(c).rlike(P.BLANK_ONLY)
+
+
+def explode_values(df, array_col: Column, alias: str):
+    """One row per element of ``array_col``, rows with empty or NULL arrays dropped.
+
+    ``explode`` makes the optimizer infer ``size(array) > 0`` and push it
+    below exchanges, which evaluates the whole expression behind the array a
+    second time; ``explode_outer`` plus a NULL test on the element does not.
+    """
+    return df.select(F.explode_outer(array_col).alias(alias)).where(F.col(alias).isNotNull())

@@ -40,7 +40,7 @@ def unknown_words(df: DataFrame, vocab: Vocabulary, text_col: str = "clean_text"
     Words are counted first (map-side combined), so the Python check runs once
     per distinct word rather than once per occurrence.
     """
-    words = df.select(F.explode(pre_split(F.col(text_col))).alias("word")).groupBy("word").agg(
+    words = tx.explode_values(df, pre_split(F.col(text_col)), "word").groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
     return words.where(vocab.is_unknown_udf()(F.col("word")))

@@ -90,8 +90,8 @@ def token_attribution(requests: DataFrame, scorer: LinearScorer) -> DataFrame:
     base = base.withColumn("P", F.element_at("p", F.col("c") + 1))
     exploded = base.select(
         "request_id", "logits", "c", "P",
-        F.posexplode(F.arrays_zip(F.col("tokens").alias("token"), F.col("tw").alias("w"))).alias("position", "z"),
-    )
+        F.posexplode_outer(F.arrays_zip(F.col("tokens").alias("token"), F.col("tw").alias("w"))).alias("position", "z"),
+    ).where(F.col("position").isNotNull())
     without = F.zip_with(F.col("logits"), F.col("z.w"), lambda a, b: a - b)
     p_without = F.element_at(S.softmax(without), F.col("c") + 1)
     return exploded.select(

@@ -19,11 +19,7 @@ from textlens.functions import text as tx
 
 def count_tokens(tokens: DataFrame, token_col: str = "tokens", out_col: str = "word") -> DataFrame:
     """Occurrences of every distinct token of an array column."""
-    return (
-        tokens.select(F.explode(token_col).alias(out_col))
-        .groupBy(out_col)
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return tx.explode_values(tokens, F.col(token_col), out_col).groupBy(out_col).agg(F.count(F.lit(1)).alias("count"))
 
 
 def top_k(counts: DataFrame, k: int, key: str, count_col: str = "count") -> DataFrame:
@@ -47,10 +43,8 @@ def hashtag_counts(complete: DataFrame, excluded: DataFrame | None = None, text_
 
     Exclusion is an anti-join applied after aggregation, on one row per tag.
     """
-    counts = (
-        complete.select(F.explode(tx.frequency_tags(F.col(text_col))).alias("tag"))
-        .groupBy("tag")
-        .agg(F.count(F.lit(1)).alias("count"))
+    counts = tx.explode_values(complete, tx.frequency_tags(F.col(text_col)), "tag").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("count")
     )
     if excluded is not None:
         counts = counts.join(excluded.select(F.lower("tag").alias("tag")).distinct(), "tag", "left_anti")
@@ -65,7 +59,7 @@ def approx_top_hashtags(texts: DataFrame, excluded: DataFrame | None, k: int = 2
     so memory is fixed whatever the number of distinct tags. Excluded tags are
     removed before sketching with a join against the small exclusion list.
     """
-    tags = texts.select(F.explode(tx.frequency_tags(F.col(text_col))).alias("tag"))
+    tags = tx.explode_values(texts, tx.frequency_tags(F.col(text_col)), "tag")
     if excluded is not None:
         tags = tags.join(F.broadcast(excluded.select(F.lower("tag").alias("tag")).distinct()), "tag", "left_anti")
     sketch = tags.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(max_tracked)})").alias("top"))
@@ -78,7 +72,9 @@ def approx_top_hashtags(texts: DataFrame, excluded: DataFrame | None, k: int = 2
 
 def hashtag_label_shares(complete: DataFrame, text_col: str = "safe_text") -> DataFrame:
     """For each tag, rows using it per label and their share of the tag's rows."""
-    per_row = complete.select("label", F.explode(F.array_distinct(tx.frequency_tags(F.col(text_col)))).alias("tag"))
+    per_row = complete.select(
+        "label", F.explode_outer(F.array_distinct(tx.frequency_tags(F.col(text_col)))).alias("tag")
+    ).where(F.col("tag").isNotNull())
     cells = per_row.groupBy("tag", "label").agg(F.count(F.lit(1)).alias("rows"))
     return cells.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("tag")))
 
@@ -93,7 +89,7 @@ def term_weights(complete: DataFrame, stop_words: Sequence[str], k: int = 200, t
     """The ``k`` most frequent word groups, case and plural variants merged, weighted by the top count."""
     words = F.filter(cloud_words(F.col(text_col)), lambda w: ~F.array_contains(_stop_array(stop_words), F.lower(w)))
     spellings = (
-        complete.select(F.explode(words).alias("word"))
+        tx.explode_values(complete, words, "word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("key", F.lower("word"))
@@ -131,14 +127,15 @@ def collocations(complete: DataFrame, stop_words: Sequence[str], threshold: floa
     stop = _stop_array(stop_words)
     seq = complete.select(F.transform(cloud_words(F.col(text_col)), F.lower).alias("w"))
     unigrams = (
-        seq.select(F.explode("w").alias("word"))
+        tx.explode_values(seq, F.col("w"), "word")
         .where(~F.array_contains(stop, F.col("word")))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
     pairs = (
         seq.where(F.size("w") >= 2)
-        .select(F.explode(F.arrays_zip(F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1))).alias("p"))
+        .select(F.explode_outer(F.arrays_zip(F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1))).alias("p"))
+        .where(F.col("p").isNotNull())
         .select(F.col("p.0").alias("word1"), F.col("p.1").alias("word2"))
         .where(~F.array_contains(stop, F.col("word1")) & ~F.array_contains(stop, F.col("word2")))
         .groupBy("word1", "word2")
@@ -168,7 +165,8 @@ def collocations(complete: DataFrame, stop_words: Sequence[str], threshold: floa
 
 def terms_by_label(full: DataFrame, k: int = 20) -> DataFrame:
     counts = (
-        full.select("label", F.explode(tx.split_tokens(F.col("full_text"))).alias("term"))
+        full.select("label", F.explode_outer(tx.split_tokens(F.col("full_text"))).alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("label", "term")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -177,7 +175,7 @@ def terms_by_label(full: DataFrame, k: int = 20) -> DataFrame:
 
 def approx_distinct_tokens(tokens: DataFrame, token_col: str = "tokens", rsd: float = 0.01) -> DataFrame:
     """Exact token occurrences and a HyperLogLog++ estimate of distinct tokens."""
-    exploded = tokens.select(F.explode(token_col).alias("t"))
+    exploded = tx.explode_values(tokens, F.col(token_col), "t")
     return exploded.agg(
         F.count(F.lit(1)).cast("long").alias("tokens"),
         F.approx_count_distinct("t", rsd).cast("long").alias("distinct_estimate"),

@@ -22,12 +22,12 @@ def clean_tweets_effective(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clean_tweets_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole described cleaning chain, plus each post's normalised hashtags."""
-    return CL.clean_tweets_full(corpus(spark, sf_dir), stop_words(spark, sf_dir))
+    return CL.clean_tweets_full(corpus(spark, sf_dir, spread=True), stop_words(spark, sf_dir))
 
 
 def token_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Occurrences of every whitespace token after the first cleaning chain, case kept."""
-    return TM.count_tokens(CL.partly_cleaned_tokens(corpus(spark, sf_dir)))
+    return TM.count_tokens(CL.partly_cleaned_tokens(corpus(spark, sf_dir, spread=True)))
 
 
 def top_words_after_cleaning(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
@@ -37,7 +37,7 @@ def top_words_after_cleaning(spark: SparkSession, sf_dir: str, k: int = 30) -> D
 
 def approx_distinct_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token occurrences and an approximate count of distinct tokens."""
-    return TM.approx_distinct_tokens(CL.partly_cleaned_tokens(corpus(spark, sf_dir)))
+    return TM.approx_distinct_tokens(CL.partly_cleaned_tokens(corpus(spark, sf_dir, spread=True)))
 
 
 def empty_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def empty_after_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_emojis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emoji runs of every raw post, in order."""
-    return CL.extract_emojis(corpus(spark, sf_dir))
+    return CL.extract_emojis(corpus(spark, sf_dir, spread=True))
 
 
 def stem_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,28 +57,28 @@ def stem_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def canonical_synonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whole-word synonym variants replaced by their canonical word."""
-    return CL.canonical_synonyms(complete(spark, sf_dir), read_table(spark, sf_dir, "synonym_groups"))
+    return CL.canonical_synonyms(complete(spark, sf_dir, spread=True), read_table(spark, sf_dir, "synonym_groups"))
 
 
 def term_weights(spark: SparkSession, sf_dir: str, k: int = 200) -> DataFrame:
     """Word-cloud weights of the 200 most frequent word groups."""
-    return TM.term_weights(complete(spark, sf_dir), stop_words(spark, sf_dir), k)
+    return TM.term_weights(complete(spark, sf_dir, spread=True), stop_words(spark, sf_dir), k)
 
 
 def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adjacent non-stop-word pairs with a log-likelihood ratio above 30."""
-    return TM.collocations(complete(spark, sf_dir), stop_words(spark, sf_dir))
+    return TM.collocations(complete(spark, sf_dir, spread=True), stop_words(spark, sf_dir))
 
 
 def hashtag_frequencies(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
     """The most common normalised hashtags, minus the exclusion list."""
-    counts = TM.hashtag_counts(complete(spark, sf_dir), read_table(spark, sf_dir, "hashtag_exclusions"))
+    counts = TM.hashtag_counts(complete(spark, sf_dir, spread=True), read_table(spark, sf_dir, "hashtag_exclusions"))
     return TM.top_k(counts, k, "tag")
 
 
 def hashtag_label_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each hashtag, the split of its rows across labels."""
-    return TM.hashtag_label_shares(complete(spark, sf_dir))
+    return TM.hashtag_label_shares(complete(spark, sf_dir, spread=True))
 
 
 def terms_by_label(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:

@@ -26,12 +26,13 @@ COMPLETE_SQL = """
 """
 
 
-def corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "labelled_tweets")
+def corpus(spark: SparkSession, sf_dir: str, spread: bool = False) -> DataFrame:
+    """The raw corpus; ``spread`` for plans whose per-row text work dominates."""
+    return read_table(spark, sf_dir, "labelled_tweets", spread=spread)
 
 
-def complete(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return C.complete_rows(corpus(spark, sf_dir))
+def complete(spark: SparkSession, sf_dir: str, spread: bool = False) -> DataFrame:
+    return C.complete_rows(corpus(spark, sf_dir, spread))
 
 
 def lengths(spark: SparkSession, sf_dir: str) -> DataFrame:

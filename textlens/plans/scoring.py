@@ -37,7 +37,7 @@ def client_sentiment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scorer_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy of the fixed scorer per label and overall."""
-    return SC.scored_label_accuracy(complete(spark, sf_dir), scorer(spark, sf_dir))
+    return SC.scored_label_accuracy(complete(spark, sf_dir, spread=True), scorer(spark, sf_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:

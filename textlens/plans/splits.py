@@ -13,7 +13,7 @@ from textlens.schemas import CLEANED_TWEETS
 from textlens.session import scratch_path
 from textlens.sources.delimited import read_splits as _read_splits
 from textlens.sources.delimited import write_splits
-from textlens.sources.tables import read_table
+from textlens.sources.tables import read_table, spread_rows
 
 SPLIT_SEED = 42
 SHUFFLE_SEED = 10
@@ -68,19 +68,23 @@ def vocabulary(spark: SparkSession, sf_dir: str) -> Vocabulary:
     return Vocabulary(read_table(spark, sf_dir, "wordpiece_vocab"))
 
 
+def _cleaned_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread_rows(clean_tweets_effective(spark, sf_dir))
+
+
 def encode_wordpiece(spark: SparkSession, sf_dir: str, max_len: int = 512) -> DataFrame:
     """WordPiece ids of the cleaned texts, truncated and padded to ``max_len``."""
-    return EN.encode_wordpiece(clean_tweets_effective(spark, sf_dir), vocabulary(spark, sf_dir), max_len)
+    return EN.encode_wordpiece(_cleaned_spread(spark, sf_dir), vocabulary(spark, sf_dir), max_len)
 
 
 def unknown_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of the cleaned corpus that the vocabulary cannot encode."""
-    return EN.unknown_words(clean_tweets_effective(spark, sf_dir), vocabulary(spark, sf_dir))
+    return EN.unknown_words(_cleaned_spread(spark, sf_dir), vocabulary(spark, sf_dir))
 
 
 def truncated_sequences(spark: SparkSession, sf_dir: str, max_len: int = 512) -> DataFrame:
     """Cleaned texts with more pieces than fit in ``max_len``."""
-    return EN.truncated_sequences(clean_tweets_effective(spark, sf_dir), vocabulary(spark, sf_dir), max_len)
+    return EN.truncated_sequences(_cleaned_spread(spark, sf_dir), vocabulary(spark, sf_dir), max_len)
 
 
 def build_training_table(spark: SparkSession, sf_dir: str, max_len: int = 512) -> DataFrame:

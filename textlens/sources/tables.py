@@ -11,13 +11,33 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+# Row tables whose per-row work (regular expressions, scoring, encoding) dominates.
+ROW_TABLES = ("labelled_tweets", "score_requests", "eval_logits", "embeddings")
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
     The schema is declared rather than inferred, so the scan reads only the
     columns a plan uses and pushes its filters into the Parquet reader.
+    With ``spread``, a row table is spread over the cluster when its files
+    give fewer scan partitions than there are cores (see :func:`spread_rows`).
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    return spread_rows(df) if spread and name in ROW_TABLES else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin repartition to the default parallelism, only when the scan is narrower.
+
+    A small table stored as one Parquet row group is read by a single task;
+    spreading it lets the per-row work use every core. A large table already
+    has at least one partition per core and is left as it is, with no shuffle.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
