@@ -1,6 +1,6 @@
 """Clean a labelled corpus and write it as a tab-separated folder with a header.
 
-    spark-submit -m textlens.jobs.clean_corpus --input IN --output OUT [--chain effective|full --stop-words SW]
+    spark-submit textlens/jobs/clean_corpus.py --input IN --output OUT [--chain effective|full --stop-words SW]
 
 Fails if OUT exists. Reading OUT back with the cleaned schema gives the same
 rows, spaces, quotes, tabs, newlines and empty strings included.

@@ -1,6 +1,6 @@
 """Profile a labelled corpus and write the report tables.
 
-    spark-submit -m textlens.jobs.profile_corpus --input IN --output OUT [--stop-words SW]
+    spark-submit textlens/jobs/profile_corpus.py --input IN --output OUT [--stop-words SW]
 
 Writes OUT/profile, OUT/length_histogram, OUT/length_density and
 OUT/term_weights as Parquet.

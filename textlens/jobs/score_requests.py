@@ -1,6 +1,6 @@
 """Score a table of requests, once per request_id, and write the scored table.
 
-    spark-submit -m textlens.jobs.score_requests --input REQ --output OUT (--weights W | --model MODEL)
+    spark-submit textlens/jobs/score_requests.py --input REQ --output OUT (--weights W | --model MODEL)
 
 With --weights, the fixed linear scorer (masking, logits, named scores);
 with --model, a saved classifier whose preparation masks mentions and links.

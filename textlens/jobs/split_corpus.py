@@ -1,6 +1,6 @@
 """Split the effectively cleaned corpus 80/20 within each label and save one CSV folder per split.
 
-    spark-submit -m textlens.jobs.split_corpus --input IN --output OUT [--seed 42]
+    spark-submit textlens/jobs/split_corpus.py --input IN --output OUT [--seed 42]
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Fit the sentiment classifier on the train split and save it with its text preparation.
 
-    spark-submit -m textlens.jobs.train_model --input IN --model MODEL --output OUT
+    spark-submit textlens/jobs/train_model.py --input IN --model MODEL --output OUT
 
 IN is the raw corpus. The job cleans and splits it, fits on train rows only,
 saves the model to MODEL, writes eval predictions to OUT/predictions and

@@ -1,10 +1,9 @@
 """Scoring with a fixed linear model, and evaluation of model outputs.
 
-The fixed scorer is a small table of (term, class, weight). When it is
-within ``MAX_LITERAL_TERMS`` terms it becomes a map literal and each text is
+The fixed scorer is a small table of (term, class, weight). After a size
+check (``MAX_LITERAL_TERMS`` terms) it becomes a map literal and each text is
 scored row-locally in the JVM: no shuffle, no Python, and the same plan works
-on a stream. A larger table is joined instead: tokens are exploded, joined
-to the weights and summed back per request.
+on a stream.
 """
 
 from __future__ import annotations
