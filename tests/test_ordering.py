@@ -54,7 +54,7 @@ def test_split_independent_of_partitioning(spark, sf_small, split_rows):
 
 def test_quota_example(spark):
     rows = [(-1.0,)] * 97 + [(0.0,)] * 483 + [(1.0,)] * 387
-    q = OR.eval_quotas(spark.createDataFrame(rows, "label double")).orderBy("label").collect()
+    q = OR.label_quotas(spark.createDataFrame(rows, "label double")).orderBy("label").collect()
     assert [r["quota"] for r in q] == [19, 97, 78]
 
 

@@ -218,3 +218,23 @@ def test_canonical_synonyms(spark, sf_small):
         want.setdefault((tid, pat.sub(lambda m: mapping[m.group(0).lower()], text), n), 0)
     got = {(r["tweet_id"], r["text"], r["replacements"]) for r in cleaning.canonical_synonyms(spark, sf_small).collect()}
     assert got == set(want)
+
+
+def test_join_scoring_matches_literal_scoring(spark, sf_small):
+    from textlens.operators import scoring as SC
+    weights = brute.table(sf_small, "scorer_weights")
+    wdf = spark.createDataFrame(weights)
+    literal, joined = SC.LinearScorer(wdf), SC.LinearScorer(wdf, max_literal_terms=0)
+    assert literal.row_local and not joined.row_local
+    reqs = scoring.requests(spark, sf_small)
+    cols = ["request_id", "masked", "logits", "predicted"]
+    a = {r["request_id"]: r for r in SC.score_texts(reqs, literal).select(*cols).collect()}
+    b = {r["request_id"]: r for r in SC.score_texts(reqs, joined).select(*cols).collect()}
+    assert a.keys() == b.keys()
+    for k, r in a.items():
+        assert r["masked"] == b[k]["masked"] and r["predicted"] == b[k]["predicted"]
+        assert (r["logits"] is None and b[k]["logits"] is None) or r["logits"] == pytest.approx(b[k]["logits"], abs=1e-9)
+    ta = {(r[0], r[1]): r[3] for r in SC.token_attribution(reqs, literal).collect()}
+    tb = {(r[0], r[1]): r[3] for r in SC.token_attribution(reqs, joined).collect()}
+    assert ta.keys() == tb.keys()
+    assert all(ta[k] == pytest.approx(tb[k], abs=1e-9) for k in ta)

@@ -33,11 +33,11 @@ PREPARATIONS = {
 @dataclass(frozen=True)
 class ModelSettings:
     features: str = "hashed"  # "hashed" or "counted"
-    num_features: int = 1 << 18
+    num_features: int = 1 << 16
     min_df: float = 1.0
     reg_param: float = 0.01
     elastic_net: float = 0.0
-    max_iter: int = 100
+    max_iter: int = 40
     preparation: str = "mask"
     weight_col: str | None = None
 
@@ -133,8 +133,12 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str, session=None) -> PipelineModel:
+    """Load a saved model, optionally through another session than the active one."""
+    reader = PipelineModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(path)
 
 
 def model_exists(spark, path: str) -> bool:

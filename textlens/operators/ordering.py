@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.session import materialize
+
 BUCKET_HEX_DIGITS = 3
 EXPAND_CHUNK = 4096
 
@@ -59,47 +61,51 @@ def _bucketed(df: DataFrame, key_col: str) -> DataFrame:
     return df.withColumn("__bucket", F.substring(key_col, 1, BUCKET_HEX_DIGITS))
 
 
-def _bucket_offsets(bucketed: DataFrame, group_cols: Sequence[str], weight_col: str) -> DataFrame:
-    """Per (group, bucket): total weight ``__bw`` and the weight of earlier buckets ``__boff``."""
-    per_bucket = bucketed.groupBy(*group_cols, "__bucket").agg(F.sum(weight_col).alias("__bw"))
-    return per_bucket.withColumn(
-        "__boff",
-        F.sum("__bw").over(Window.partitionBy(*group_cols).orderBy("__bucket")) - F.col("__bw"),
-    )
+def bucket_counts(df: DataFrame, group_cols: Sequence[str], seed, id_col: str = "tweet_id") -> DataFrame:
+    """Rows per (group, bucket of the seeded key), counted on the raw rows.
+
+    One partially aggregated pass; the result has at most groups x 4096 rows
+    and feeds several joins, so it is written once to the checkpoint folder.
+    """
+    keyed = df.select(*group_cols, F.substring(seeded_key(seed, id_col), 1, BUCKET_HEX_DIGITS).alias("__bucket"))
+    return materialize(keyed.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__bw")))
+
+
+def _bucket_offsets(buckets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Adds ``__boff``: the rows of earlier buckets of the same group."""
+    w = Window.partitionBy(*group_cols).orderBy("__bucket")
+    return buckets.withColumn("__boff", F.sum("__bw").over(w) - F.col("__bw"))
+
 
+def _starts(collapsed: DataFrame, offsets: DataFrame, group_cols: Sequence[str], tie_cols: Sequence[str],
+            weight_col: str = "copies") -> DataFrame:
+    """Adds ``start``, the weight of all rows before each row of its group, in seeded order.
 
-def _starts(bucketed: DataFrame, offsets: DataFrame, group_cols: Sequence[str], key_col: str,
-            tie_cols: Sequence[str], weight_col: str) -> DataFrame:
-    within = Window.partitionBy(*group_cols, "__bucket").orderBy(key_col, *tie_cols).rowsBetween(
+    Rows are ranked only within (group, bucket) windows; the bucket offsets
+    come from the small offsets table, joined on (group, bucket).
+    """
+    bucketed = _bucketed(collapsed, "__key")
+    within = Window.partitionBy(*group_cols, "__bucket").orderBy("__key", *tie_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = bucketed.join(offsets.drop("__bw"), [*group_cols, "__bucket"], "inner")
+    ranked = bucketed.withColumn("__run", F.sum(weight_col).over(within))
     return (
-        ranked.withColumn("__run", F.sum(weight_col).over(within))
+        ranked.join(offsets.select(*group_cols, "__bucket", "__boff"), [*group_cols, "__bucket"], "inner")
         .withColumn("start", F.col("__boff") + F.col("__run") - F.col(weight_col))
         .drop("__bucket", "__boff", "__run")
     )
 
 
-def weighted_starts(df: DataFrame, group_cols: Sequence[str], key_col: str, tie_cols: Sequence[str],
-                    weight_col: str = "copies") -> DataFrame:
-    """Add ``start``: the total weight of rows before each row in its group.
-
-    Rows are ordered by ``key_col`` (a hex digest), then ``tie_cols``. The
-    per-bucket offsets are a small aggregate joined back on (group, bucket).
-    """
-    group_cols = list(group_cols)
-    bucketed = _bucketed(df, key_col)
-    offsets = _bucket_offsets(bucketed, group_cols, weight_col)
-    return _starts(bucketed, offsets, group_cols, key_col, tie_cols, weight_col)
+def _collapsed(df: DataFrame, seed, id_col: str) -> DataFrame:
+    return collapse_copies(df, df.columns).withColumn("__key", seeded_key(seed, id_col))
 
 
-def eval_quotas(df: DataFrame, label_col: str = "label", fraction_den: int = 5) -> DataFrame:
+def eval_quotas(per_label: DataFrame, label_col: str = "label", fraction_den: int = 5) -> DataFrame:
     """Eval rows per label: ceil(n/5) overall, floor(n_l/5) each, the rest by largest remainder.
 
-    Ties in the remainder go to the larger label. Works on one row per label.
+    ``per_label`` has one row per label with its row count ``n_label``; ties
+    in the remainder go to the larger label.
     """
-    per_label = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_label"))
     everything = Window.partitionBy()
     total = F.sum("n_label").over(everything)
     base = F.floor(F.col("n_label") / fraction_den)
@@ -112,6 +118,10 @@ def eval_quotas(df: DataFrame, label_col: str = "label", fraction_den: int = 5)
     )
 
 
+def label_quotas(df: DataFrame, label_col: str = "label") -> DataFrame:
+    return eval_quotas(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_label")), label_col)
+
+
 def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id_col: str = "tweet_id",
                      tie_cols: Sequence[str] = ("tweet_id", "clean_text", "agreement")) -> DataFrame:
     """Exact 80/20 split within each label, in the seeded order, adding ``split``.
@@ -121,9 +131,10 @@ def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id
     interchangeable, so a group of copies may straddle the boundary.
     """
     cols = df.columns
-    quotas = eval_quotas(df, label_col).select(label_col, "quota")
-    collapsed = collapse_copies(df, cols).withColumn("__key", seeded_key(seed, id_col))
-    starts = weighted_starts(collapsed, [label_col], "__key", list(tie_cols))
+    buckets = bucket_counts(df, [label_col], seed, id_col)
+    per_label = buckets.groupBy(label_col).agg(F.sum("__bw").alias("n_label"))
+    quotas = eval_quotas(per_label, label_col).select(label_col, "quota")
+    starts = _starts(_collapsed(df, seed, id_col), _bucket_offsets(buckets, [label_col]), [label_col], list(tie_cols))
     with_quota = starts.join(quotas, [label_col], "inner")
     n_eval = F.greatest(F.lit(0), F.least(F.col("copies"), F.col("quota") - F.col("start")))
     parts = with_quota.select(
@@ -140,8 +151,8 @@ def seeded_positions(df: DataFrame, seed, group_cols: Sequence[str], tie_cols: S
                      id_col: str = "tweet_id", position_col: str = "position") -> DataFrame:
     """0-based position of every row within its group in the seeded order."""
     cols = df.columns
-    collapsed = collapse_copies(df, cols).withColumn("__key", seeded_key(seed, id_col))
-    starts = weighted_starts(collapsed, group_cols, "__key", list(tie_cols))
+    offsets = _bucket_offsets(bucket_counts(df, group_cols, seed, id_col), group_cols)
+    starts = _starts(_collapsed(df, seed, id_col), offsets, group_cols, list(tie_cols))
     return expand_copies(starts, "copies", "__copy").select(
         *cols, (F.col("start") + F.col("__copy")).alias(position_col)
     )
@@ -155,12 +166,13 @@ def range_slice(df: DataFrame, seed, first: int, stop: int, tie_cols: Sequence[s
     before the row-level window, so only the buckets the slice touches are sorted.
     """
     cols = df.columns
-    collapsed = collapse_copies(df, cols).withColumn("__key", seeded_key(seed, id_col))
-    bucketed = _bucketed(collapsed, "__key")
-    offsets = _bucket_offsets(bucketed, [], "copies").where(
+    offsets = _bucket_offsets(bucket_counts(df, [], seed, id_col), []).where(
         (F.col("__boff") < stop) & (F.col("__boff") + F.col("__bw") > first)
     )
-    starts = _starts(bucketed, offsets, [], "__key", list(tie_cols), "copies")
+    collapsed = _collapsed(df, seed, id_col)
+    touched = _bucketed(collapsed, "__key").join(
+        offsets.select("__bucket"), ["__bucket"], "left_semi").drop("__bucket")
+    starts = _starts(touched, offsets, [], list(tie_cols))
     positioned = expand_copies(starts, "copies", "__copy").withColumn("position", F.col("start") + F.col("__copy"))
     return positioned.where((F.col("position") >= first) & (F.col("position") < stop)).select(*cols, "position")
 

@@ -3,12 +3,14 @@
 The fixed scorer is a small table of (term, class, weight). After a size
 check (``MAX_LITERAL_TERMS`` terms) it becomes a map literal and each text is
 scored row-locally in the JVM: no shuffle, no Python, and the same plan works
-on a stream.
+on a stream. Map literals are searched linearly, so a larger weight table is
+scored by a join instead: token occurrences are exploded, joined to the
+weight vectors on the term and summed per row id, then joined back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions import scores as S
@@ -16,7 +18,7 @@ from textlens.functions import text as tx
 from textlens.sources.tables import bounded_rows
 
 BIAS_TERM = "[BIAS]"
-MAX_LITERAL_TERMS = 200_000
+MAX_LITERAL_TERMS = 5_000
 N_CLASSES = 3
 
 
@@ -31,20 +33,29 @@ def weight_vectors(weights: DataFrame) -> DataFrame:
 class LinearScorer:
     """Bag-of-tokens linear scorer: logits = bias + sum of token weights."""
 
-    def __init__(self, weights: DataFrame):
+    def __init__(self, weights: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS):
         self.vectors = weight_vectors(weights)
-        rows = bounded_rows(self.vectors, MAX_LITERAL_TERMS, "scorer weights")
-        table = {r["term"]: [float(x) for x in r["w"]] for r in rows}
-        self.bias = table.pop(BIAS_TERM, [0.0] * N_CLASSES)
-        keys = sorted(table)
-        self.lookup = (
-            F.map_from_arrays(
-                F.array(*[F.lit(k) for k in keys]),
-                F.array(*[F.array(*[F.lit(v) for v in table[k]]) for k in keys]),
+        bias = self.vectors.where(F.col("term") == BIAS_TERM).select("w").first()
+        self.bias = [float(x) for x in bias["w"]] if bias else [0.0] * N_CLASSES
+        n_terms = self.vectors.limit(max_literal_terms + 2).count()
+        self.lookup = None
+        if n_terms <= max_literal_terms + 1:
+            rows = bounded_rows(self.vectors.where(F.col("term") != BIAS_TERM), max_literal_terms, "scorer weights")
+            table = {r["term"]: [float(x) for x in r["w"]] for r in rows}
+            keys = sorted(table)
+            self.lookup = (
+                F.map_from_arrays(
+                    F.array(*[F.lit(k) for k in keys]),
+                    F.array(*[F.array(*[F.lit(v) for v in table[k]]) for k in keys]),
+                )
+                if keys
+                else F.create_map().cast("map<string,array<double>>")
             )
-            if keys
-            else F.create_map().cast("map<string,array<double>>")
-        )
+
+    @property
+    def row_local(self) -> bool:
+        """True when texts are scored inside one projection (map literal)."""
+        return self.lookup is not None
 
     def token_weights(self, tokens: Column) -> Column:
         zeros = F.array(*[F.lit(0.0)] * N_CLASSES)
@@ -60,12 +71,27 @@ def scoring_tokens(masked: Column) -> Column:
     return tx.split_tokens(F.lower(masked))
 
 
-def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text") -> DataFrame:
-    """Add masked, logits, scores and predicted; NULL text gives NULL for all four."""
-    masked = tx.mask_mentions_links(F.col(text_col))
-    out = df.withColumn("masked", masked).withColumn(
-        "logits", scorer.logits(scorer.token_weights(scoring_tokens(F.col("masked"))))
+def _joined_logits(df: DataFrame, scorer: LinearScorer, id_col: str) -> DataFrame:
+    """Logits by a join on the term, for weight tables too large for a literal; ``id_col`` is unique per row."""
+    tokens = df.select(id_col, F.explode_outer(scoring_tokens(F.col("masked"))).alias("term")).where(
+        F.col("term").isNotNull()
     )
+    weights = scorer.vectors.where(F.col("term") != BIAS_TERM)
+    sums = tokens.join(weights, "term", "inner").groupBy(id_col).agg(
+        *[F.sum(F.col("w")[c]).alias(f"__s{c}") for c in range(N_CLASSES)]
+    )
+    logits = F.array(*[F.lit(b) + F.coalesce(F.col(f"__s{c}"), F.lit(0.0)) for c, b in enumerate(scorer.bias)])
+    out = df.join(sums, id_col, "left").withColumn("logits", F.when(F.col("masked").isNotNull(), logits))
+    return out.drop(*[f"__s{c}" for c in range(N_CLASSES)])
+
+
+def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", id_col: str = "request_id") -> DataFrame:
+    """Add masked, logits, scores and predicted; NULL text gives NULL for all four."""
+    out = df.withColumn("masked", tx.mask_mentions_links(F.col(text_col)))
+    if scorer.row_local:
+        out = out.withColumn("logits", scorer.logits(scorer.token_weights(scoring_tokens(F.col("masked")))))
+    else:
+        out = _joined_logits(out, scorer, id_col)
     out = out.withColumn("__p", S.softmax(F.col("logits")))
     return out.withColumn("scores", S.named_scores(F.col("__p"))).withColumn(
         "predicted", S.argmax(F.col("__p"))
@@ -82,22 +108,32 @@ def token_attribution(requests: DataFrame, scorer: LinearScorer) -> DataFrame:
     base = requests.where(F.col("text").isNotNull()).select(
         "request_id", scoring_tokens(tx.mask_mentions_links(F.col("text"))).alias("tokens")
     )
-    base = base.withColumn("tw", scorer.token_weights(F.col("tokens")))
-    base = base.withColumn("logits", scorer.logits(F.col("tw")))
-    base = base.withColumn("p", S.softmax(F.col("logits")))
-    base = base.withColumn("c", S.argmax(F.col("p")))
-    base = base.withColumn("P", F.element_at("p", F.col("c") + 1))
-    exploded = base.select(
-        "request_id", "logits", "c", "P",
-        F.posexplode_outer(F.arrays_zip(F.col("tokens").alias("token"), F.col("tw").alias("w"))).alias("position", "z"),
-    ).where(F.col("position").isNotNull())
-    without = F.zip_with(F.col("logits"), F.col("z.w"), lambda a, b: a - b)
+    if scorer.row_local:
+        base = base.withColumn("tw", scorer.token_weights(F.col("tokens")))
+        base = base.withColumn("logits", scorer.logits(F.col("tw")))
+        exploded = base.select(
+            "request_id", "logits",
+            F.posexplode_outer(F.arrays_zip(F.col("tokens").alias("token"), F.col("tw").alias("w"))).alias("position", "z"),
+        ).where(F.col("position").isNotNull()).select("request_id", "logits", "position", "z.token", "z.w")
+    else:
+        zeros = F.array(*[F.lit(0.0)] * N_CLASSES)
+        occurrences = base.select("request_id", F.posexplode_outer("tokens").alias("position", "token")).where(
+            F.col("position").isNotNull()
+        )
+        weights = scorer.vectors.where(F.col("term") != BIAS_TERM).withColumnRenamed("term", "token")
+        occurrences = occurrences.join(weights, "token", "left").withColumn("w", F.coalesce(F.col("w"), zeros))
+        per_request = Window.partitionBy("request_id")
+        logits = F.array(*[F.lit(b) + F.sum(F.col("w")[c]).over(per_request) for c, b in enumerate(scorer.bias)])
+        exploded = occurrences.withColumn("logits", logits)
+    exploded = exploded.withColumn("p", S.softmax(F.col("logits")))
+    exploded = exploded.withColumn("c", S.argmax(F.col("p")))
+    without = F.zip_with(F.col("logits"), F.col("w"), lambda a, b: a - b)
     p_without = F.element_at(S.softmax(without), F.col("c") + 1)
     return exploded.select(
         "request_id",
         F.col("position").cast("int").alias("position"),
-        F.col("z.token").alias("token"),
-        (F.col("P") - p_without).alias("attribution"),
+        "token",
+        (F.element_at("p", F.col("c") + 1) - p_without).alias("attribution"),
     )
 
 

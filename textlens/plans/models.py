@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textlens.operators import models as M
 from textlens.plans.splits import split_train_eval
 from textlens.session import checkpoint_root, scratch_path
-from textlens.sources.tables import read_table
+from textlens.sources.tables import read_table, spread_rows
 
 DEFAULT_SETTINGS = M.ModelSettings()
 CANDIDATES = [
@@ -25,7 +25,7 @@ def prepared_splits(spark: SparkSession, sf_dir: str):
     passes over the train rows, and both sides must come from one split.
     """
     checkpoint_root(spark)
-    rows = M.training_rows(split_train_eval(spark, sf_dir)).checkpoint(eager=True)
+    rows = spread_rows(M.training_rows(split_train_eval(spark, sf_dir))).checkpoint(eager=True)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "eval")
 
 
@@ -86,7 +86,7 @@ def model_roundtrip(spark: SparkSession, sf_dir: str, model_path: str | None = N
     model = M.fit(train, DEFAULT_SETTINGS)
     path = model_path or scratch_path(spark, "roundtrip-model")
     M.save(model, path)
-    loaded = M.load(path)
+    loaded = M.load(path, session=spark.newSession())
     saved = M.predict(model, evaluation, ["tweet_id", "text"]).select(
         "tweet_id", F.col("text").alias("__text"), F.col("predicted").alias("p0"), F.col("probability").alias("q0")
     )

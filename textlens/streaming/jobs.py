@@ -75,6 +75,11 @@ def clean_full_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _finish(writer.start(), wait and available_now)
 
 
+def _require_row_local(scorer: sc.LinearScorer) -> None:
+    if not scorer.row_local:
+        raise ValueError("streaming scoring needs a weight table small enough for a map literal")
+
+
 def _unique_requests(stream: DataFrame) -> DataFrame:
     """First arrival of each request_id; copies carry the same received_at."""
     return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["request_id", "received_at"])
@@ -84,6 +89,7 @@ def score_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                  file_glob: str | None = None, available_now: bool = True, wait: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score arriving requests once per request_id into an append-only Parquet table."""
+    _require_row_local(scorer)
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
     scored = sc.score_texts(requests, scorer).select(
         "request_id", "client_id", "received_at", "masked", "logits", "scores", "predicted"
@@ -105,6 +111,7 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
     complete result replaces the output table; the write is keyed by batch
     id, so a batch replayed after a restart rewrites the same table.
     """
+    _require_row_local(scorer)
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
     scored = sc.score_texts(requests, scorer)
     hour = F.date_trunc("hour", F.coalesce(F.col("sent_at"), F.col("received_at")))
