@@ -238,3 +238,22 @@ def test_join_scoring_matches_literal_scoring(spark, sf_small):
     tb = {(r[0], r[1]): r[3] for r in SC.token_attribution(reqs, joined).collect()}
     assert ta.keys() == tb.keys()
     assert all(ta[k] == pytest.approx(tb[k], abs=1e-9) for k in ta)
+
+
+def test_scorer_accuracy_matches_brute_force(spark, sf_small):
+    table = _weights(sf_small)
+    bias = table.pop("[BIAS]")
+    per_label = collections.defaultdict(lambda: [0, 0])
+    for text, label in zip(*(brute.complete(sf_small)[c] for c in ("safe_text", "label"))):
+        logits = list(bias)
+        for tok in regex.findall(r"\S+", _mask(text).lower()):
+            w = table.get(tok)
+            if w:
+                logits = [a + b for a, b in zip(logits, w)]
+        p = _softmax(logits)
+        truth = {-1.0: 0, 0.0: 1, 1.0: 2}.get(label, 0)
+        for key in (label, None):
+            per_label[key][0] += 1
+            per_label[key][1] += int(p.index(max(p)) == truth)
+    got = {r["label"]: (r["rows"], r["correct"]) for r in scoring.scorer_accuracy(spark, sf_small).collect()}
+    assert got == {k: tuple(v) for k, v in per_label.items()}

@@ -37,7 +37,7 @@ class ModelSettings:
     min_df: float = 1.0
     reg_param: float = 0.01
     elastic_net: float = 0.0
-    max_iter: int = 40
+    max_iter: int = 25
     preparation: str = "mask"
     weight_col: str | None = None
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from textlens.functions import scores as S
 from textlens.functions import text as tx
+from textlens.session import materialize
 from textlens.sources.tables import bounded_rows
 
 BIAS_TERM = "[BIAS]"
 MAX_LITERAL_TERMS = 5_000
+MAX_BROADCAST_TERMS = 1_000_000
 N_CLASSES = 3
 
 
@@ -37,9 +39,9 @@ class LinearScorer:
         self.vectors = weight_vectors(weights)
         bias = self.vectors.where(F.col("term") == BIAS_TERM).select("w").first()
         self.bias = [float(x) for x in bias["w"]] if bias else [0.0] * N_CLASSES
-        n_terms = self.vectors.limit(max_literal_terms + 2).count()
+        self.n_terms = self.vectors.limit(MAX_BROADCAST_TERMS + 2).count()
         self.lookup = None
-        if n_terms <= max_literal_terms + 1:
+        if self.n_terms <= max_literal_terms + 1:
             rows = bounded_rows(self.vectors.where(F.col("term") != BIAS_TERM), max_literal_terms, "scorer weights")
             table = {r["term"]: [float(x) for x in r["w"]] for r in rows}
             keys = sorted(table)
@@ -71,31 +73,75 @@ def scoring_tokens(masked: Column) -> Column:
     return tx.split_tokens(F.lower(masked))
 
 
-def _joined_logits(df: DataFrame, scorer: LinearScorer, id_col: str) -> DataFrame:
-    """Logits by a join on the term, for weight tables too large for a literal; ``id_col`` is unique per row."""
-    tokens = df.select(id_col, F.explode_outer(scoring_tokens(F.col("masked"))).alias("term")).where(
-        F.col("term").isNotNull()
+def softmax3(l0: Column, l1: Column, l2: Column) -> tuple[Column, Column, Column]:
+    """Softmax of three scalar logits, as plain arithmetic (code-generated, no array lambdas)."""
+    m = F.greatest(l0, l1, l2)
+    e0, e1, e2 = F.exp(l0 - m), F.exp(l1 - m), F.exp(l2 - m)
+    total = e0 + e1 + e2
+    return e0 / total, e1 / total, e2 / total
+
+
+def argmax3(a: Column, b: Column, c: Column) -> Column:
+    """Index of the largest of three values, the first on ties."""
+    return F.when((a >= b) & (a >= c), F.lit(0)).when(b >= c, F.lit(1)).otherwise(F.lit(2))
+
+
+_INTERNAL = {f"__{k}{c}" for k in "lpsw" for c in range(N_CLASSES)} | {"__lg"}
+
+
+def _with_outputs(df: DataFrame) -> DataFrame:
+    """From scalar logits __l0..__l2 (NULL for NULL text): logits, scores and predicted."""
+    p0, p1, p2 = softmax3(F.col("__l0"), F.col("__l1"), F.col("__l2"))
+    has = F.col("masked").isNotNull()
+    out = df.withColumn("__p0", p0).withColumn("__p1", p1).withColumn("__p2", p2)
+    return out.select(
+        *[c for c in df.columns if c not in _INTERNAL],
+        F.when(has, F.array("__l0", "__l1", "__l2")).alias("logits"),
+        F.when(has, S.named_scores(F.array("__p0", "__p1", "__p2"))).alias("scores"),
+        F.when(has, argmax3(F.col("__p0"), F.col("__p1"), F.col("__p2"))).alias("predicted"),
     )
-    weights = scorer.vectors.where(F.col("term") != BIAS_TERM)
-    sums = tokens.join(weights, "term", "inner").groupBy(id_col).agg(
-        *[F.sum(F.col("w")[c]).alias(f"__s{c}") for c in range(N_CLASSES)]
+
+
+def _term_weights(scorer: LinearScorer) -> DataFrame:
+    """(term, __w0, __w1, __w2) without the bias row; a small fixed table."""
+    return scorer.vectors.where(F.col("term") != BIAS_TERM).select(
+        "term", *[F.col("w")[c].alias(f"__w{c}") for c in range(N_CLASSES)]
     )
-    logits = F.array(*[F.lit(b) + F.coalesce(F.col(f"__s{c}"), F.lit(0.0)) for c, b in enumerate(scorer.bias)])
-    out = df.join(sums, id_col, "left").withColumn("logits", F.when(F.col("masked").isNotNull(), logits))
-    return out.drop(*[f"__s{c}" for c in range(N_CLASSES)])
 
 
-def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", id_col: str = "request_id") -> DataFrame:
-    """Add masked, logits, scores and predicted; NULL text gives NULL for all four."""
+def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", id_col: str = "request_id",
+                method: str = "join") -> DataFrame:
+    """Add masked, logits, scores and predicted; NULL text gives NULL for all four.
+
+    ``method='join'`` (batch): token occurrences are exploded with the row's
+    columns, joined to the term weights (broadcast when the term count is
+    within ``MAX_BROADCAST_TERMS``) and summed back per row, grouping by the
+    row's columns, which must identify it (``id_col`` unique). Input already
+    hash-partitioned by ``id_col`` (after de-duplication) is summed without
+    another shuffle. ``method='literal'`` scores row by row through a map
+    literal, for streams.
+    """
     out = df.withColumn("masked", tx.mask_mentions_links(F.col(text_col)))
-    if scorer.row_local:
-        out = out.withColumn("logits", scorer.logits(scorer.token_weights(scoring_tokens(F.col("masked")))))
-    else:
-        out = _joined_logits(out, scorer, id_col)
-    out = out.withColumn("__p", S.softmax(F.col("logits")))
-    return out.withColumn("scores", S.named_scores(F.col("__p"))).withColumn(
-        "predicted", S.argmax(F.col("__p"))
-    ).drop("__p")
+    if method == "literal":
+        if not scorer.row_local:
+            raise ValueError("the weight table is too large for a map literal")
+        logits = scorer.logits(scorer.token_weights(scoring_tokens(F.col("masked"))))
+        out = out.withColumn("__lg", logits).select(
+            *out.columns, *[F.col("__lg")[c].alias(f"__l{c}") for c in range(N_CLASSES)]
+        )
+        return _with_outputs(out)
+    cols = out.columns
+    exploded = out.withColumn("term", F.explode_outer(scoring_tokens(F.col("masked"))))
+    weights = _term_weights(scorer)
+    if scorer.n_terms <= MAX_BROADCAST_TERMS:
+        weights = F.broadcast(weights)
+    summed = exploded.join(weights, "term", "left").groupBy(*cols).agg(
+        *[F.sum(f"__w{c}").alias(f"__s{c}") for c in range(N_CLASSES)]
+    )
+    has = F.col("masked").isNotNull()
+    for c, b in enumerate(scorer.bias):
+        summed = summed.withColumn(f"__l{c}", F.when(has, F.lit(b) + F.coalesce(F.col(f"__s{c}"), F.lit(0.0))))
+    return _with_outputs(summed)
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
@@ -104,47 +150,52 @@ def unique_requests(requests: DataFrame) -> DataFrame:
 
 
 def token_attribution(requests: DataFrame, scorer: LinearScorer) -> DataFrame:
-    """Per token occurrence: the drop in the predicted class's probability when that token is left out."""
+    """Per token occurrence: the drop in the predicted class's probability when that token is left out.
+
+    Token occurrences are joined to the term weights; a window over each
+    request (already clustered by request_id after de-duplication) sums the
+    logits, and the leave-one-out probabilities are scalar arithmetic.
+    """
     base = requests.where(F.col("text").isNotNull()).select(
         "request_id", scoring_tokens(tx.mask_mentions_links(F.col("text"))).alias("tokens")
     )
-    if scorer.row_local:
-        base = base.withColumn("tw", scorer.token_weights(F.col("tokens")))
-        base = base.withColumn("logits", scorer.logits(F.col("tw")))
-        exploded = base.select(
-            "request_id", "logits",
-            F.posexplode_outer(F.arrays_zip(F.col("tokens").alias("token"), F.col("tw").alias("w"))).alias("position", "z"),
-        ).where(F.col("position").isNotNull()).select("request_id", "logits", "position", "z.token", "z.w")
-    else:
-        zeros = F.array(*[F.lit(0.0)] * N_CLASSES)
-        occurrences = base.select("request_id", F.posexplode_outer("tokens").alias("position", "token")).where(
-            F.col("position").isNotNull()
-        )
-        weights = scorer.vectors.where(F.col("term") != BIAS_TERM).withColumnRenamed("term", "token")
-        occurrences = occurrences.join(weights, "token", "left").withColumn("w", F.coalesce(F.col("w"), zeros))
-        per_request = Window.partitionBy("request_id")
-        logits = F.array(*[F.lit(b) + F.sum(F.col("w")[c]).over(per_request) for c, b in enumerate(scorer.bias)])
-        exploded = occurrences.withColumn("logits", logits)
-    exploded = exploded.withColumn("p", S.softmax(F.col("logits")))
-    exploded = exploded.withColumn("c", S.argmax(F.col("p")))
-    without = F.zip_with(F.col("logits"), F.col("w"), lambda a, b: a - b)
-    p_without = F.element_at(S.softmax(without), F.col("c") + 1)
-    return exploded.select(
-        "request_id",
-        F.col("position").cast("int").alias("position"),
-        "token",
-        (F.element_at("p", F.col("c") + 1) - p_without).alias("attribution"),
+    occurrences = base.select("request_id", F.posexplode_outer("tokens").alias("position", "token")).where(
+        F.col("position").isNotNull()
+    )
+    weights = _term_weights(scorer).withColumnRenamed("term", "token")
+    if scorer.n_terms <= MAX_BROADCAST_TERMS:
+        weights = F.broadcast(weights)
+    occ = occurrences.join(weights, "token", "left").select(
+        "request_id", "position", "token", *[F.coalesce(F.col(f"__w{c}"), F.lit(0.0)).alias(f"__w{c}") for c in range(N_CLASSES)]
     )
+    per_request = Window.partitionBy("request_id")
+    occ = occ.select("*", *[(F.lit(b) + F.sum(f"__w{c}").over(per_request)).alias(f"__l{c}")
+                            for c, b in enumerate(scorer.bias)])
+    l0, l1, l2 = (F.col(f"__l{c}") for c in range(N_CLASSES))
+    w0, w1, w2 = (F.col(f"__w{c}") for c in range(N_CLASSES))
+    p0, p1, p2 = softmax3(l0, l1, l2)
+    q0, q1, q2 = softmax3(l0 - w0, l1 - w1, l2 - w2)
+    occ = occ.withColumn("__c", argmax3(p0, p1, p2))
+    c = F.col("__c")
+    attribution = (F.when(c == 0, p0 - q0).when(c == 1, p1 - q1).otherwise(p2 - q2))
+    return occ.select("request_id", F.col("position").cast("int").alias("position"), "token",
+                      attribution.alias("attribution"))
 
 
 def scored_label_accuracy(complete: DataFrame, scorer: LinearScorer) -> DataFrame:
     """Accuracy of the scorer per label, plus an all-rows row with label NULL."""
-    scored = score_texts(complete.select("label", F.col("safe_text").alias("text")), scorer)
+    pairs = complete.groupBy("label", F.col("safe_text").alias("text")).agg(F.count(F.lit(1)).alias("__n"))
+    if scorer.row_local:
+        scored = score_texts(pairs, scorer, method="literal")
+    else:
+        # Distinct (label, text) pairs are written once so the row id stays fixed for the join.
+        keyed = materialize(pairs).withColumn("__row", F.monotonically_increasing_id())
+        scored = score_texts(keyed, scorer, id_col="__row")
     truth = S.encode_label(F.col("label"))
-    marked = scored.select("label", (F.col("predicted") == truth).alias("ok"))
+    marked = scored.select("label", "__n", (F.col("predicted") == truth).alias("ok"))
     return (
         marked.rollup("label")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if("ok").alias("correct"))
+        .agg(F.sum("__n").alias("rows"), F.sum(F.when(F.col("ok"), F.col("__n")).otherwise(0)).alias("correct"))
         .withColumn("accuracy", F.col("correct") / F.col("rows"))
     )
 

@@ -91,7 +91,7 @@ def score_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     """Score arriving requests once per request_id into an append-only Parquet table."""
     _require_row_local(scorer)
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
-    scored = sc.score_texts(requests, scorer).select(
+    scored = sc.score_texts(requests, scorer, method="literal").select(
         "request_id", "client_id", "received_at", "masked", "logits", "scores", "predicted"
     )
     writer = (
@@ -113,7 +113,7 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
     """
     _require_row_local(scorer)
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
-    scored = sc.score_texts(requests, scorer)
+    scored = sc.score_texts(requests, scorer, method="literal")
     hour = F.date_trunc("hour", F.coalesce(F.col("sent_at"), F.col("received_at")))
     p = F.col("predicted")
     counts = scored.groupBy(hour.alias("hour")).agg(
