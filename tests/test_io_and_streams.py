@@ -159,3 +159,27 @@ def test_effective_cleaning_plan_has_no_python_and_no_exchange(spark, sf_small):
     full = clean_tweets_full(corpus.corpus(spark, sf_small), ["the", "a"])
     plan = full._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_validate_job_routes_every_row_once(spark, sf_small, scratch):
+    from textlens.jobs import validate_corpus
+    kept, quarantine = os.path.join(scratch, "kept"), os.path.join(scratch, "q")
+    validate_corpus.main(["--input", os.path.join(sf_small, "labelled_tweets.parquet"),
+                          "--kept", kept, "--quarantine", quarantine])
+    k, q = spark.read.parquet(kept), spark.read.parquet(quarantine)
+    checked = corpus.validate_tweets(spark, sf_small)
+    assert k.count() + q.count() == corpus.corpus(spark, sf_small).count()
+    assert rows_of(k) == rows_of(checked.where("reason IS NULL").drop("reason"))
+    assert rows_of(q) == rows_of(checked.where("reason IS NOT NULL"))
+
+
+def test_encode_job_writes_model_inputs(spark, sf_tiny, scratch):
+    from textlens.jobs import encode_corpus
+    out = os.path.join(scratch, "enc")
+    encode_corpus.main(["--input", os.path.join(sf_tiny, "labelled_tweets.parquet"),
+                        "--vocab", os.path.join(sf_tiny, "wordpiece_vocab.parquet"), "--output", out])
+    back = spark.read.parquet(out)
+    assert set(back.columns) == {"tweet_id", "input_ids", "attention_mask", "token_type_ids", "labels",
+                                 "position", "split"}
+    assert back.where(F.size("input_ids") != 512).count() == 0
+    assert back.count() == splits.split_train_eval(spark, sf_tiny).count()
