@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from textlens.jobs.common import parser, read_input, session
 from textlens.operators.corpus import CORPUS_COLUMNS, validation_reason
 from textlens.schemas import LABELLED_TWEETS
-from textlens.session import materialize
 
 
 def route(checked, kept: str, quarantine: str) -> None:
-    """Write valid rows and failing rows from one checked table, written once and read twice."""
+    """Write valid rows and failing rows.
+
+    The checks are cheap and deterministic, so each output scans the input
+    again rather than writing the whole checked table an extra time.
+    """
     checked.where(F.col("reason").isNull()).select(*CORPUS_COLUMNS).write.mode("errorifexists").parquet(kept)
     checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine)
 
@@ -32,9 +35,7 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     spark = session("validate-corpus")
     checked = validation_reason(read_input(spark, args.input, args.input_format, LABELLED_TWEETS))
-    # The check result is written to the shared checkpoint folder once, so both outputs
-    # come from the same evaluation and a lost executor does not re-run the scan.
-    route(materialize(checked), args.kept, args.quarantine)
+    route(checked, args.kept, args.quarantine)
 
 
 if __name__ == "__main__":
