@@ -27,6 +27,8 @@ CASES = [
     (scoring.confusion_counts, scoring.CONFUSION_COUNTS_SQL),
     (scoring.logit_probabilities, scoring.LOGIT_PROBABILITIES_SQL),
     (logs.select_best_checkpoint, logs.SELECT_BEST_CHECKPOINT_SQL),
+    (scoring.model_agreement, scoring.MODEL_AGREEMENT_SQL),
+    (scoring.request_lateness, scoring.REQUEST_LATENESS_SQL),
 ]
 
 

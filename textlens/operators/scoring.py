@@ -252,3 +252,43 @@ def evaluate_predictions(logits: DataFrame) -> DataFrame:
 def confusion_counts(logits: DataFrame) -> DataFrame:
     rows = usable_predictions(logits).where("usable")
     return rows.groupBy("model_name", "labels", "predicted").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def model_agreement(logits: DataFrame) -> DataFrame:
+    """Per true class: posts scored by two or more models and how often all their predictions agree.
+
+    One grouped pass per post (distinct predicted classes among its usable
+    model outputs), then one per class; no pairing of models is materialised.
+    """
+    rows = usable_predictions_by_post(logits)
+    per_post = rows.groupBy("tweet_id").agg(
+        F.count(F.lit(1)).alias("models"),
+        F.count_distinct("predicted").alias("classes"),
+        F.min("labels").alias("labels"),
+        F.max("labels").alias("__max_label"),
+    ).where((F.col("models") >= 2) & (F.col("labels") == F.col("__max_label")))
+    return per_post.groupBy("labels").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("classes") == 1).alias("all_agree"),
+    ).withColumn("agreement", F.col("all_agree") / F.col("posts"))
+
+
+def usable_predictions_by_post(logits: DataFrame) -> DataFrame:
+    """Usable distinct rows with tweet_id, model_name, labels and the arg-max class."""
+    rows = logits.dropDuplicates(["row_id"])
+    ok = S.usable_logits(F.col("logits")) & F.col("labels").isin(0, 1, 2)
+    return rows.where(F.coalesce(ok, F.lit(False))).select(
+        "tweet_id", "model_name", "labels", S.argmax(F.col("logits")).alias("predicted")
+    )
+
+
+def request_lateness(requests: DataFrame, late_after_seconds: int = 600) -> DataFrame:
+    """Per client: distinct requests, missing send times, late arrivals, clock skew and the largest delay."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
+    return requests.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("sent_at").isNull()).alias("missing_sent_at"),
+        F.count_if(delay > late_after_seconds).alias("late"),
+        F.count_if(delay < 0).alias("clock_skew"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

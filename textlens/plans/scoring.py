@@ -94,3 +94,33 @@ LOGIT_PROBABILITIES_SQL = USABLE_LOGITS_SQL + """
 def logit_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Softmax probabilities, predicted class and named scores per distinct output row."""
     return SC.logit_probabilities(logits(spark, sf_dir)).withColumn("predicted", F.col("predicted").cast("int"))
+
+
+MODEL_AGREEMENT_SQL = USABLE_LOGITS_SQL + """
+    , r AS (SELECT tweet_id, labels, predicted FROM q WHERE ok AND labels IN (0, 1, 2)),
+    t AS (SELECT tweet_id, count(*) AS models, count(DISTINCT predicted) AS classes, min(labels) AS labels
+          FROM r GROUP BY tweet_id HAVING count(*) >= 2 AND min(labels) = max(labels))
+    SELECT labels, count(*) AS posts, count(*) FILTER (WHERE classes = 1) AS all_agree,
+           count(*) FILTER (WHERE classes = 1) / count(*) AS agreement
+    FROM t GROUP BY labels
+"""
+
+
+def model_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per true class, how often all stored models predict the same class for a post."""
+    return SC.model_agreement(logits(spark, sf_dir))
+
+
+REQUEST_LATENESS_SQL = """
+    WITH d AS (SELECT DISTINCT * FROM score_requests),
+    x AS (SELECT *, (epoch_us(received_at) - epoch_us(sent_at)) / 1000000.0 AS delay FROM d)
+    SELECT client_id, count(*) AS requests, count(*) FILTER (WHERE sent_at IS NULL) AS missing_sent_at,
+           count(*) FILTER (WHERE delay > 600) AS late, count(*) FILTER (WHERE delay < 0) AS clock_skew,
+           max(delay) AS max_delay_seconds
+    FROM x GROUP BY client_id
+"""
+
+
+def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per client: requests, missing send times, arrivals over ten minutes late, clock skew, largest delay."""
+    return SC.request_lateness(requests(spark, sf_dir))
