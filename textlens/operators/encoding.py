@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,3 +90,59 @@ def stem_corpus(full: DataFrame) -> DataFrame:
     ship_package(full.sparkSession)
     tokens = tx.split_tokens(F.col("full_text"))
     return full.select("tweet_id", "label", F.array_join(_stem_tokens(tokens), " ").alias("stemmed_text"))
+
+
+SPECIAL_TOKENS = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
+
+
+def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars: int = 16,
+                          text_col: str = "clean_text") -> DataFrame:
+    """A WordPiece vocabulary of ``size`` tokens learned from the corpus's word counts.
+
+    Words are the pre-split words used for encoding, counted once (map-side
+    combined). Every character seen, word-initial and as a '##' continuation,
+    is kept so any word of the corpus can be encoded without [UNK]; the rest
+    of the vocabulary goes to the pieces (prefixes and '##' inner substrings
+    of up to ``max_piece_chars`` characters) that save the most pieces,
+    scored by occurrences x (length - 1). Candidates per word are bounded by
+    its length x ``max_piece_chars``; only the chosen ``size`` rows are ranked
+    in one window. Ids: special tokens first, then characters, then pieces.
+    """
+    words = tx.explode_values(cleaned, pre_split(F.col(text_col)), "word").groupBy("word").agg(
+        F.count(F.lit(1)).alias("n")
+    ).where(F.length("word") <= 100)
+    n_chars = F.length("word")
+    prefixes = F.transform(F.sequence(F.lit(1), F.least(n_chars, F.lit(max_piece_chars))),
+                           lambda k: F.substring(F.col("word"), 1, k))
+    inner = F.flatten(F.transform(
+        F.sequence(F.lit(2), F.greatest(n_chars, F.lit(2))),
+        lambda i: F.transform(
+            F.sequence(i, F.least(n_chars, i + max_piece_chars - 1)),
+            lambda j: F.concat(F.lit("##"), F.substring(F.col("word"), i, j - i + 1)),
+        ),
+    ))
+    candidates = words.select("n", F.concat(prefixes, F.when(n_chars >= 2, inner).otherwise(F.array())).alias("c"))
+    counted = (
+        candidates.select("n", F.explode_outer("c").alias("token")).where(F.col("token").isNotNull())
+        .groupBy("token").agg(F.sum("n").alias("occurrences"))
+    )
+    piece_len = F.length(F.regexp_replace("token", "^##", ""))
+    singles = counted.where(piece_len == 1)
+    budget = max(size - len(SPECIAL_TOKENS), 0)
+    chosen_singles = singles.orderBy(F.desc("occurrences"), "token").limit(budget).withColumn("__tier", F.lit(1))
+    n_singles = chosen_singles.count()
+    multi = (
+        counted.where(piece_len > 1)
+        .withColumn("__gain", F.col("occurrences") * (piece_len - 1))
+        .orderBy(F.desc("__gain"), "token")
+        .limit(max(budget - n_singles, 0))
+        .withColumn("__tier", F.lit(2))
+    )
+    spark = cleaned.sparkSession
+    specials = spark.createDataFrame([(t, i) for i, t in enumerate(SPECIAL_TOKENS)], "token string, __rank int")
+    learned = chosen_singles.select("token", "__tier", F.col("occurrences").alias("__score")).unionByName(
+        multi.select("token", "__tier", F.col("__gain").alias("__score"))
+    )
+    order = Window.orderBy("__tier", F.desc("__score"), "token")
+    ranked = learned.select("token", (F.row_number().over(order) + len(SPECIAL_TOKENS) - 1).cast("int").alias("__rank"))
+    return specials.unionByName(ranked).select(F.col("__rank").alias("token_id"), "token")

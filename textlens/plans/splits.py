@@ -90,3 +90,8 @@ def truncated_sequences(spark: SparkSession, sf_dir: str, max_len: int = 512) ->
 def build_training_table(spark: SparkSession, sf_dir: str, max_len: int = 512) -> DataFrame:
     """Model-ready rows of both splits in seeded shuffled order."""
     return EN.training_table(split_train_eval(spark, sf_dir), vocabulary(spark, sf_dir), max_len, SHUFFLE_SEED)
+
+
+def train_wordpiece_vocab(spark: SparkSession, sf_dir: str, size: int = 2500) -> DataFrame:
+    """A WordPiece vocabulary of ``size`` tokens learned from the cleaned corpus's word counts."""
+    return EN.train_wordpiece_vocab(_cleaned_spread(spark, sf_dir), size)
