@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from textlens.functions import porter
+from textlens.functions import bpe, porter
 from textlens.functions import scores as S
 from textlens.functions import text as tx
 from textlens.functions.wordpiece import Vocabulary, model_inputs, pre_split
 from textlens.operators.ordering import seeded_positions
-from textlens.session import ship_package
+from textlens.session import materialize, ship_package
 
 
 def encode_labels(df: DataFrame, unknown: str = "negative") -> DataFrame:
@@ -146,3 +146,53 @@ def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars:
     order = Window.orderBy("__tier", F.desc("__score"), "token")
     ranked = learned.select("token", (F.row_number().over(order) + len(SPECIAL_TOKENS) - 1).cast("int").alias("__rank"))
     return specials.unionByName(ranked).select(F.col("__rank").alias("token_id"), "token")
+
+
+def train_bpe_merges(texts: DataFrame, n_merges: int = 512, per_round: int = 32, min_count: int = 2,
+                     text_col: str = "clean_text") -> list[tuple[str, str]]:
+    """Learn byte-level BPE merges from the word counts of ``texts``.
+
+    Words are counted once; each distinct word is kept as its byte symbols
+    between spaces. Every round counts adjacent symbol pairs (weighted by word
+    count, combined on the map side), takes the ``per_round`` most frequent
+    pairs, and applies them to every word in rank order with one projection;
+    the updated word table is checkpointed so rounds do not stack lineage.
+    Only the chosen pairs reach the driver: the merge list is the model.
+    """
+    words = tx.explode_values(texts, bpe.pre_split(F.col(text_col)), "word").groupBy("word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    table = materialize(words.select(bpe.symbol_string(F.col("word")).alias("s"), "n"))
+    merges: list[tuple[str, str]] = []
+    while len(merges) < n_merges:
+        k = min(per_round, n_merges - len(merges))
+        syms = F.split(F.trim(F.col("s")), " ")
+        pairs = (
+            table.select("n", F.explode_outer(F.arrays_zip(F.slice(syms, 1, F.size(syms) - 1),
+                                                           F.slice(syms, 2, F.size(syms) - 1))).alias("p"))
+            .where(F.col("p").isNotNull())
+            .groupBy(F.col("p.0").alias("a"), F.col("p.1").alias("b"))
+            .agg(F.sum("n").alias("c"))
+            .where(F.col("c") >= min_count)
+        )
+        top = [(r["a"], r["b"]) for r in pairs.orderBy(F.desc("c"), "a", "b").limit(k).collect()]
+        if not top:
+            break
+        merged = F.col("s")
+        for a, b in top:
+            merged = F.regexp_replace(merged, bpe.merge_pattern(a, b), bpe.java_replacement(a + b))
+        table = materialize(table.select(merged.alias("s"), "n"))
+        merges.extend(top)
+    return merges
+
+
+def training_table_bpe(split_rows: DataFrame, model: bpe.BpeModel, max_len: int = 512, seed: int = 50) -> DataFrame:
+    """Byte-level BPE ids between <s> and </s>, padded, with class labels and seeded positions per split."""
+    positioned = seeded_positions(split_rows, seed, ["split"], ["tweet_id", "clean_text", "label", "agreement"])
+    pieces = positioned.select(
+        "tweet_id", "split", "position", S.encode_label(F.col("label")).alias("labels"),
+        model.ids_udf()(bpe.pre_split(F.col("clean_text"))).alias("__ids"),
+    )
+    cols = bpe.model_inputs(F.col("__ids"), max_len)
+    return pieces.select("tweet_id", "split", cols["input_ids"].alias("input_ids"),
+                         cols["attention_mask"].alias("attention_mask"), "labels", F.col("position").cast("long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textlens.functions import bpe
 from textlens.functions.wordpiece import Vocabulary
 from textlens.operators import encoding as EN
 from textlens.operators import ordering as OR
@@ -95,3 +96,13 @@ def build_training_table(spark: SparkSession, sf_dir: str, max_len: int = 512) -
 def train_wordpiece_vocab(spark: SparkSession, sf_dir: str, size: int = 2500) -> DataFrame:
     """A WordPiece vocabulary of ``size`` tokens learned from the cleaned corpus's word counts."""
     return EN.train_wordpiece_vocab(_cleaned_spread(spark, sf_dir), size)
+
+
+BPE_SHUFFLE_SEED = 50
+
+
+def build_training_table_bpe(spark: SparkSession, sf_dir: str, max_len: int = 512, n_merges: int = 512) -> DataFrame:
+    """The byte-level BPE training table: merges learned from the train split, ids between <s> and </s>."""
+    rows = split_train_eval(spark, sf_dir)
+    merges = EN.train_bpe_merges(spread_rows(rows.where(F.col("split") == "train")), n_merges)
+    return EN.training_table_bpe(rows, bpe.BpeModel(spark, merges), max_len, BPE_SHUFFLE_SEED)
