@@ -183,3 +183,42 @@ def test_encode_job_writes_model_inputs(spark, sf_tiny, scratch):
                                  "position", "split"}
     assert back.where(F.size("input_ids") != 512).count() == 0
     assert back.count() == splits.split_train_eval(spark, sf_tiny).count()
+
+
+def test_from_pandas_and_export(spark):
+    from textlens.sources.frames import export_result, from_pandas
+    frame = pd.DataFrame({"tweet_id": ["a", "b"], "safe_text": ["x", float("nan")], "label": [1.0, float("nan")],
+                          "agreement": [1.0, 0.5]})
+    df = from_pandas(spark, frame, LABELLED_TWEETS)
+    rows = df.orderBy("tweet_id").collect()
+    assert rows[1]["safe_text"] is None and rows[1]["label"] is None
+    assert len(export_result(df.groupBy("tweet_id").count())) == 2
+    with pytest.raises(ValueError):
+        export_result(df, limit=1)
+
+
+def test_cast_report_and_inferred_read(spark, scratch):
+    from textlens.operators.corpus import cast_report
+    df = spark.createDataFrame([("1", "x"), ("2", None), ("a", "3")], "a string, b string")
+    got = {r["column_name"]: (r["present"], r["failed"]) for r in cast_report(df, "int").collect()}
+    assert got == {"a": (3, 1), "b": (2, 1)}
+    target = os.path.join(scratch, "inferred")
+    write_delimited(spark.createDataFrame([(1, 2.5, "t")], "i int, d double, s string"), target)
+    inferred = read_delimited(spark, target, None)
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
+
+
+def test_custom_steps(spark):
+    from pyspark.sql.types import StringType
+    from textlens.functions.custom import map_batches, row_step, vector_step
+    df = spark.createDataFrame([("ab",), (None,)], "t string")
+    upper = row_step(lambda s: s.upper() if s is not None else None, StringType())
+    rev = vector_step(lambda s: s.str[::-1], "string")
+    rows = df.select(upper("t").alias("u"), rev("t").alias("r")).collect()
+    assert [tuple(r) for r in rows] == [("AB", "ba"), (None, None)]
+
+    def lengths(batches):
+        for b in batches:
+            yield pd.DataFrame({"n": b["t"].str.len().fillna(-1).astype("int64")})
+
+    assert sorted(r["n"] for r in map_batches(df, lengths, "n long").collect()) == [-1, 2]

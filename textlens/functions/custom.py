@@ -1,0 +1,32 @@
+"""A user's own steps, for logic the built-in functions cannot express.
+
+Built-in expressions stay in generated JVM code and are preferred; these
+helpers exist for user-supplied Python. Row steps run Arrow-batched
+(``useArrow``), vector steps receive whole pandas Series, and batch maps
+receive pandas frames per partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+
+def row_step(fn: Callable, return_type: DataType | str) -> Callable[..., Column]:
+    """A per-value Python function as a column function, evaluated in Arrow batches."""
+    return F.udf(fn, return_type, useArrow=True)
+
+
+def vector_step(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
+    """A Series-to-Series function as a column function (a pandas UDF)."""
+    return F.pandas_udf(fn, return_type)
+
+
+def map_batches(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                schema: StructType | str) -> DataFrame:
+    """Map each partition's batches of rows to new rows with the given schema."""
+    return df.mapInPandas(fn, schema)

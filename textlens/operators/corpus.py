@@ -202,3 +202,22 @@ def corpus_concat(complete: DataFrame, key: str = "label", text_col: str = "safe
         F.sum("__n").cast("long").alias("texts"),
         F.expr("listagg(__chunk, ' ') WITHIN GROUP (ORDER BY __prefix)").alias("corpus"),
     )
+
+
+def cast_report(df: DataFrame, target: str = "string") -> DataFrame:
+    """Per column: present values and how many of them cannot be cast to ``target``.
+
+    A value fails when it is not NULL and ``try_cast`` gives NULL; one pass.
+    """
+    aggs = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        aggs += [F.count(c).alias(f"{f.name}__present"),
+                 F.count_if(c.isNotNull() & c.try_cast(target).isNull()).alias(f"{f.name}__failed")]
+    one = df.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"{f.name}__present").alias("present"),
+                 F.col(f"{f.name}__failed").alias("failed"))
+        for f in df.schema.fields
+    ])
+    return one.select(F.inline(rows))

@@ -87,6 +87,13 @@ def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return out.withColumn("predicted", S.argmax(F.col("probability")))
 
 
+def predict_logits(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus the classifier's raw scores per class (logits) and probabilities."""
+    scored = model.transform(df.select(*dict.fromkeys(keep + [TEXT_COL])))
+    return scored.select(*keep, vector_to_array(F.col("rawPrediction")).alias("logits"),
+                         vector_to_array(F.col("probability")).alias("probability"))
+
+
 def score_texts(model: PipelineModel, df: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """Named class probabilities per row; NULL text gives NULL predicted and scores."""
     scored = predict(model, df.withColumn(TEXT_COL, F.col(text_col)), keep + [TEXT_COL])

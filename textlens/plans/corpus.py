@@ -16,7 +16,7 @@ from textlens.operators.encoding import encode_labels as _encode_labels
 from textlens.operators.ordering import approx_stratified_sample as _sample
 from textlens.schemas import LABELLED_TWEETS
 from textlens.session import scratch_path
-from textlens.sources.delimited import read_delimited, write_delimited
+from textlens.sources.delimited import qualified_uri, read_delimited, write_delimited
 from textlens.sources.tables import read_table
 
 COMPLETE_SQL = """
@@ -267,6 +267,6 @@ def approx_stratified_sample(spark: SparkSession, sf_dir: str, fraction: float =
 
 def csv_roundtrip(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
     """Write the raw corpus as CSV under a file-system URI and read it back with the declared schema."""
-    target = location or scratch_path(spark, "csv-roundtrip")
+    target = qualified_uri(spark, location or scratch_path(spark, "csv-roundtrip"))
     write_delimited(corpus(spark, sf_dir), target)
     return read_delimited(spark, target, LABELLED_TWEETS)

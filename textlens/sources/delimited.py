@@ -37,11 +37,17 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
     writer.csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None, sep: str = ",",
                    charset: str = "UTF-8") -> DataFrame:
-    """Read a folder written by :func:`write_delimited` with a declared schema."""
+    """Read a folder written by :func:`write_delimited`, with a declared schema.
+
+    Without a schema the types are inferred from the data, which costs an
+    extra pass and lets dirty values change a column's type; jobs always
+    declare one.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
     return (
-        spark.read.schema(schema)
+        reader
         .options(**_WRITE_OPTIONS)
         .option("sep", sep)
         .option("encoding", charset)
@@ -86,3 +92,10 @@ def read_splits(spark: SparkSession, path: str, schema: StructType, splits=("tra
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The fully qualified file-system URI of ``path`` (for example ``file:/...`` or ``hdfs://...``)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(jvm_path).toString()
