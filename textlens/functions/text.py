@@ -109,11 +109,20 @@ def split_tokens(c) -> Column:
 
 
 def drop_words(tokens: Column, words: Sequence[str]) -> Column:
-    """Remove every token found in ``words``, keeping order and repeats."""
+    """Remove every token found in ``words``, keeping order and repeats.
+
+    ``isin`` over many literals is planned as a hash-set lookup (InSet), so
+    each token costs one probe whatever the size of the word list.
+    """
     if not words:
         return tokens
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(words))
+    return F.filter(tokens, lambda t: ~t.isin(*stop))
+
+
+def in_words(word: Column, words: Sequence[str]) -> Column:
+    """True when ``word`` is one of ``words`` (a hash-set lookup for long lists)."""
+    return word.isin(*sorted(set(words))) if words else F.lit(False)
 
 
 def normalize_hashtag(tag: Column) -> Column:

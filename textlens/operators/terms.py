@@ -87,7 +87,7 @@ def cloud_words(text: Column) -> Column:
 
 def term_weights(complete: DataFrame, stop_words: Sequence[str], k: int = 200, text_col: str = "safe_text") -> DataFrame:
     """The ``k`` most frequent word groups, case and plural variants merged, weighted by the top count."""
-    words = F.filter(cloud_words(F.col(text_col)), lambda w: ~F.array_contains(_stop_array(stop_words), F.lower(w)))
+    words = F.filter(cloud_words(F.col(text_col)), lambda w: ~tx.in_words(F.lower(w), stop_words))
     spellings = (
         tx.explode_values(complete, words, "word")
         .groupBy("word")
@@ -117,18 +117,13 @@ def term_weights(complete: DataFrame, stop_words: Sequence[str], k: int = 200, t
     return top.withColumn("weight", F.col("count") / F.max("count").over(Window.partitionBy()))
 
 
-def _stop_array(stop_words: Sequence[str]) -> Column:
-    return F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else F.array().cast("array<string>")
-
-
 def collocations(complete: DataFrame, stop_words: Sequence[str], threshold: float = 30.0,
                  text_col: str = "safe_text") -> DataFrame:
     """Adjacent non-stop-word pairs whose log-likelihood ratio exceeds ``threshold`` (Dunning 1993)."""
-    stop = _stop_array(stop_words)
     seq = complete.select(F.transform(cloud_words(F.col(text_col)), F.lower).alias("w"))
     unigrams = (
         tx.explode_values(seq, F.col("w"), "word")
-        .where(~F.array_contains(stop, F.col("word")))
+        .where(~tx.in_words(F.col("word"), stop_words))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("c"))
     )
@@ -137,7 +132,7 @@ def collocations(complete: DataFrame, stop_words: Sequence[str], threshold: floa
         .select(F.explode_outer(F.arrays_zip(F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1))).alias("p"))
         .where(F.col("p").isNotNull())
         .select(F.col("p.0").alias("word1"), F.col("p.1").alias("word2"))
-        .where(~F.array_contains(stop, F.col("word1")) & ~F.array_contains(stop, F.col("word2")))
+        .where(~tx.in_words(F.col("word1"), stop_words) & ~tx.in_words(F.col("word2"), stop_words))
         .groupBy("word1", "word2")
         .agg(F.count(F.lit(1)).alias("pair_count"))
     )
