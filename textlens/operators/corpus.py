@@ -156,15 +156,24 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def conflicting_labels(complete: DataFrame, text_col: str = "safe_text") -> DataFrame:
-    """Ids and texts whose rows carry two or more distinct labels."""
-    def by(kind, key):
-        return (
-            complete.groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.array_sort(F.collect_set("label")).alias("labels"))
-            .where(F.size("labels") >= 2)
-            .select(F.lit(kind).alias("kind"), "key_value", "rows", "labels")
-        )
-    return by("tweet_id", "tweet_id").unionByName(by("text", text_col))
+    """Ids and texts whose rows carry two or more distinct labels.
+
+    One grouping-sets pass groups by id and by text together; the label sets
+    are combined on the map side, so a text shared by millions of rows is one
+    small partial set per task.
+    """
+    grouped = complete.groupingSets([["tweet_id"], [text_col]], "tweet_id", text_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.grouping_id().alias("gid"),
+    )
+    by_id = F.col("gid") == 1
+    return grouped.where(F.size("labels") >= 2).select(
+        F.when(by_id, F.lit("tweet_id")).otherwise(F.lit("text")).alias("kind"),
+        F.when(by_id, F.col("tweet_id")).otherwise(F.col(text_col)).alias("key_value"),
+        "rows",
+        "labels",
+    )
 
 
 def label_agreement_crosstab(complete: DataFrame) -> DataFrame:

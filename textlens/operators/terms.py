@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import patterns as P
 from textlens.functions import text as tx
+from textlens.session import materialize
 
 
 def count_tokens(tokens: DataFrame, token_col: str = "tokens", out_col: str = "word") -> DataFrame:
@@ -88,12 +89,10 @@ def cloud_words(text: Column) -> Column:
 def term_weights(complete: DataFrame, stop_words: Sequence[str], k: int = 200, text_col: str = "safe_text") -> DataFrame:
     """The ``k`` most frequent word groups, case and plural variants merged, weighted by the top count."""
     words = F.filter(cloud_words(F.col(text_col)), lambda w: ~tx.in_words(F.lower(w), stop_words))
-    spellings = (
-        tx.explode_values(complete, words, "word")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("key", F.lower("word"))
-    )
+    # Spelling counts are vocabulary-sized; written once, they feed both sides of the plural join.
+    spellings = materialize(
+        tx.explode_values(complete, words, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    ).withColumn("key", F.lower("word"))
     keys = spellings.select(F.col("key").alias("singular")).distinct()
     plural = F.col("key").endswith("s") & ~F.col("key").endswith("ss")
     stem = F.expr("substring(key, 1, char_length(key) - 1)")
@@ -119,37 +118,45 @@ def term_weights(complete: DataFrame, stop_words: Sequence[str], k: int = 200, t
 
 def collocations(complete: DataFrame, stop_words: Sequence[str], threshold: float = 30.0,
                  text_col: str = "safe_text") -> DataFrame:
-    """Adjacent non-stop-word pairs whose log-likelihood ratio exceeds ``threshold`` (Dunning 1993)."""
-    seq = complete.select(F.transform(cloud_words(F.col(text_col)), F.lower).alias("w"))
-    unigrams = (
-        tx.explode_values(seq, F.col("w"), "word")
-        .where(~tx.in_words(F.col("word"), stop_words))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("c"))
+    """Adjacent non-stop-word pairs whose log-likelihood ratio exceeds ``threshold`` (Dunning 1993).
+
+    One pass emits, per row, its non-stop words (as (word, NULL)) and its
+    adjacent non-stop pairs; one grouped count gives unigram and pair counts
+    together. That table is vocabulary-sized and is written once, then the
+    total N is read from it and the pair counts are joined to the unigrams.
+    """
+    w = F.transform(cloud_words(F.col(text_col)), F.lower)
+    n = F.size(w)
+    singles = F.transform(F.filter(w, lambda x: ~tx.in_words(x, stop_words)),
+                          lambda x: F.struct(x.alias("a"), F.lit(None).cast("string").alias("b")))
+    pairs = F.filter(
+        F.zip_with(F.slice(w, 1, n - 1), F.slice(w, 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+        lambda p: ~tx.in_words(p["a"], stop_words) & ~tx.in_words(p["b"], stop_words),
     )
-    pairs = (
-        seq.where(F.size("w") >= 2)
-        .select(F.explode_outer(F.arrays_zip(F.slice("w", 1, F.size("w") - 1), F.slice("w", 2, F.size("w") - 1))).alias("p"))
-        .where(F.col("p").isNotNull())
-        .select(F.col("p.0").alias("word1"), F.col("p.1").alias("word2"))
-        .where(~tx.in_words(F.col("word1"), stop_words) & ~tx.in_words(F.col("word2"), stop_words))
-        .groupBy("word1", "word2")
-        .agg(F.count(F.lit(1)).alias("pair_count"))
+    no_pairs = F.array().cast("array<struct<a:string,b:string>>")
+    items = F.concat(singles, F.when(n >= 2, pairs).otherwise(no_pairs))
+    counts = materialize(
+        tx.explode_values(complete.select(items.alias("items")), F.col("items"), "it")
+        .groupBy(F.col("it.a").alias("a"), F.col("it.b").alias("b"))
+        .agg(F.count(F.lit(1)).alias("c"))
     )
+    unigrams = counts.where(F.col("b").isNull()).select(F.col("a").alias("word"), "c")
     # N is one number; it enters the plan as a literal rather than through a join.
     total = unigrams.agg(F.sum("c")).first()[0] or 0
+    pair_counts = counts.where(F.col("b").isNotNull()).select(
+        F.col("a").alias("word1"), F.col("b").alias("word2"), F.col("c").alias("pair_count"))
     u1 = unigrams.select(F.col("word").alias("word1"), F.col("c").alias("count1"))
     u2 = unigrams.select(F.col("word").alias("word2"), F.col("c").alias("count2"))
-    joined = pairs.join(u1, "word1").join(u2, "word2").withColumn("N", F.lit(float(total)))
+    joined = pair_counts.join(u1, "word1").join(u2, "word2").withColumn("N", F.lit(float(total)))
 
     def ll(k, n, x):
         return k * F.log(F.greatest(x, F.lit(1e-10))) + (n - k) * F.log(F.greatest(1 - x, F.lit(1e-10)))
 
-    k, c1, c2, n = F.col("pair_count"), F.col("count1"), F.col("count2"), F.col("N")
-    p = c2 / n
+    k, c1, c2, big_n = F.col("pair_count"), F.col("count1"), F.col("count2"), F.col("N")
+    p = c2 / big_n
     p1 = k / c1
-    p2 = F.when(n == c1, F.lit(0.0)).otherwise((c2 - k) / (n - c1))
-    score = -2 * (ll(k, c1, p) + ll(c2 - k, n - c1, p) - ll(k, c1, p1) - ll(c2 - k, n - c1, p2))
+    p2 = F.when(big_n == c1, F.lit(0.0)).otherwise((c2 - k) / (big_n - c1))
+    score = -2 * (ll(k, c1, p) + ll(c2 - k, big_n - c1, p) - ll(k, c1, p1) - ll(c2 - k, big_n - c1, p2))
     return (
         joined.withColumn("score", score)
         .where(F.col("score") > threshold)
