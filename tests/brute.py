@@ -13,8 +13,6 @@ import os
 import numpy as np
 import pandas as pd
 
-WS = r"[\s\u0085   -     　]"
-
 
 def table(sf_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(os.path.join(sf_dir, f"{name}.parquet"))
