@@ -257,3 +257,24 @@ def test_scorer_accuracy_matches_brute_force(spark, sf_small):
             per_label[key][1] += int(p.index(max(p)) == truth)
     got = {r["label"]: (r["rows"], r["correct"]) for r in scoring.scorer_accuracy(spark, sf_small).collect()}
     assert got == {k: tuple(v) for k, v in per_label.items()}
+
+
+def test_label_noise_candidates(spark, sf_small):
+    table = _weights(sf_small)
+    bias = table.pop("[BIAS]")
+    rows = brute.complete(sf_small)
+    want = collections.Counter()
+    for tid, text, label in zip(rows.tweet_id, rows.safe_text, rows.label):
+        logits = list(bias)
+        for tok in regex.findall(r"\S+", _mask(text).lower()):
+            w = table.get(tok)
+            if w:
+                logits = [a + b for a, b in zip(logits, w)]
+        p = _softmax(logits)
+        c = p.index(max(p))
+        truth = {-1.0: 0, 0.0: 1, 1.0: 2}.get(label, 0)
+        if c != truth and p[c] >= 0.9:
+            want[(tid, text, label)] += 1
+    got = {(r["tweet_id"], r["safe_text"], r["label"]): r["copies"]
+           for r in scoring.label_noise_candidates(spark, sf_small).collect()}
+    assert got == dict(want)

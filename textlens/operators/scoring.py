@@ -126,7 +126,9 @@ def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", id_
         if not scorer.row_local:
             raise ValueError("the weight table is too large for a map literal")
         logits = scorer.logits(scorer.token_weights(scoring_tokens(F.col("masked"))))
-        out = out.withColumn("__lg", logits).select(
+        # A one-row generator holds the logits: filters on the scores stop above it instead of
+        # being pushed down with the whole scoring expression inlined into them.
+        out = out.select(*out.columns, F.inline(F.array(F.struct(logits.alias("__lg"))))).select(
             *out.columns, *[F.col("__lg")[c].alias(f"__l{c}") for c in range(N_CLASSES)]
         )
         return _with_outputs(out)
@@ -182,15 +184,39 @@ def token_attribution(requests: DataFrame, scorer: LinearScorer) -> DataFrame:
                       attribution.alias("attribution"))
 
 
+def _score_distinct(rows: DataFrame, scorer: LinearScorer) -> DataFrame:
+    """Score rows that are distinct but have no id column.
+
+    A small scorer scores row by row; otherwise the rows are written once so
+    a generated row id stays fixed between the two sides of the scoring join.
+    """
+    if scorer.row_local:
+        return score_texts(rows, scorer, method="literal")
+    keyed = materialize(rows).withColumn("__row", F.monotonically_increasing_id())
+    return score_texts(keyed, scorer, id_col="__row").drop("__row")
+
+
+def label_noise_candidates(complete: DataFrame, scorer: LinearScorer, min_confidence: float = 0.9) -> DataFrame:
+    """Labelled rows the fixed scorer assigns to another class with at least ``min_confidence``.
+
+    Identical (id, text, label) rows are scored once and reported with their
+    number of copies.
+    """
+    rows = complete.groupBy("tweet_id", F.col("safe_text").alias("text"), "label").agg(
+        F.count(F.lit(1)).alias("copies"))
+    scored = _score_distinct(rows, scorer)
+    truth = S.encode_label(F.col("label"))
+    confidence = F.element_at(F.map_values("scores"), F.col("predicted") + 1)
+    return scored.select(
+        "tweet_id", "label", truth.alias("labels"), "predicted", confidence.alias("confidence"),
+        "copies", F.col("text").alias("safe_text"),
+    ).where((F.col("predicted") != F.col("labels")) & (F.col("confidence") >= min_confidence))
+
+
 def scored_label_accuracy(complete: DataFrame, scorer: LinearScorer) -> DataFrame:
     """Accuracy of the scorer per label, plus an all-rows row with label NULL."""
     pairs = complete.groupBy("label", F.col("safe_text").alias("text")).agg(F.count(F.lit(1)).alias("__n"))
-    if scorer.row_local:
-        scored = score_texts(pairs, scorer, method="literal")
-    else:
-        # Distinct (label, text) pairs are written once so the row id stays fixed for the join.
-        keyed = materialize(pairs).withColumn("__row", F.monotonically_increasing_id())
-        scored = score_texts(keyed, scorer, id_col="__row")
+    scored = _score_distinct(pairs, scorer)
     truth = S.encode_label(F.col("label"))
     marked = scored.select("label", "__n", (F.col("predicted") == truth).alias("ok"))
     return (

@@ -37,7 +37,7 @@ def client_sentiment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scorer_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy of the fixed scorer per label and overall."""
-    return SC.scored_label_accuracy(complete(spark, sf_dir, spread=True), scorer(spark, sf_dir))
+    return SC.scored_label_accuracy(complete(spark, sf_dir), scorer(spark, sf_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
@@ -124,3 +124,8 @@ REQUEST_LATENESS_SQL = """
 def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per client: requests, missing send times, arrivals over ten minutes late, clock skew, largest delay."""
     return SC.request_lateness(requests(spark, sf_dir))
+
+
+def label_noise_candidates(spark: SparkSession, sf_dir: str, min_confidence: float = 0.9) -> DataFrame:
+    """Labelled rows the fixed scorer confidently assigns to another class, for review before training."""
+    return SC.label_noise_candidates(complete(spark, sf_dir), scorer(spark, sf_dir), min_confidence)
