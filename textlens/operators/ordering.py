@@ -191,7 +191,7 @@ def approx_stratified_sample(df: DataFrame, fraction: float, seed: int = 42,
         raise ValueError("fraction must be in (0, 1]")
     cols = list(cols or df.columns)
     collapsed = collapse_copies(df, cols)
-    u = (F.abs(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])) % F.lit(1 << 52)) / F.lit(float(1 << 52))
+    u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(1 << 52)) / F.lit(float(1 << 52))
     kept = F.floor(F.col("copies") * F.lit(fraction) + u).cast("long")
     if fraction == 1:
         kept = F.col("copies")
