@@ -222,3 +222,15 @@ def test_custom_steps(spark):
             yield pd.DataFrame({"n": b["t"].str.len().fillna(-1).astype("int64")})
 
     assert sorted(r["n"] for r in map_batches(df, lengths, "n long").collect()) == [-1, 2]
+
+
+def test_stream_job_once(spark, sf_small, scratch):
+    from textlens.jobs import stream
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    raw = pd.read_parquet(os.path.join(sf_small, "labelled_tweets.parquet"))
+    raw.to_parquet(os.path.join(src, "part-0.parquet"), index=False)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream.main(["clean", "--source", src, "--output", out, "--checkpoint", ckpt, "--once"])
+    assert rows_of(read_delimited(spark, out, CLEANED_TWEETS, sep="\t")) == rows_of(
+        cleaning.clean_tweets_effective(spark, sf_small))
