@@ -47,7 +47,7 @@ class ModelSettings:
                 f"enet={self.elastic_net}{w})")
 
 
-def build_pipeline(settings: ModelSettings) -> Pipeline:
+def _feature_stages(settings: ModelSettings) -> list:
     prep_expr = PREPARATIONS[settings.preparation].format(c=TEXT_COL)
     prep = SQLTransformer(
         statement=(
@@ -60,18 +60,35 @@ def build_pipeline(settings: ModelSettings) -> Pipeline:
     else:
         tf = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=settings.num_features, minDF=settings.min_df)
     idf = IDF(inputCol="tf", outputCol="features")
+    return [prep, tf, idf]
+
+
+def _classifier(settings: ModelSettings) -> LogisticRegression:
     lr = LogisticRegression(
         featuresCol="features", labelCol="labels", family="multinomial", regParam=settings.reg_param,
         elasticNetParam=settings.elastic_net, maxIter=settings.max_iter, standardization=False,
     )
     if settings.weight_col:
         lr.setWeightCol(settings.weight_col)
-    return Pipeline(stages=[prep, tf, idf, lr])
+    return lr
+
+
+def build_pipeline(settings: ModelSettings) -> Pipeline:
+    return Pipeline(stages=[*_feature_stages(settings), _classifier(settings)])
+
+
+def _feature_key(settings: ModelSettings) -> tuple:
+    return (settings.features, settings.num_features, settings.min_df, settings.preparation, settings.weight_col)
+
+
+# Declares the label column as three classes, so a fit always yields three probabilities.
+LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 3, "name": "labels"}}
 
 
 def training_rows(split_rows: DataFrame, text_col: str = "clean_text") -> DataFrame:
     """Split rows with the model's input column and class labels."""
-    return split_rows.withColumn(TEXT_COL, F.col(text_col)).withColumn("labels", S.encode_label(F.col("label")))
+    labels = S.encode_label(F.col("label")).alias("labels", metadata=LABEL_METADATA)
+    return split_rows.withColumn(TEXT_COL, F.col(text_col)).withColumn("labels", labels)
 
 
 def fit(train: DataFrame, settings: ModelSettings) -> PipelineModel:
@@ -117,16 +134,32 @@ def metrics(predictions: DataFrame) -> DataFrame:
 def tune(train: DataFrame, evaluation: DataFrame, candidates: list[ModelSettings]):
     """Fit each candidate on train rows; report eval log loss and accuracy; choose the lowest loss.
 
-    Returns the report and the chosen model. The report is assembled from
+    Candidates that share their text features (preparation, hashing or
+    counting, IDF) share one fit of those stages: the train features are
+    computed once and cached while each classifier setting is fitted on them.
+    Returns the report and the chosen model; the report is assembled from
     one-row aggregates, so nothing row-level reaches the driver.
     """
     reports, models = [], {}
+    groups: dict[tuple, list[ModelSettings]] = {}
     for settings in candidates:
-        model = fit(train, settings)
-        models[settings.name()] = model
-        m = metrics(predict(model, evaluation, ["labels"]))
-        reports.append(m.select(F.lit(settings.name()).alias("candidate"),
-                                F.col("cross_entropy").alias("eval_log_loss"), F.col("accuracy").alias("eval_accuracy")))
+        groups.setdefault(_feature_key(settings), []).append(settings)
+    for group in groups.values():
+        first = group[0]
+        cols = [TEXT_COL, "labels"] + ([first.weight_col] if first.weight_col else [])
+        features = Pipeline(stages=_feature_stages(first)).fit(train.select(*cols))
+        encoded = features.transform(train.select(*cols)).select("features", *cols[1:]).persist()
+        try:
+            for settings in group:
+                model = PipelineModel(stages=[*features.stages, _classifier(settings).fit(encoded)])
+                models[settings.name()] = model
+                m = metrics(predict(model, evaluation, ["labels"]))
+                reports.append(m.select(F.lit(settings.name()).alias("candidate"),
+                                        F.col("cross_entropy").alias("eval_log_loss"),
+                                        F.col("accuracy").alias("eval_accuracy")).cache())
+                reports[-1].count()
+        finally:
+            encoded.unpersist()
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
