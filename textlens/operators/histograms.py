@@ -136,21 +136,24 @@ def length_density(lengths: DataFrame, col: str = "len", points: int = 200) -> D
     lo, hi, h = stats["lo"], stats["hi"], stats["std"] * n ** (-1 / 5)
     k = auto_bin_count(stats)
     bin_width = (hi - lo) / k
-    step = (hi - lo) / (points - 1)
     norm = 1.0 / (h * math.sqrt(2 * math.pi) * n)
     grid = F.sequence(F.lit(0), F.lit(points - 1))
     # Each distinct length adds its weighted kernel to every grid point:
     # rows = distinct lengths x points, then a grouped sum per point.
+    span, last = hi - lo, points - 1
+
+    def point_value(j):
+        return F.lit(lo) + j * F.lit(span) / F.lit(last)
+
     contrib = counts.select(
         F.posexplode(
-            F.transform(grid, lambda j: F.col("cnt") * F.exp(-((F.lit(lo) + j * F.lit(step) - F.col(col)) ** 2)
-                                                            / F.lit(2 * h * h)))
+            F.transform(grid, lambda j: F.col("cnt") * F.exp(-((point_value(j) - F.col(col)) ** 2) / F.lit(2 * h * h)))
         ).alias("point", "w")
     )
     dens = contrib.groupBy("point").agg((F.sum("w") * F.lit(norm)).alias("density"))
     return dens.select(
         F.col("point").cast("int"),
-        (F.lit(lo) + F.col("point") * F.lit(step)).alias("length_value"),
+        point_value(F.col("point")).alias("length_value"),
         "density",
         (F.col("density") * F.lit(n * bin_width)).alias("expected_count"),
     )
