@@ -22,6 +22,8 @@ BOS, PAD, EOS, UNK = "<s>", "<pad>", "</s>", "<unk>"
 SPECIAL_IDS = {BOS: 0, PAD: 1, EOS: 2, UNK: 3}
 FIRST_BYTE_ID = 4
 FIRST_MERGE_ID = FIRST_BYTE_ID + 256
+# Encoded words kept per task between batches; the cache is emptied when it grows past this.
+CACHE_WORDS = 200_000
 
 # Contractions, letter runs, digit runs, other runs (each with an optional leading space), whitespace.
 PRE_SPLIT = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -118,11 +120,13 @@ class BpeModel:
     def ids_udf(self):
         """pandas UDF: array of words -> array of token ids."""
         bc = self.broadcast
+        cache: dict = {}
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def ids(words: pd.Series) -> pd.Series:
             ranks, symbols, vocab = bc.value
-            cache: dict = {}
+            if len(cache) > CACHE_WORDS:
+                cache.clear()
 
             def encode_row(ws):
                 if ws is None:

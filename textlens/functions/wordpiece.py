@@ -4,7 +4,8 @@ Pre-splitting (control characters, separators, punctuation and CJK
 ideographs) is one regular expression. The greedy longest-match-first
 search over a vocabulary has no built-in equivalent, so it runs in an
 Arrow-batched pandas UDF over the word arrays, with a per-worker cache of
-already-encoded words (word frequencies are Zipfian, so most lookups hit).
+already-encoded words kept across the batches of a task (word frequencies
+are Zipfian, so most lookups hit); the cache is bounded.
 The vocabulary is a fixed, size-checked table shipped once as a broadcast.
 """
 
@@ -20,6 +21,8 @@ from textlens.sources.tables import bounded_rows
 
 MAX_VOCAB = 1_000_000
 MAX_WORD_CHARS = 100
+# Encoded words kept per task between batches; the cache is emptied when it grows past this.
+CACHE_WORDS = 200_000
 
 # Characters removed before splitting: Unicode Cc and Cf except tab, newline and return.
 REMOVED_CONTROLS = r"[\p{Cc}\p{Cf}&&[^\t\n\r]]"
@@ -71,10 +74,13 @@ class Vocabulary:
     def pieces_udf(self):
         """pandas UDF: array of words -> array of piece ids."""
         bc, unk = self.broadcast, self.unk
+        cache: dict = {}
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def pieces(words: pd.Series) -> pd.Series:
-            vocab, cache = bc.value, {}
+            vocab = bc.value
+            if len(cache) > CACHE_WORDS:
+                cache.clear()
 
             def encode_row(ws):
                 if ws is None:

@@ -67,9 +67,15 @@ def training_table(split_rows: DataFrame, vocab: Vocabulary, max_len: int = 512,
     )
 
 
+_STEMS: dict = {}
+STEM_CACHE_WORDS = 200_000
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_tokens(tokens: pd.Series) -> pd.Series:
-    cache: dict = {}
+    cache = _STEMS
+    if len(cache) > STEM_CACHE_WORDS:
+        cache.clear()
 
     def stem_all(ts):
         if ts is None:
