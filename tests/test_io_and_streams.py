@@ -234,3 +234,22 @@ def test_stream_job_once(spark, sf_small, scratch):
     stream.main(["clean", "--source", src, "--output", out, "--checkpoint", ckpt, "--once"])
     assert rows_of(read_delimited(spark, out, CLEANED_TWEETS, sep="\t")) == rows_of(
         cleaning.clean_tweets_effective(spark, sf_small))
+
+
+def test_profile_split_and_score_jobs(spark, sf_tiny, scratch):
+    from textlens.jobs import profile_corpus, score_requests, split_corpus
+    src = os.path.join(sf_tiny, "labelled_tweets.parquet")
+    out = os.path.join(scratch, "profile")
+    profile_corpus.main(["--input", src, "--output", out, "--stop-words", os.path.join(sf_tiny, "stop_words.parquet")])
+    assert rows_of(spark.read.parquet(f"{out}/profile")) == rows_of(corpus.corpus_profile(spark, sf_tiny))
+    assert spark.read.parquet(f"{out}/length_density").count() == 200
+    assert spark.read.parquet(f"{out}/term_weights").count() == cleaning.term_weights(spark, sf_tiny).count()
+    assert spark.read.parquet(f"{out}/length_histogram").count() == corpus.length_histogram(spark, sf_tiny).count()
+    split_out = os.path.join(scratch, "splits")
+    split_corpus.main(["--input", src, "--output", split_out])
+    assert rows_of(read_splits(spark, split_out, CLEANED_TWEETS)) == rows_of(splits.split_train_eval(spark, sf_tiny))
+    scored = os.path.join(scratch, "scored")
+    score_requests.main(["--input", os.path.join(sf_tiny, "score_requests.parquet"), "--output", scored,
+                         "--weights", os.path.join(sf_tiny, "scorer_weights.parquet")])
+    want = scoring.score_sentiment(spark, sf_tiny).select("request_id", "predicted", "masked")
+    assert rows_of(spark.read.parquet(scored).select("request_id", "predicted", "masked")) == rows_of(want)
