@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -31,7 +31,7 @@ _READ_NULL_MARKER = "\u0000"
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
                     partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a delimited folder with a header; fails if it exists by default."""
-    writer = df.write.mode(mode).options(**_WRITE_OPTIONS).option("sep", sep)
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -48,7 +48,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | None, se
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", "true")
     return (
         reader
-        .options(**_WRITE_OPTIONS)
+        .options(**WRITE_OPTIONS)
         .option("sep", sep)
         .option("encoding", charset)
         .option("nullValue", _READ_NULL_MARKER)

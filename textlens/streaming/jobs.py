@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from textlens.operators import scoring as sc
 from textlens.operators.cleaning import clean_tweets_effective, clean_tweets_full
 from textlens.schemas import LABELLED_TWEETS, SCORE_REQUESTS
-from textlens.sources.delimited import _WRITE_OPTIONS
+from textlens.sources.delimited import WRITE_OPTIONS
 
 DEDUP_DELAY = "3 days"
 
@@ -55,7 +55,7 @@ def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     """Effective cleaning of arriving corpus files, appended to a TSV folder with a header."""
     rows = clean_tweets_effective(read_stream(spark, source, LABELLED_TWEETS, file_glob, max_files_per_trigger))
     writer = (
-        rows.writeStream.format("csv").options(**_WRITE_OPTIONS).option("sep", "\t")
+        rows.writeStream.format("csv").options(**WRITE_OPTIONS).option("sep", "\t")
         .option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
