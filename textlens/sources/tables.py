@@ -43,7 +43,7 @@ def spread_rows(df: DataFrame) -> DataFrame:
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     """Collect a lookup table known to be small, failing loudly if it is not.
 
-    Used only for fixed reference tables (stop words, synonym groups, scorer
+    Used only for fixed lookup tables (stop words, synonym groups, scorer
     weights, vocabularies) that become literals in a plan; the count is
     checked before anything is pulled to the driver.
     """
