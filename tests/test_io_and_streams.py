@@ -145,6 +145,7 @@ def test_hourly_stream_counts_each_request_once(spark, sf_small, scratch):
     scored = scoring.score_sentiment(spark, sf_small).join(
         scoring.requests(spark, sf_small).select("request_id", "sent_at", "received_at", "text"), "request_id")
     hour = F.date_trunc("hour", F.coalesce("sent_at", "received_at"))
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
     want = scored.groupBy(hour.alias("hour")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("text").isNotNull()).alias("scored"),
         F.count_if(F.col("predicted") == 0).alias("negative"), F.count_if(F.col("predicted") == 1).alias("neutral"),

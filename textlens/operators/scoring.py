@@ -318,3 +318,48 @@ def request_lateness(requests: DataFrame, late_after_seconds: int = 600) -> Data
         F.count_if(delay < 0).alias("clock_skew"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def hashtag_sentiment(scored: DataFrame, text_col: str = "text") -> DataFrame:
+    """Per hashtag of scored requests: requests using it and how many were predicted in each class.
+
+    A request counts once per distinct tag; tags are normalised as for
+    hashtag frequencies. One grouped pass, combined on the map side.
+    """
+    tags = scored.where(F.col("predicted").isNotNull()).select(
+        "predicted", F.explode_outer(F.array_distinct(tx.frequency_tags(F.col(text_col)))).alias("tag")
+    ).where(F.col("tag").isNotNull())
+    p = F.col("predicted")
+    return tags.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(p == 0).alias("negative"),
+        F.count_if(p == 1).alias("neutral"),
+        F.count_if(p == 2).alias("positive"),
+    ).withColumn("negative_share", F.col("negative") / F.col("requests"))
+
+
+def vocabulary_drift(requests: DataFrame, corpus_tokens: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: request tokens, and how many of them never occur in the labelled corpus.
+
+    Tokens are the scorer's (masked, lower-cased). The corpus vocabulary is a
+    distinct token table; the request tokens are counted per (day, token)
+    first, so the anti-join runs on that aggregate rather than on every token.
+    """
+    per_day = (
+        requests.where(F.col("text").isNotNull())
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int")).alias("day"),
+                F.explode_outer(scoring_tokens(tx.mask_mentions_links(F.col("text")))).alias("token"))
+        .where(F.col("token").isNotNull())
+        .groupBy("day", "token")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    vocab = corpus_tokens.select(F.col("token")).distinct()
+    unseen = per_day.join(vocab, "token", "left_anti").groupBy("day").agg(
+        F.sum("n").alias("unseen_tokens"), F.count(F.lit(1)).alias("unseen_distinct"))
+    totals = per_day.groupBy("day").agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("distinct_tokens"))
+    return totals.join(unseen, "day", "left").select(
+        "day", "tokens", "distinct_tokens",
+        F.coalesce("unseen_tokens", F.lit(0)).cast("long").alias("unseen_tokens"),
+        F.coalesce("unseen_distinct", F.lit(0)).cast("long").alias("unseen_distinct"),
+        (F.coalesce("unseen_tokens", F.lit(0)) / F.col("tokens")).alias("unseen_share"),
+    )

@@ -129,3 +129,17 @@ def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
 def label_noise_candidates(spark: SparkSession, sf_dir: str, min_confidence: float = 0.9) -> DataFrame:
     """Labelled rows the fixed scorer confidently assigns to another class, for review before training."""
     return SC.label_noise_candidates(complete(spark, sf_dir), scorer(spark, sf_dir), min_confidence)
+
+
+def hashtag_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per hashtag of the scored requests, how the requests using it were classified."""
+    scored = SC.score_texts(requests(spark, sf_dir), scorer(spark, sf_dir))
+    return SC.hashtag_sentiment(scored)
+
+
+def vocabulary_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, the share of request tokens that never occur in the labelled corpus."""
+    corpus_tokens = complete(spark, sf_dir, spread=True).select(
+        F.explode_outer(SC.scoring_tokens(SC.tx.mask_mentions_links(F.col("safe_text")))).alias("token")
+    ).where(F.col("token").isNotNull())
+    return SC.vocabulary_drift(requests(spark, sf_dir), corpus_tokens)

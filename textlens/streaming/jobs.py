@@ -114,7 +114,9 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
     _require_row_local(scorer)
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
     scored = sc.score_texts(requests, scorer, method="literal")
-    hour = F.date_trunc("hour", F.coalesce(F.col("sent_at"), F.col("received_at")))
+    # UTC hour by epoch arithmetic, whatever the session time zone.
+    sent = F.unix_seconds(F.coalesce(F.col("sent_at"), F.col("received_at")))
+    hour = F.timestamp_seconds(F.floor(sent / 3600) * 3600)
     p = F.col("predicted")
     counts = scored.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
