@@ -1,0 +1 @@
+"""Column expressions and the small per-word helpers used inside pandas UDFs."""

@@ -1,0 +1 @@
+"""Command-line jobs that take input and output locations as arguments."""

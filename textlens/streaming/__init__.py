@@ -1,0 +1 @@
+"""Structured Streaming pipelines over folders of arriving files."""
