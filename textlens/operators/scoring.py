@@ -3,9 +3,9 @@
 The fixed scorer is a small table of (term, class, weight). After a size
 check (``MAX_LITERAL_TERMS`` terms) it becomes a map literal and each text is
 scored row-locally in the JVM: no shuffle, no Python, and the same plan works
-on a stream. Map literals are searched linearly, so a larger weight table is
-scored by a join instead: token occurrences are exploded, joined to the
-weight vectors on the term and summed per row id, then joined back.
+on a stream. Map literals are searched linearly, so batch scoring uses a
+join instead: token occurrences are exploded with their row, joined to the
+weight vectors on the term, and summed back per row.
 """
 
 from __future__ import annotations
@@ -109,17 +109,16 @@ def _term_weights(scorer: LinearScorer) -> DataFrame:
     )
 
 
-def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", id_col: str = "request_id",
-                method: str = "join") -> DataFrame:
+def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", method: str = "join") -> DataFrame:
     """Add masked, logits, scores and predicted; NULL text gives NULL for all four.
 
     ``method='join'`` (batch): token occurrences are exploded with the row's
     columns, joined to the term weights (broadcast when the term count is
-    within ``MAX_BROADCAST_TERMS``) and summed back per row, grouping by the
-    row's columns, which must identify it (``id_col`` unique). Input already
-    hash-partitioned by ``id_col`` (after de-duplication) is summed without
-    another shuffle. ``method='literal'`` scores row by row through a map
-    literal, for streams.
+    within ``MAX_BROADCAST_TERMS``) and summed back per row, grouping by all
+    of the row's columns, which must identify it (for example a unique id).
+    Input already hash-partitioned by its id (after de-duplication) is summed
+    without another shuffle. ``method='literal'`` scores row by row through
+    a map literal, for streams.
     """
     out = df.withColumn("masked", tx.mask_mentions_links(F.col(text_col)))
     if method == "literal":
@@ -193,7 +192,7 @@ def _score_distinct(rows: DataFrame, scorer: LinearScorer) -> DataFrame:
     if scorer.row_local:
         return score_texts(rows, scorer, method="literal")
     keyed = materialize(rows).withColumn("__row", F.monotonically_increasing_id())
-    return score_texts(keyed, scorer, id_col="__row").drop("__row")
+    return score_texts(keyed, scorer).drop("__row")
 
 
 def label_noise_candidates(complete: DataFrame, scorer: LinearScorer, min_confidence: float = 0.9) -> DataFrame:
