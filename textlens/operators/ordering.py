@@ -6,8 +6,10 @@ task, so ranks are computed in three distributed steps:
 
 1. identical rows are collapsed to one row with a ``copies`` count (partial
    aggregation, so a row repeated a billion times is one row per map task);
-2. the order key's first hex digits form a bucket; counts per (group, bucket)
-   give each bucket's offset, a table of at most groups x 4096 rows;
+2. the order key's first hex digits form a bucket; counts per (group, bucket),
+   taken in a separate pass that reads only the id and group columns and
+   written once to the checkpoint folder, give each bucket's offset (a table
+   of at most groups x 4096 rows);
 3. a window partitioned by (group, bucket) gives each row its start position
    within the bucket; adding the bucket offset gives a global position.
 
