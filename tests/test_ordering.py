@@ -33,14 +33,16 @@ def expected_split(df: pd.DataFrame, seed=42) -> pd.Series:
     return df
 
 
-def test_split_matches_definition(spark, sf_small, split_rows):
-    cleaned = splits.clean_tweets_effective(spark, sf_small).toPandas()
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_split_matches_definition(spark, sf_small, odd_dir, which):
+    tables = sf_small if which == "small" else odd_dir
+    cleaned = splits.clean_tweets_effective(spark, tables).toPandas()
     want = expected_split(cleaned)
     cols = ["tweet_id", "clean_text", "label", "agreement", "split"]
-    got = split_rows[cols].sort_values(cols).reset_index(drop=True)
+    got = splits.split_train_eval(spark, tables).toPandas()[cols].sort_values(cols).reset_index(drop=True)
     exp = want[cols].sort_values(cols).reset_index(drop=True)
     pd.testing.assert_frame_equal(got, exp)
-    assert (split_rows.split == "eval").sum() == math.ceil(len(cleaned) / 5)
+    assert (got.split == "eval").sum() == math.ceil(len(cleaned) / 5)
 
 
 def test_split_independent_of_partitioning(spark, sf_small, split_rows):

@@ -15,10 +15,15 @@ from tests import brute
 WORD = regex.compile(r"\w[\w']*")
 
 
-def test_length_histogram(spark, sf_small):
-    lengths = [len(t) for t in brute.complete(sf_small).safe_text]
+@pytest.fixture(params=["small", "odd"])
+def tables(request, sf_small, odd_dir):
+    return sf_small if request.param == "small" else odd_dir
+
+
+def test_length_histogram(spark, tables):
+    lengths = [len(t) for t in brute.complete(tables).safe_text]
     want, _ = brute.length_histogram(lengths)
-    got = corpus.length_histogram(spark, sf_small).orderBy("bin").collect()
+    got = corpus.length_histogram(spark, tables).orderBy("bin").collect()
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g["bin"] == w[0] and g["count"] == w[3]
@@ -26,11 +31,11 @@ def test_length_histogram(spark, sf_small):
     assert sum(g["count"] for g in got) == len(lengths)
 
 
-def test_length_density(spark, sf_small):
-    lengths = [len(t) for t in brute.complete(sf_small).safe_text]
+def test_length_density(spark, tables):
+    lengths = [len(t) for t in brute.complete(tables).safe_text]
     _, k = brute.length_histogram(lengths)
     want = brute.length_density(lengths, k)
-    got = corpus.length_density(spark, sf_small).orderBy("point").collect()
+    got = corpus.length_density(spark, tables).orderBy("point").collect()
     assert len(got) == 200
     for g, w in zip(got, want):
         assert g["length_value"] == pytest.approx(w[1])
@@ -70,10 +75,10 @@ def _words_without_possessive(text):
     return out
 
 
-def test_term_weights(spark, sf_small):
-    stop = set(brute.table(sf_small, "stop_words").word)
+def test_term_weights(spark, tables):
+    stop = set(brute.table(tables, "stop_words").word)
     spell = collections.Counter()
-    for t in brute.complete(sf_small).safe_text:
+    for t in brute.complete(tables).safe_text:
         for w in _words_without_possessive(t):
             if w.lower() not in stop:
                 spell[w] += 1
@@ -91,14 +96,14 @@ def test_term_weights(spark, sf_small):
         rows.append((word, sum(g.values())))
     rows.sort(key=lambda r: (-r[1], r[0]))
     top = rows[:200]
-    got = cleaning.term_weights(spark, sf_small).orderBy("rank").collect()
+    got = cleaning.term_weights(spark, tables).orderBy("rank").collect()
     assert [(r["word"], r["count"]) for r in got] == top
     assert got[0]["weight"] == 1.0
 
 
-def test_collocations(spark, sf_small):
-    stop = set(brute.table(sf_small, "stop_words").word)
-    seqs = [[w.lower() for w in _words_without_possessive(t)] for t in brute.complete(sf_small).safe_text]
+def test_collocations(spark, tables):
+    stop = set(brute.table(tables, "stop_words").word)
+    seqs = [[w.lower() for w in _words_without_possessive(t)] for t in brute.complete(tables).safe_text]
     uni = collections.Counter(w for s in seqs for w in s if w not in stop)
     pairs = collections.Counter((a, b) for s in seqs for a, b in zip(s, s[1:]) if a not in stop and b not in stop)
     big_n = sum(uni.values())
@@ -115,7 +120,7 @@ def test_collocations(spark, sf_small):
         if score > 30:
             want[(a, b)] = (k, c1, c2, score)
     got = {(r["word1"], r["word2"]): (r["pair_count"], r["count1"], r["count2"], r["score"])
-           for r in cleaning.collocations(spark, sf_small).collect()}
+           for r in cleaning.collocations(spark, tables).collect()}
     assert set(got) == set(want)
     for key, (k, c1, c2, s) in want.items():
         assert got[key][:3] == (k, c1, c2) and got[key][3] == pytest.approx(s, rel=1e-9)
@@ -141,11 +146,11 @@ def _softmax(x):
     return [v / sum(e) for v in e]
 
 
-def test_score_sentiment(spark, sf_small):
-    table = _weights(sf_small)
+def test_score_sentiment(spark, tables):
+    table = _weights(tables)
     bias = table.pop("[BIAS]")
-    reqs = brute.table(sf_small, "score_requests").drop_duplicates("request_id")
-    got = {r["request_id"]: r for r in scoring.score_sentiment(spark, sf_small).collect()}
+    reqs = brute.table(tables, "score_requests").drop_duplicates("request_id")
+    got = {r["request_id"]: r for r in scoring.score_sentiment(spark, tables).collect()}
     assert len(got) == len(reqs)
     for rid, text in zip(reqs.request_id, reqs.text):
         row = got[rid]
@@ -165,13 +170,13 @@ def test_score_sentiment(spark, sf_small):
         assert sum(row["scores"].values()) == pytest.approx(1.0)
 
 
-def test_token_attribution_rows_and_values(spark, sf_tiny):
-    table = _weights(sf_tiny)
+def test_token_attribution_rows_and_values(spark, odd_dir):
+    table = _weights(odd_dir)
     bias = table.pop("[BIAS]")
     got = collections.defaultdict(dict)
-    for r in scoring.token_attribution(spark, sf_tiny).collect():
+    for r in scoring.token_attribution(spark, odd_dir).collect():
         got[r["request_id"]][r["position"]] = (r["token"], r["attribution"])
-    reqs = brute.table(sf_tiny, "score_requests").drop_duplicates("request_id")
+    reqs = brute.table(odd_dir, "score_requests").drop_duplicates("request_id")
     for rid, text in zip(reqs.request_id, reqs.text):
         if text is None:
             assert rid not in got
@@ -188,16 +193,16 @@ def test_token_attribution_rows_and_values(spark, sf_tiny):
             assert got[rid][i][1] == pytest.approx(p[c] - q[c], abs=1e-9)
 
 
-def test_hashtag_frequencies(spark, sf_small):
-    excluded = {t.lower() for t in brute.table(sf_small, "hashtag_exclusions").tag}
+def test_hashtag_frequencies(spark, tables):
+    excluded = {t.lower() for t in brute.table(tables, "hashtag_exclusions").tag}
     counts = collections.Counter()
-    for t in brute.complete(sf_small).safe_text:
+    for t in brute.complete(tables).safe_text:
         for tag in regex.findall(r"#\S+", t):
             norm = regex.sub(r"""[#!"&',\-./:;?_`]""", "", tag).lower()
             if norm and norm not in excluded:
                 counts[norm] += 1
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
-    got = cleaning.hashtag_frequencies(spark, sf_small).orderBy("rank").collect()
+    got = cleaning.hashtag_frequencies(spark, tables).orderBy("rank").collect()
     assert [(r["tag"], r["count"]) for r in got] == want
 
 
@@ -207,16 +212,16 @@ def test_top_words_and_token_frequencies_agree(spark, sf_small):
     assert [tuple(r) for r in freq.collect()] == [(r["word"], r["count"]) for r in top.collect()]
 
 
-def test_canonical_synonyms(spark, sf_small):
-    groups = brute.table(sf_small, "synonym_groups")
+def test_canonical_synonyms(spark, tables):
+    groups = brute.table(tables, "synonym_groups")
     mapping = {v.lower(): c for v, c in zip(groups.variant, groups.canonical)}
     alts = "|".join(regex.escape(v) for v in sorted(mapping, key=lambda s: (-len(s), s)))
     pat = regex.compile(rf"(?i)(?<!\w)(?:{alts})(?!\w)")
     want = {}
-    for tid, text in zip(*(brute.complete(sf_small)[c] for c in ("tweet_id", "safe_text"))):
+    for tid, text in zip(*(brute.complete(tables)[c] for c in ("tweet_id", "safe_text"))):
         n = len(pat.findall(text))
         want.setdefault((tid, pat.sub(lambda m: mapping[m.group(0).lower()], text), n), 0)
-    got = {(r["tweet_id"], r["text"], r["replacements"]) for r in cleaning.canonical_synonyms(spark, sf_small).collect()}
+    got = {(r["tweet_id"], r["text"], r["replacements"]) for r in cleaning.canonical_synonyms(spark, tables).collect()}
     assert got == set(want)
 
 
