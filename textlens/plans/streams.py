@@ -44,7 +44,7 @@ def score_requests_stream(spark: SparkSession, sf_dir: str, output: str | None =
     """Scoring requests scored once per request id as they arrive."""
     out, ckpt = _locations(spark, "score-stream", output, checkpoint)
     J.score_stream(spark, sf_dir, out, ckpt, scorer(spark, sf_dir), file_glob="score_requests.parquet")
-    return spark.read.parquet(out)
+    return J.read_scored(spark, out)
 
 
 def hourly_sentiment_stream(spark: SparkSession, sf_dir: str, output: str | None = None,
@@ -52,4 +52,4 @@ def hourly_sentiment_stream(spark: SparkSession, sf_dir: str, output: str | None
     """Hourly predicted-sentiment counts by send hour, kept up to date as requests arrive."""
     out, ckpt = _locations(spark, "hourly-stream", output, checkpoint)
     J.hourly_sentiment_stream(spark, sf_dir, out, ckpt, scorer(spark, sf_dir), file_glob="score_requests.parquet")
-    return spark.read.parquet(out)
+    return J.read_hourly(spark, out)

@@ -11,8 +11,8 @@ so no input file is written twice or lost.
   watermark on ``received_at`` (copies share it; the state only keeps ids
   within the watermark delay) and appends scored rows.
 * :func:`hourly_sentiment_stream` deduplicates the same way and keeps hourly
-  counts keyed by send hour, in a state store, so late requests update the
-  hour they were sent in; each batch rewrites the small result table.
+  counts keyed by send hour, so late requests update the hour they were
+  sent in.
 """
 
 from __future__ import annotations
@@ -50,6 +50,11 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
+def _start(writer, available_now: bool, wait: bool) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return _finish(writer.start(), wait and available_now)
+
+
 def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str, file_glob: str | None = None,
                  available_now: bool = True, wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Effective cleaning of arriving corpus files, appended to a TSV folder with a header."""
@@ -58,8 +63,7 @@ def clean_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
         rows.writeStream.format("csv").options(**WRITE_OPTIONS).option("sep", "\t")
         .option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), wait and available_now)
+    return _start(writer, available_now, wait)
 
 
 def clean_full_stream(spark: SparkSession, source: str, output: str, checkpoint: str, stop_words: Sequence[str],
@@ -71,13 +75,7 @@ def clean_full_stream(spark: SparkSession, source: str, output: str, checkpoint:
         rows.writeStream.format("parquet").option("path", output)
         .option("checkpointLocation", checkpoint).outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), wait and available_now)
-
-
-def _require_row_local(scorer: sc.LinearScorer) -> None:
-    if not scorer.row_local:
-        raise ValueError("streaming scoring needs a weight table small enough for a map literal")
+    return _start(writer, available_now, wait)
 
 
 def _unique_requests(stream: DataFrame) -> DataFrame:
@@ -85,40 +83,46 @@ def _unique_requests(stream: DataFrame) -> DataFrame:
     return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["request_id", "received_at"])
 
 
+SCORED_COLUMNS = ("request_id", "client_id", "received_at", "masked", "logits", "scores", "predicted")
+HOURLY_COUNTS = ("requests", "scored", "negative", "neutral", "positive")
+
+
 def score_stream(spark: SparkSession, source: str, output: str, checkpoint: str, scorer: sc.LinearScorer,
                  file_glob: str | None = None, available_now: bool = True, wait: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score arriving requests once per request_id into an append-only Parquet table."""
-    _require_row_local(scorer)
+    """Score arriving requests once per request_id into an append-only Parquet table.
+
+    A weight table small enough for a map literal is applied row by row and
+    written through the file sink. A larger one is applied per micro-batch
+    with the batch join; each batch goes to its own ``batch_id=`` folder,
+    overwritten if the batch is replayed after a restart.
+    """
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
-    scored = sc.score_texts(requests, scorer, method="literal").select(
-        "request_id", "client_id", "received_at", "masked", "logits", "scores", "predicted"
-    )
-    writer = (
-        scored.writeStream.format("parquet").option("path", output)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), wait and available_now)
+    if scorer.row_local:
+        scored = sc.score_texts(requests, scorer, method="literal").select(*SCORED_COLUMNS)
+        writer = (
+            scored.writeStream.format("parquet").option("path", output)
+            .option("checkpointLocation", checkpoint).outputMode("append")
+        )
+        return _start(writer, available_now, wait)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        scored = sc.score_texts(batch, scorer).select(*SCORED_COLUMNS)
+        scored.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            scorer: sc.LinearScorer, file_glob: str | None = None, available_now: bool = True,
-                            wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hourly counts of predicted sentiment by send hour, updated as late requests arrive.
+    writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, wait)
 
-    The aggregation state holds one row per hour. After each batch the
-    complete result replaces the output table; the write is keyed by batch
-    id, so a batch replayed after a restart rewrites the same table.
-    """
-    _require_row_local(scorer)
-    requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
-    scored = sc.score_texts(requests, scorer, method="literal")
-    # UTC hour by epoch arithmetic, whatever the session time zone.
-    sent = F.unix_seconds(F.coalesce(F.col("sent_at"), F.col("received_at")))
-    hour = F.timestamp_seconds(F.floor(sent / 3600) * 3600)
+
+def _utc_hour(col_sent: str = "sent_at", col_received: str = "received_at"):
+    """UTC hour of sending (or of arrival without a send time), by epoch arithmetic."""
+    sent = F.unix_seconds(F.coalesce(F.col(col_sent), F.col(col_received)))
+    return F.timestamp_seconds(F.floor(sent / 3600) * 3600)
+
+
+def _hour_counts(scored: DataFrame) -> DataFrame:
     p = F.col("predicted")
-    counts = scored.groupBy(hour.alias("hour")).agg(
+    return scored.groupBy(_utc_hour().alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("text").isNotNull()).alias("scored"),
         F.count_if(p == 0).alias("negative"),
@@ -126,12 +130,48 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
         F.count_if(p == 2).alias("positive"),
     )
 
-    def replace_table(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output)
 
-    writer = (
-        counts.writeStream.outputMode("complete").foreachBatch(replace_table)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return _finish(writer.start(), wait and available_now)
+def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                            scorer: sc.LinearScorer, file_glob: str | None = None, available_now: bool = True,
+                            wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Hourly counts of predicted sentiment by send hour, updated as late requests arrive.
+
+    With a map-literal scorer the counts live in the state store, one row
+    per hour; after each batch the complete result replaces the small output
+    table, and a batch replayed after a restart rewrites it again. With a
+    larger scorer each batch writes its own partial counts to a
+    ``batch_id=`` folder (overwritten on replay); :func:`read_hourly` sums
+    them.
+    """
+    requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
+    if scorer.row_local:
+        counts = _hour_counts(sc.score_texts(requests, scorer, method="literal"))
+
+        def replace_table(batch: DataFrame, batch_id: int) -> None:
+            batch.coalesce(1).write.mode("overwrite").parquet(output)
+
+        writer = (
+            counts.writeStream.outputMode("complete").foreachBatch(replace_table)
+            .option("checkpointLocation", checkpoint)
+        )
+        return _start(writer, available_now, wait)
+
+    def write_partials(batch: DataFrame, batch_id: int) -> None:
+        partial = _hour_counts(sc.score_texts(batch, scorer))
+        partial.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = requests.writeStream.foreachBatch(write_partials).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, wait)
+
+
+def read_scored(spark: SparkSession, output: str) -> DataFrame:
+    """The scored table written by :func:`score_stream`, whichever way it was written."""
+    return spark.read.parquet(output).select(*SCORED_COLUMNS)
+
+
+def read_hourly(spark: SparkSession, output: str) -> DataFrame:
+    """The hourly counts written by :func:`hourly_sentiment_stream`, partial counts summed."""
+    table = spark.read.parquet(output)
+    if "batch_id" not in table.columns:
+        return table.select("hour", *HOURLY_COUNTS)
+    return table.groupBy("hour").agg(*[F.sum(c).cast("long").alias(c) for c in HOURLY_COUNTS])
