@@ -170,9 +170,9 @@ TABLE_PROFILE_SQL = """
 """
 
 
-def table_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Position, name, type and present values of each column."""
-    return C.table_profile(corpus(spark, sf_dir))
+def table_profile(spark: SparkSession, sf_dir: str, table: str = "labelled_tweets") -> DataFrame:
+    """Position, name, type and present values of each column of a table (the corpus by default)."""
+    return C.table_profile(read_table(spark, sf_dir, table))
 
 
 CONFLICTING_LABELS_SQL = f"""
