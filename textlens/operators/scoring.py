@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from textlens.functions import scores as S
 from textlens.functions import text as tx
 from textlens.session import materialize
-from textlens.sources.tables import bounded_rows
 
 BIAS_TERM = "[BIAS]"
 MAX_LITERAL_TERMS = 5_000
@@ -37,13 +36,14 @@ class LinearScorer:
 
     def __init__(self, weights: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS):
         self.vectors = weight_vectors(weights)
-        bias = self.vectors.where(F.col("term") == BIAS_TERM).select("w").first()
-        self.bias = [float(x) for x in bias["w"]] if bias else [0.0] * N_CLASSES
-        self.n_terms = self.vectors.limit(MAX_BROADCAST_TERMS + 2).count()
+        # One bounded collect decides between the literal and the join: a table that fits
+        # comes back whole (bias included); a larger one is only counted.
+        rows = self.vectors.limit(max_literal_terms + 2).collect()
         self.lookup = None
-        if self.n_terms <= max_literal_terms + 1:
-            rows = bounded_rows(self.vectors.where(F.col("term") != BIAS_TERM), max_literal_terms, "scorer weights")
+        if len(rows) <= max_literal_terms + 1:
             table = {r["term"]: [float(x) for x in r["w"]] for r in rows}
+            self.n_terms = len(table)
+            self.bias = table.pop(BIAS_TERM, [0.0] * N_CLASSES)
             keys = sorted(table)
             self.lookup = (
                 F.map_from_arrays(
@@ -53,6 +53,10 @@ class LinearScorer:
                 if keys
                 else F.create_map().cast("map<string,array<double>>")
             )
+        else:
+            bias = self.vectors.where(F.col("term") == BIAS_TERM).select("w").first()
+            self.bias = [float(x) for x in bias["w"]] if bias else [0.0] * N_CLASSES
+            self.n_terms = self.vectors.limit(MAX_BROADCAST_TERMS + 2).count()
 
     @property
     def row_local(self) -> bool:
