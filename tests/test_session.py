@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark.sql import functions as F
+
 from textlens.session import checkpoint_root, materialize, scratch_path, ship_package
 from textlens.sources.tables import read_table, spread_rows
 
@@ -29,9 +32,6 @@ def test_spread_only_narrow_scans(spark, sf_small):
 
 
 def test_shipped_package_imports_in_workers(spark):
-    import pandas as pd
-    from pyspark.sql import functions as F
-
     ship_package(spark)
     assert spark.conf.get("spark.textlens.shipped") == "1"
 
