@@ -110,3 +110,17 @@ def test_approx_sample_error_bound_and_determinism(spark, sf_small):
     for label, n in per_label.items():
         assert abs(got.get(label, 0) - f * n) <= 3 * math.sqrt(n * f * (1 - f)) + 1
     assert OR.approx_stratified_sample(complete, 1.0, 7).count() == complete.count()
+
+
+def test_positions_from_collapsed_split_equal_expanded(spark):
+    # Made-up rows: heavy copies of a few rows plus distinct ones, over three labels.
+    rows = [("a", "x", 0.0, 1.0)] * 50 + [("b", "y", 1.0, 1.0)] * 7 + [(f"id{i}", f"t{i}", float(i % 3 - 1), 1.0)
+                                                                     for i in range(40)]
+    df = spark.createDataFrame(rows, "tweet_id string, clean_text string, label double, agreement double")
+    ties = ["tweet_id", "clean_text", "label", "agreement"]
+    expanded = OR.seeded_positions(OR.stratified_split(df, 42), 10, ["split"], ties)
+    collapsed = OR.seeded_positions(OR.stratified_split(df, 42, expand=False), 10, ["split"], ties,
+                                    copies_col="copies")
+    cols = ["tweet_id", "clean_text", "label", "agreement", "split", "position"]
+    assert sorted(map(tuple, expanded.select(*cols).collect())) == sorted(map(tuple, collapsed.select(*cols).collect()))
+    assert collapsed.count() == len(rows)

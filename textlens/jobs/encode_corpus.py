@@ -30,7 +30,8 @@ def main(argv=None) -> None:
     spark = session("encode-corpus")
     cleaned = clean_tweets_effective(read_input(spark, args.input, args.input_format, LABELLED_TWEETS))
     vocab = Vocabulary(spark.read.schema(WORDPIECE_VOCAB).parquet(args.vocab))
-    table = training_table(stratified_split(cleaned), vocab, args.max_len, args.seed)
+    split = stratified_split(cleaned, expand=False)
+    table = training_table(split, vocab, args.max_len, args.seed, copies_col="copies")
     table.write.mode("errorifexists").partitionBy("split").parquet(args.output)
 
 

@@ -46,15 +46,17 @@ def unknown_words(df: DataFrame, vocab: Vocabulary, text_col: str = "clean_text"
     return words.where(vocab.is_unknown_udf()(F.col("word")))
 
 
-def training_table(split_rows: DataFrame, vocab: Vocabulary, max_len: int = 512, seed: int = 10) -> DataFrame:
+def training_table(split_rows: DataFrame, vocab: Vocabulary, max_len: int = 512, seed: int = 10,
+                   copies_col: str | None = None) -> DataFrame:
     """Encoded rows with class labels and a seeded 0-based position within each split.
 
     Positions come from the distributed seeded ranking; encoding runs once per
     row after positions are known, and text, raw label and agreement are
-    dropped from the result.
+    dropped from the result. ``copies_col`` names a count of identical rows
+    when the split is passed in collapsed form.
     """
     positioned = seeded_positions(
-        split_rows, seed, ["split"], ["tweet_id", "clean_text", "label", "agreement"]
+        split_rows, seed, ["split"], ["tweet_id", "clean_text", "label", "agreement"], copies_col=copies_col
     )
     encoded = positioned.select(
         "tweet_id", "split", "position", "clean_text", S.encode_label(F.col("label")).alias("labels")

@@ -63,14 +63,18 @@ def _bucketed(df: DataFrame, key_col: str) -> DataFrame:
     return df.withColumn("__bucket", F.substring(key_col, 1, BUCKET_HEX_DIGITS))
 
 
-def bucket_counts(df: DataFrame, group_cols: Sequence[str], seed, id_col: str = "tweet_id") -> DataFrame:
+def bucket_counts(df: DataFrame, group_cols: Sequence[str], seed, id_col: str = "tweet_id",
+                  copies_col: str | None = None) -> DataFrame:
     """Rows per (group, bucket of the seeded key), counted on the raw rows.
 
-    One partially aggregated pass; the result has at most groups x 4096 rows
-    and feeds several joins, so it is written once to the checkpoint folder.
+    With ``copies_col`` each input row stands for that many rows. One
+    partially aggregated pass; the result has at most groups x 4096 rows and
+    feeds several joins, so it is written once to the checkpoint folder.
     """
-    keyed = df.select(*group_cols, F.substring(seeded_key(seed, id_col), 1, BUCKET_HEX_DIGITS).alias("__bucket"))
-    return materialize(keyed.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__bw")))
+    weight = F.col(copies_col) if copies_col else F.lit(1).cast("long")
+    keyed = df.select(*group_cols, F.substring(seeded_key(seed, id_col), 1, BUCKET_HEX_DIGITS).alias("__bucket"),
+                      weight.alias("__w"))
+    return materialize(keyed.groupBy(*group_cols, "__bucket").agg(F.sum("__w").alias("__bw")))
 
 
 def _bucket_offsets(buckets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -98,7 +102,10 @@ def _starts(collapsed: DataFrame, offsets: DataFrame, group_cols: Sequence[str],
     )
 
 
-def _collapsed(df: DataFrame, seed, id_col: str) -> DataFrame:
+def _collapsed(df: DataFrame, seed, id_col: str, copies_col: str | None = None) -> DataFrame:
+    """Distinct rows with ``copies`` and the seeded key; input already carrying copies is used as it is."""
+    if copies_col:
+        return df.withColumnRenamed(copies_col, "copies").withColumn("__key", seeded_key(seed, id_col))
     return collapse_copies(df, df.columns).withColumn("__key", seeded_key(seed, id_col))
 
 
@@ -125,12 +132,15 @@ def label_quotas(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 
 def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id_col: str = "tweet_id",
-                     tie_cols: Sequence[str] = ("tweet_id", "clean_text", "agreement")) -> DataFrame:
+                     tie_cols: Sequence[str] = ("tweet_id", "clean_text", "agreement"),
+                     expand: bool = True) -> DataFrame:
     """Exact 80/20 split within each label, in the seeded order, adding ``split``.
 
     The first ``quota`` rows of each label in the order MD5('<seed>:'+id),
     then the tie columns, are 'eval'; the rest are 'train'. Identical rows are
-    interchangeable, so a group of copies may straddle the boundary.
+    interchangeable, so a group of copies may straddle the boundary. With
+    ``expand=False`` the result keeps one row per distinct (row, split) with
+    its number of ``copies``, for a following step that works on copies.
     """
     cols = df.columns
     buckets = bucket_counts(df, [label_col], seed, id_col)
@@ -146,15 +156,23 @@ def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id
             F.struct(F.lit("train").alias("split"), (F.col("copies") - n_eval).alias("n")),
         )).alias("__part"),
     ).select(*cols, "__part.split", "__part.n")
+    if not expand:
+        return parts.where(F.col("n") > 0).withColumnRenamed("n", "copies")
     return expand_copies(parts, "n")
 
 
 def seeded_positions(df: DataFrame, seed, group_cols: Sequence[str], tie_cols: Sequence[str],
-                     id_col: str = "tweet_id", position_col: str = "position") -> DataFrame:
-    """0-based position of every row within its group in the seeded order."""
-    cols = df.columns
-    offsets = _bucket_offsets(bucket_counts(df, group_cols, seed, id_col), group_cols)
-    starts = _starts(_collapsed(df, seed, id_col), offsets, group_cols, list(tie_cols))
+                     id_col: str = "tweet_id", position_col: str = "position",
+                     copies_col: str | None = None) -> DataFrame:
+    """0-based position of every row within its group in the seeded order.
+
+    With ``copies_col`` the input carries a count of identical rows, as
+    returned by ``stratified_split(expand=False)``; the copies are expanded
+    here, after ranking, instead of being collapsed again.
+    """
+    cols = [c for c in df.columns if c != copies_col]
+    offsets = _bucket_offsets(bucket_counts(df, group_cols, seed, id_col, copies_col), group_cols)
+    starts = _starts(_collapsed(df, seed, id_col, copies_col), offsets, group_cols, list(tie_cols))
     return expand_copies(starts, "copies", "__copy").select(
         *cols, (F.col("start") + F.col("__copy")).alias(position_col)
     )

@@ -89,8 +89,14 @@ def truncated_sequences(spark: SparkSession, sf_dir: str, max_len: int = 512) ->
 
 
 def build_training_table(spark: SparkSession, sf_dir: str, max_len: int = 512) -> DataFrame:
-    """Model-ready rows of both splits in seeded shuffled order."""
-    return EN.training_table(split_train_eval(spark, sf_dir), vocabulary(spark, sf_dir), max_len, SHUFFLE_SEED)
+    """Model-ready rows of both splits in seeded shuffled order.
+
+    The split is taken in collapsed form (distinct rows with their copies), so
+    ranking by position needs no second collapse of the corpus.
+    """
+    collapsed = OR.stratified_split(clean_tweets_effective(spark, sf_dir), SPLIT_SEED, tie_cols=SPLIT_TIES,
+                                    expand=False)
+    return EN.training_table(collapsed, vocabulary(spark, sf_dir), max_len, SHUFFLE_SEED, copies_col="copies")
 
 
 def train_wordpiece_vocab(spark: SparkSession, sf_dir: str, size: int = 2500) -> DataFrame:
