@@ -157,7 +157,7 @@ def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars:
 
 
 def train_bpe_merges(texts: DataFrame, n_merges: int = 512, per_round: int = 32, min_count: int = 2,
-                     text_col: str = "clean_text") -> list[tuple[str, str]]:
+                     text_col: str = "clean_text", copies_col: str | None = None) -> list[tuple[str, str]]:
     """Learn byte-level BPE merges from the word counts of ``texts``.
 
     Words are counted once; each distinct word is kept as its byte symbols
@@ -166,9 +166,14 @@ def train_bpe_merges(texts: DataFrame, n_merges: int = 512, per_round: int = 32,
     pairs, and applies them to every word in rank order with one projection;
     the updated word table is checkpointed so rounds do not stack lineage.
     Only the chosen pairs reach the driver: the merge list is the model.
+    With ``copies_col`` each input row counts that many times.
     """
-    words = tx.explode_values(texts, bpe.pre_split(F.col(text_col)), "word").groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")
+    weight = F.col(copies_col) if copies_col else F.lit(1).cast("long")
+    words = (
+        texts.select(weight.alias("__w"), F.explode_outer(bpe.pre_split(F.col(text_col))).alias("word"))
+        .where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("__w").alias("n"))
     )
     table = materialize(words.select(bpe.symbol_string(F.col("word")).alias("s"), "n"))
     merges: list[tuple[str, str]] = []
@@ -194,9 +199,11 @@ def train_bpe_merges(texts: DataFrame, n_merges: int = 512, per_round: int = 32,
     return merges
 
 
-def training_table_bpe(split_rows: DataFrame, model: bpe.BpeModel, max_len: int = 512, seed: int = 50) -> DataFrame:
+def training_table_bpe(split_rows: DataFrame, model: bpe.BpeModel, max_len: int = 512, seed: int = 50,
+                       copies_col: str | None = None) -> DataFrame:
     """Byte-level BPE ids between <s> and </s>, padded, with class labels and seeded positions per split."""
-    positioned = seeded_positions(split_rows, seed, ["split"], ["tweet_id", "clean_text", "label", "agreement"])
+    positioned = seeded_positions(split_rows, seed, ["split"], ["tweet_id", "clean_text", "label", "agreement"],
+                                  copies_col=copies_col)
     pieces = positioned.select(
         "tweet_id", "split", "position", S.encode_label(F.col("label")).alias("labels"),
         model.ids_udf()(bpe.pre_split(F.col("clean_text"))).alias("__ids"),

@@ -109,6 +109,6 @@ BPE_SHUFFLE_SEED = 50
 
 def build_training_table_bpe(spark: SparkSession, sf_dir: str, max_len: int = 512, n_merges: int = 512) -> DataFrame:
     """The byte-level BPE training table: merges learned from the train split, ids between <s> and </s>."""
-    rows = split_train_eval(spark, sf_dir)
-    merges = EN.train_bpe_merges(spread_rows(rows.where(F.col("split") == "train")), n_merges)
-    return EN.training_table_bpe(rows, bpe.BpeModel(spark, merges), max_len, BPE_SHUFFLE_SEED)
+    rows = OR.stratified_split(clean_tweets_effective(spark, sf_dir), SPLIT_SEED, tie_cols=SPLIT_TIES, expand=False)
+    merges = EN.train_bpe_merges(rows.where(F.col("split") == "train"), n_merges, copies_col="copies")
+    return EN.training_table_bpe(rows, bpe.BpeModel(spark, merges), max_len, BPE_SHUFFLE_SEED, copies_col="copies")
