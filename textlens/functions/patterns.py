@@ -3,15 +3,17 @@
 ``(?U)`` makes ``\\w``, ``\\s`` and ``\\d`` Unicode-aware: word characters are
 letters and other alphabetic characters, marks, decimal digits, connector
 punctuation and joiners; whitespace is the Unicode White_Space property.
-Whole-word tests use look-arounds on ``\\w`` rather than ``\\b``, whose
-definition differs between Java versions.
+Whole-word tests use ``\\b``, which under ``(?U)`` uses the same word
+characters as ``\\w`` and compares whole code points.
 """
 
 # Characters the effective cleaning turns into one space each: & ; . , # @ " ! ' and the space.
 BLANK = r"""[&;.,#@"!' ]"""
 
-# A standalone u or U, and a hyphen between two word characters.
-NOISE = r"(?U)(?<!\w)[uU](?!\w)|(?<=\w)-(?=\w)"
+# A standalone u or U, and a hyphen between two word characters. Word boundaries
+# (\b) rather than look-behinds: Java's look-behind misreads a letter outside the
+# Basic Multilingual Plane, while \b compares whole code points.
+NOISE = r"(?U)\b[uU]\b|\b-\b"
 
 # A '#' or '@' with the non-whitespace run that follows it.
 TAG_OR_HANDLE = r"(?U)[#@]\S+"

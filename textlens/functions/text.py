@@ -20,11 +20,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_word_char(ch: str) -> bool:
+    return ch.isalnum() or ch == "_"
+
+
 def whole_word_pattern(forms: Iterable[str], ignore_case: bool = True) -> str:
-    """A pattern matching any of ``forms`` as a whole word, longest form first."""
-    alternatives = "|".join(re.escape(f) for f in sorted(set(forms), key=lambda s: (-len(s), s)))
+    """A pattern matching any of ``forms`` as a whole word, longest form first.
+
+    A form that starts or ends with a word character is bounded by ``\\b``
+    on that side; a form starting with another character needs a look-behind
+    instead, and one ending with another character a look-ahead.
+    """
+    def bounded(form: str) -> str:
+        start = "\\b" if _is_word_char(form[0]) else "(?<!\\w)"
+        end = "\\b" if _is_word_char(form[-1]) else "(?!\\w)"
+        return f"{start}{re.escape(form)}{end}"
+
+    alternatives = "|".join(bounded(f) for f in sorted(set(forms), key=lambda s: (-len(s), s)) if f)
     flags = "(?iU)" if ignore_case else "(?U)"
-    return f"{flags}(?<!\\w)(?:{alternatives})(?!\\w)"
+    return f"{flags}(?:{alternatives})"
 
 
 # --- single steps -----------------------------------------------------------
@@ -55,7 +69,7 @@ def remove_retweet(c, mode: str = "substring") -> Column:
     if mode == "substring":
         return F.replace(c, F.lit("RT"), F.lit(""))
     if mode == "word":
-        return F.regexp_replace(c, r"(?U)(?<!\w)RT(?!\w)", "")
+        return F.regexp_replace(c, r"(?U)\bRT\b", "")
     if mode == "value":
         return F.when(c == "RT", F.lit("")).otherwise(c)
     raise ValueError(f"unknown mode {mode!r}")
@@ -194,7 +208,7 @@ def clean_full(c, stop_words: Sequence[str]) -> Column:
     c = canonical_vaccine_child(c, ignore_case=False)
     c = F.array_join(drop_words(split_tokens(c), stop_words), " ")
     c = F.replace(c, F.lit("#"), F.lit(" "))
-    return F.regexp_replace(c, r"(?U)(?<!\w)u(?!\w)", "")
+    return F.regexp_replace(c, r"(?U)\bu\b", "")
 
 
 def is_blank(c) -> Column:
