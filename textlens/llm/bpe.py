@@ -33,9 +33,9 @@ from textlens.session import ship_package
 
 NO_RANK = np.int32(2**31 - 1)
 # Texts are worked on in slices of about this many characters, whatever the batch holds.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 # A worker forgets its table of encoded words beyond this many.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 # The same pieces for texts whose characters are all ASCII or lower-case Latin-1 letters.

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.llm.bpe import encode_texts
 from textlens.llm.chat import format_conversations, parse_formatted, trained_text
+from textlens.llm.decontamination import find_contamination
 from textlens.llm.exact_dedup import exact_duplicates
+from textlens.llm.html_text import main_text
+from textlens.llm.language_id import identify_languages, learn_languages
+from textlens.llm.licenses import license_notices
 from textlens.llm.simhash import near_duplicates
+from textlens.llm.token_counts import section_tokens
+from textlens.llm.toxicity import learn_toxicity, toxicity
 from textlens.sources.tables import table_path
 
 
@@ -27,6 +33,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document belongs to the part of the ids that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
@@ -59,3 +70,59 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("trained", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents of which a fifth is held out."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, read(spark, tables_dir, "labels").where(~held_out(5, 0)))
+    return toxicity(docs, model).select(
+        "doc_id",
+        held_out(5, 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from documents with a known language of which a quarter is held out."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = learn_languages(docs.where(~held_out(4, 2)))
+    found = identify_languages(docs.drop("lang"), model)
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a run of ten words (or a whole shorter item) of the benchmark."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, read(spark, tables_dir, "benchmark"), window=10)
+    return found.select("doc_id", "found.*").select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("item_ids"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def section_token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every section of every document, each document encoded once."""
+    return section_tokens(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and whatever else a site repeats around it."""
+    found = main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document: how many, the licenses named, and where each starts."""
+    found = license_notices(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
+        F.col("notices.start").alias("starts"),
+    )
