@@ -34,10 +34,12 @@ from textlens.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 LEVEL = 12
-TOXIC_BYTES, ORDINARY_BYTES = 12_288, 98_304
+TOXIC_BYTES, ORDINARY_BYTES = 24_576, 98_304
 # A word marks toxic texts if this many times more common there than in ordinary ones.
 MORE_COMMON = 10
-THRESHOLDS = np.arange(0.08, 0.42, 0.02)
+THRESHOLDS = np.arange(0.08, 0.8, 0.04)
+# Bytes of a compressed frame that holds nothing but one reference to the dictionary.
+FRAME_BYTES = 13
 # Words that a worker remembers.
 KNOWN_WORDS = 500_000
 
@@ -101,7 +103,7 @@ class SavingsTable:
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
             data = window(word)
-            toxic, ordinary = (len(f(data)) for f in self.compress)
+            toxic, ordinary = (max(1, len(f(data)) - FRAME_BYTES) for f in self.compress)
             saved = self.known[word] = 1 - toxic / ordinary
         return saved
 
