@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from textlens.llm.bpe import Encoder, encode_texts, load_vocabulary, slices
+from textlens.llm.bpe import BpeCodec, Encoder, encode_texts, load_vocabulary, slices
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,6 @@ def test_texts_round_trip_in_spark(spark, vocabulary):
         assert np.frombuffer(row.ids, "<u4").tolist() == ids and row.n_tokens == len(ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
+    codec = BpeCodec(spark, vocabulary)
+    apart = docs.select(codec.encode("text").alias("ids")).select("ids", codec.decode("ids").alias("decoded"))
+    assert sorted(map(tuple, apart.collect())) == sorted((r.ids, r.decoded) for r in got)

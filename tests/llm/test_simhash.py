@@ -81,3 +81,15 @@ def test_long_chains_are_one_component(spark):
 def test_dense_bucket_needs_no_pair_list():
     prints = np.array([1 << i for i in range(64)] + [0], np.uint64)
     assert (simhash.local_groups(prints, 1) == 0).all()
+
+
+def test_local_groups_match_brute_force():
+    rng = random.Random(8)
+    for _ in range(60):
+        start = rng.getrandbits(64)
+        prints = [start]
+        for _ in range(rng.randint(1, 300)):  # made up: a cluster that grows from its own members
+            prints.append(rng.choice(prints) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64) if rng.random() < 0.3 else 0))
+        pairs = [(i, j) for i, j in combinations(range(len(prints)), 2) if (prints[i] ^ prints[j]).bit_count() <= 2]
+        want = plain_groups(range(len(prints)), pairs)
+        assert simhash.local_groups(np.array(prints, np.uint64), 2).tolist() == [want[i] for i in range(len(prints))]

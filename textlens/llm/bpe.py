@@ -202,6 +202,16 @@ def load_vocabulary(path: str) -> Vocabulary:
         return Vocabulary(f.read())
 
 
+def encode_parts(encoder: Encoder, batch: pa.Array) -> Iterator[list[bytes]]:
+    """The ids of a batch's texts. Texts leave the batch a few at a time, so a worker never holds a second copy of it."""
+    for at in range(0, len(batch), 256):
+        yield from map(encoder.encode, slices(batch.slice(at, 256).fill_null("").to_pylist()))
+
+
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    return b" ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
+
+
 class BpeCodec:
     """Column expressions that encode and decode with one vocabulary file, sent once to each executor."""
 
@@ -213,18 +223,24 @@ class BpeCodec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(shared.value)
             for batch in batches:
-                texts = batch.fill_null("").to_pylist()
-                yield pa.array([ids for part in slices(texts) for ids in encoder.encode(part)], pa.binary())
+                yield pa.array([ids for part in encode_parts(encoder, batch) for ids in part], pa.binary())
 
         @arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = shared.value.tokens
             for batch in batches:
-                packed = batch.fill_null(b"").to_pylist()
-                texts = [b" ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()]) for ids in packed]
-                yield pa.array(texts, pa.binary()).cast(pa.string())
+                yield pa.array([decode_ids(ids.as_py() or b"", shared.value.tokens) for ids in batch], pa.binary()).cast(pa.string())
 
-        self._encode, self._decode = encode, decode
+        @arrow_udf("struct<ids:binary,decoded:string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = Encoder(shared.value)
+            for batch in batches:
+                ids, decoded = [], []
+                for part in encode_parts(encoder, batch):
+                    ids += part
+                    decoded += [decode_ids(x, shared.value.tokens) for x in part]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())], ["ids", "decoded"])
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Packed token ids of ``text``, without added start or end tokens."""
@@ -234,6 +250,10 @@ class BpeCodec:
         """The vocabulary's strings of packed ``ids``, special tokens included, joined by spaces."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of ``ids`` and the text ``decoded`` from them, made by one worker."""
+        return self._round_trip(text)
+
 
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``docs`` with their token ids (``ids``), their number (``n_tokens``) and the text that the ids give back (``decoded``).
@@ -241,5 +261,5 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
     Columns of these names in ``docs`` are replaced. One pass, without a shuffle.
     """
     codec = BpeCodec(docs.sparkSession, vocabulary)
-    encoded = docs.withColumn("ids", codec.encode(F.col(text)))
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long")).withColumn("decoded", codec.decode("ids"))
+    coded = docs.withColumn("ids", codec.round_trip(F.col(text))).withColumn("decoded", F.col("ids.decoded"))
+    return coded.withColumn("ids", F.col("ids.ids")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

@@ -193,7 +193,8 @@ def _search(automaton, text: Column, found: Column) -> Column:
             rows = zip(texts.cast(pa.large_binary()), before, strict=True)
             yield pa.array([scan(t.as_py() or b"", automaton.value, b.as_py()) for t, b in rows], FOUND_ARROW)
 
-    return search(text, found)
+    # Otherwise a filter on what is found would search every text once more.
+    return search.asNondeterministic()(text, found)
 
 
 def remove_contamination(

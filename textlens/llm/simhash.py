@@ -70,13 +70,15 @@ def fingerprints(text: Column | str, shingle_words: int = 3) -> Column:
     return simhash(text)
 
 
-def close_pairs(prints: np.ndarray, max_distance: int, rows: int = 512) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of ``prints`` within ``max_distance`` bits, found through the pivot distance table."""
+def close_pairs(prints: np.ndarray, max_distance: int, rows: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs of ``prints`` within ``max_distance`` bits, found through the pivot distance table.
+
+    They come in portions, each the pairs of a few rows, as a dense bucket has too many to hold at once.
+    """
     table = np.bitwise_count(prints[:, None] ^ PIVOTS).astype(np.int8)
     order = np.argsort(table[:, 0], kind="stable")
     prints, table = prints[order], table[order]
     reach = np.searchsorted(table[:, 0], table[:, 0] + max_distance, side="right")
-    found = []
     for i in range(0, len(prints), rows):
         j, end = min(i + rows, len(prints)), reach[min(i + rows, len(prints)) - 1]
         near = np.ones((j - i, end - i), bool)
@@ -87,24 +89,23 @@ def close_pairs(prints: np.ndarray, max_distance: int, rows: int = 512) -> tuple
         kept = (np.abs(table[a] - table[b]) <= max_distance).all(axis=1)
         a, b = a[kept], b[kept]
         linked = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
-        found.append((order[a[linked]], order[b[linked]]))
-    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-    return a, b
+        yield order[a[linked]], order[b[linked]]
 
 
 def local_groups(prints: np.ndarray, max_distance: int) -> np.ndarray:
     """For each fingerprint of one bucket, the first position that it is linked to within the bucket."""
-    a, b = close_pairs(prints, max_distance)
     label = np.arange(len(prints))
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
+    for a, b in close_pairs(prints, max_distance):
+        a, b = label[a], label[b]
+        a, b = np.divmod(np.unique((a * len(prints) + b)[a != b]), len(prints))
+        while len(a):  # what is left are links between different groups
+            low = np.minimum(a, b)
+            first = np.arange(len(prints))
+            np.minimum.at(first, a, low)
+            np.minimum.at(first, b, low)
+            label, a, b = first[label], first[a], first[b]
+            a, b = a[a != b], b[a != b]
+    return label
 
 
 def links(prints: DataFrame, max_distance: int) -> DataFrame:
