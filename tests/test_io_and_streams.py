@@ -114,8 +114,7 @@ def test_clean_full_stream_matches_batch(spark, sf_small, scratch):
     assert rows_of(spark.read.parquet(out)) == rows_of(clean_tweets_full(corpus.corpus(spark, sf_small), words))
 
 
-@pytest.mark.parametrize("max_literal_terms", [5000, 0], ids=["literal", "joined"])
-def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_small, scratch, max_literal_terms):
+def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_small, scratch):
     reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     # Redeliver the first 50 requests again in a later file.
@@ -123,10 +122,11 @@ def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_sma
     second = pd.concat([reqs.iloc[len(reqs) // 2:], reqs.iloc[:50]])
     os.makedirs(src)
     first.to_parquet(os.path.join(src, "p-000.parquet"), index=False)
-    sc = SC.LinearScorer(scoring.read_table(spark, sf_small, "scorer_weights"), max_literal_terms)
+    # The second run takes the weight table for a large one, as if it had grown in between.
+    sc, grown = (SC.LinearScorer(scoring.read_table(spark, sf_small, "scorer_weights"), n) for n in (5000, 0))
     J.score_stream(spark, src, out, ckpt, sc)
     second.to_parquet(os.path.join(src, "p-001.parquet"), index=False)
-    J.score_stream(spark, src, out, ckpt, sc)
+    J.score_stream(spark, src, out, ckpt, grown)
     got = J.read_scored(spark, out)
     assert got.count() == got.select("request_id").distinct().count() == reqs.request_id.nunique()
     batch = scoring.score_sentiment(spark, sf_small).select("request_id", "predicted", "masked")
@@ -134,16 +134,16 @@ def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_sma
     assert diff.count() == 0
 
 
-@pytest.mark.parametrize("max_literal_terms", [5000, 0], ids=["literal", "joined"])
-def test_hourly_stream_counts_each_request_once(spark, sf_small, scratch, max_literal_terms):
+def test_hourly_stream_counts_each_request_once(spark, sf_small, scratch):
     reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     os.makedirs(src)
     reqs.iloc[: len(reqs) // 2].to_parquet(os.path.join(src, "p-000.parquet"), index=False)
-    sc = SC.LinearScorer(scoring.read_table(spark, sf_small, "scorer_weights"), max_literal_terms)
+    # The second run takes the weight table for a large one, as if it had grown in between.
+    sc, grown = (SC.LinearScorer(scoring.read_table(spark, sf_small, "scorer_weights"), n) for n in (5000, 0))
     J.hourly_sentiment_stream(spark, src, out, ckpt, sc)
     pd.concat([reqs.iloc[len(reqs) // 2:], reqs.iloc[:30]]).to_parquet(os.path.join(src, "p-001.parquet"), index=False)
-    J.hourly_sentiment_stream(spark, src, out, ckpt, sc)
+    J.hourly_sentiment_stream(spark, src, out, ckpt, grown)
     got = J.read_hourly(spark, out)
     scored = scoring.score_sentiment(spark, sf_small).join(
         scoring.requests(spark, sf_small).select("request_id", "sent_at", "received_at", "text"), "request_id")

@@ -68,6 +68,8 @@ def canonical_synonyms(complete: DataFrame, groups: DataFrame, text_col: str = "
     """
     rows = bounded_rows(groups.select("variant", "canonical"), MAX_LOOKUP_ROWS, "synonym groups")
     mapping = {r["variant"].lower(): r["canonical"] for r in rows}
+    if not mapping:
+        return complete.select("tweet_id", F.col(text_col).alias("text"), F.lit(0).alias("replacements"))
     variant_re = tx.whole_word_pattern(mapping)
     word_chars_only = all(v[:1].isalnum() and v[-1:].isalnum() for v in mapping)
     rest = r"\w+|\W+" if word_chars_only else r"\w+|\W"

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlens.session import materialize
+
 CORPUS_COLUMNS = ("tweet_id", "safe_text", "label", "agreement")
 
 
@@ -62,14 +64,21 @@ def ranked_counts(df: DataFrame, key: str, order: str = "count") -> DataFrame:
 
 
 def corpus_profile(complete: DataFrame, text_col: str = "safe_text") -> DataFrame:
-    """Rows, rows per label, rows per agreement, and min/max length in one grouping-sets pass."""
+    """Rows, rows per label, rows per agreement, and min/max length in one grouping-sets pass.
+
+    The totals come from the small grouped table, so an empty corpus has its row count too.
+    """
     with_len = complete.select("label", "agreement", F.length(text_col).alias("len"))
-    grouped = with_len.groupingSets([["label"], ["agreement"], []], "label", "agreement").agg(
+    groups = materialize(with_len.groupingSets([["label"], ["agreement"]], "label", "agreement").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("len").alias("max_len"),
         F.min("len").alias("min_len"),
         F.grouping_id().alias("gid"),
+    ))
+    total = groups.where("gid = 1").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.max("max_len").alias("max_len"), F.min("min_len").alias("min_len")
     )
+    grouped = groups.unionByName(total.withColumn("gid", F.lit(3).cast("long")), allowMissingColumns=True)
     # grouping_id bits: label is bit 1, agreement bit 0; 1 = aggregated away.
     entry = T.StructType(
         [T.StructField("measure", T.StringType()), T.StructField("group_value", T.DoubleType()),

@@ -208,7 +208,7 @@ def usable_embeddings(embeddings: DataFrame) -> DataFrame:
     )
     return sized.where(ok).select(
         "vec_id",
-        F.pmod(F.col("label"), F.lit(3)).cast("int").alias("class"),
+        F.pmod(F.col("label"), F.lit(3)).cast("int").alias("class", metadata=LABEL_METADATA),
         array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"),
     )
 

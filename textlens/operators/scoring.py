@@ -222,10 +222,12 @@ def scored_label_accuracy(complete: DataFrame, scorer: LinearScorer) -> DataFram
     scored = _score_distinct(pairs, scorer)
     truth = S.encode_label(F.col("label"))
     marked = scored.select("label", "__n", (F.col("predicted") == truth).alias("ok"))
+    labels = materialize(marked.groupBy("label").agg(
+        F.sum("__n").alias("rows"), F.sum(F.when(F.col("ok"), F.col("__n")).otherwise(0)).alias("correct")))
+    total = labels.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "correct")])
     return (
-        marked.rollup("label")
-        .agg(F.sum("__n").alias("rows"), F.sum(F.when(F.col("ok"), F.col("__n")).otherwise(0)).alias("correct"))
-        .withColumn("accuracy", F.col("correct") / F.col("rows"))
+        labels.unionByName(total, allowMissingColumns=True)
+        .withColumn("accuracy", F.try_divide("correct", "rows"))
     )
 
 

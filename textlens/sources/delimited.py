@@ -10,6 +10,8 @@ and parallelism comes from the number of part files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +25,14 @@ WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# A quoted empty field reads as '' only when NULL has a marker of its own; the
-# writer never emits this marker, so only unquoted empty fields become NULL.
-_READ_NULL_MARKER = "\u0000"
+
+def null_marker() -> str:
+    """A new random string for each read.
+
+    A quoted empty field reads as '' only when NULL has a marker of its own. No
+    text holds this one, so only unquoted empty fields become NULL.
+    """
+    return f"null-{uuid.uuid4().hex}"
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists",
@@ -51,7 +58,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | None, se
         .options(**WRITE_OPTIONS)
         .option("sep", sep)
         .option("encoding", charset)
-        .option("nullValue", _READ_NULL_MARKER)
+        .option("nullValue", null_marker())
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -90,21 +90,13 @@ HOURLY_COUNTS = ("requests", "scored", "negative", "neutral", "positive")
 def score_stream(spark: SparkSession, source: str, output: str, checkpoint: str, scorer: sc.LinearScorer,
                  file_glob: str | None = None, available_now: bool = True, wait: bool = True,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score arriving requests once per request_id into an append-only Parquet table.
+    """Score arriving requests once per request_id into a Parquet table.
 
-    A weight table small enough for a map literal is applied row by row and
-    written through the file sink. A larger one is applied per micro-batch
-    with the batch join; each batch goes to its own ``batch_id=`` folder,
-    overwritten if the batch is replayed after a restart.
+    Each micro-batch is scored as a table is and goes to its own ``batch_id=``
+    folder, overwritten if the batch is replayed after a restart. Weight tables
+    of any size take this way, so a table may grow between two runs.
     """
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
-    if scorer.row_local:
-        scored = sc.score_texts(requests, scorer, method="literal").select(*SCORED_COLUMNS)
-        writer = (
-            scored.writeStream.format("parquet").option("path", output)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-        )
-        return _start(writer, available_now, wait)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored = sc.score_texts(batch, scorer).select(*SCORED_COLUMNS)
@@ -134,27 +126,13 @@ def _hour_counts(scored: DataFrame) -> DataFrame:
 def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                             scorer: sc.LinearScorer, file_glob: str | None = None, available_now: bool = True,
                             wait: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Hourly counts of predicted sentiment by send hour, updated as late requests arrive.
-
-    With a map-literal scorer the counts live in the state store, one row
-    per hour; after each batch the complete result replaces the small output
-    table, and a batch replayed after a restart rewrites it again. With a
-    larger scorer each batch writes its own partial counts to a
-    ``batch_id=`` folder (overwritten on replay); :func:`read_hourly` sums
-    them.
+    """Hourly counts of predicted sentiment by send hour, late requests included.
+
+    Each micro-batch writes its own partial counts to a ``batch_id=`` folder,
+    overwritten if the batch is replayed after a restart; :func:`read_hourly`
+    sums them. Readers never see a table that is being replaced.
     """
     requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
-    if scorer.row_local:
-        counts = _hour_counts(sc.score_texts(requests, scorer, method="literal"))
-
-        def replace_table(batch: DataFrame, batch_id: int) -> None:
-            batch.coalesce(1).write.mode("overwrite").parquet(output)
-
-        writer = (
-            counts.writeStream.outputMode("complete").foreachBatch(replace_table)
-            .option("checkpointLocation", checkpoint)
-        )
-        return _start(writer, available_now, wait)
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
         partial = _hour_counts(sc.score_texts(batch, scorer))
@@ -165,13 +143,10 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
 
 
 def read_scored(spark: SparkSession, output: str) -> DataFrame:
-    """The scored table written by :func:`score_stream`, whichever way it was written."""
+    """The scored table written by :func:`score_stream`."""
     return spark.read.parquet(output).select(*SCORED_COLUMNS)
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:
     """The hourly counts written by :func:`hourly_sentiment_stream`, partial counts summed."""
-    table = spark.read.parquet(output)
-    if "batch_id" not in table.columns:
-        return table.select("hour", *HOURLY_COUNTS)
-    return table.groupBy("hour").agg(*[F.sum(c).cast("long").alias(c) for c in HOURLY_COUNTS])
+    return spark.read.parquet(output).groupBy("hour").agg(*[F.sum(c).cast("long").alias(c) for c in HOURLY_COUNTS])
