@@ -72,5 +72,6 @@ def section_tokens(docs: DataFrame, ranks: str, text: str = "text", doc_id: str
         for batch in batches:
             yield pa.array([counter.sections(t.as_py() or "") for t in batch], SECTIONS_ARROW)
 
-    counted = docs.select(F.col(doc_id).alias("doc_id"), count(F.col(text)).alias("sections"))
+    # Otherwise the filter that goes with an explode would encode every text once more.
+    counted = docs.select(F.col(doc_id).alias("doc_id"), count.asNondeterministic()(F.col(text)).alias("sections"))
     return counted.select("doc_id", F.posexplode("sections").alias("section", "counts")).select("doc_id", "section", "counts.*")
