@@ -52,8 +52,6 @@ def spark() -> SparkSession:
         "spark.driver.memory": "8g",
     }
     session = build_session("textlens-tests", master="local[4]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="textlens-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
