@@ -34,6 +34,8 @@ from textlens.session import ship_package
 NO_RANK = np.int32(2**31 - 1)
 # Texts are worked on in slices of about this many characters, whatever the batch holds.
 SLICE_CHARS = 500_000
+# Results go back to Spark after at most this many texts.
+PART_ROWS = 256
 # A worker forgets its table of encoded words beyond this many.
 KNOWN_WORDS = 200_000
 
@@ -203,15 +205,19 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 def encode_parts(encoder: Encoder, batch: pa.Array) -> Iterator[list[bytes]]:
-    """The ids of a batch's texts. Texts leave the batch a few at a time, so a worker never holds a second copy of it."""
-    for at in range(0, len(batch), 256):
-        yield from map(encoder.encode, slices(batch.slice(at, 256).fill_null("").to_pylist()))
+    """The ids of a batch's texts, a few texts at a time, so a worker never holds a second copy of the batch."""
+    for at in range(0, len(batch), PART_ROWS):
+        yield from map(encoder.encode, slices(batch.slice(at, PART_ROWS).fill_null("").to_pylist()))
 
 
 def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
     return b" ".join([tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
+def decoded_strings(ids: list[bytes], tokens: list[bytes]) -> pa.Array:
+    return pa.array([decode_ids(x, tokens) for x in ids], pa.binary()).cast(pa.string())
+
+
 class BpeCodec:
     """Column expressions that encode and decode with one vocabulary file, sent once to each executor."""
 
@@ -223,22 +229,21 @@ class BpeCodec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(shared.value)
             for batch in batches:
-                yield pa.array([ids for part in encode_parts(encoder, batch) for ids in part], pa.binary())
+                for ids in encode_parts(encoder, batch):
+                    yield pa.array(ids, pa.binary())
 
         @arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                yield pa.array([decode_ids(ids.as_py() or b"", shared.value.tokens) for ids in batch], pa.binary()).cast(pa.string())
+                for at in range(0, len(batch), PART_ROWS):
+                    yield decoded_strings(batch.slice(at, PART_ROWS).fill_null(b"").to_pylist(), shared.value.tokens)
 
         @arrow_udf("struct<ids:binary,decoded:string>")
         def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(shared.value)
             for batch in batches:
-                ids, decoded = [], []
-                for part in encode_parts(encoder, batch):
-                    ids += part
-                    decoded += [decode_ids(x, shared.value.tokens) for x in part]
-                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()).cast(pa.string())], ["ids", "decoded"])
+                for ids in encode_parts(encoder, batch):
+                    yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded_strings(ids, shared.value.tokens)], ["ids", "decoded"])
 
         self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
