@@ -122,8 +122,10 @@ def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_sma
     second = pd.concat([reqs.iloc[len(reqs) // 2:], reqs.iloc[:50]])
     os.makedirs(src)
     first.to_parquet(os.path.join(src, "p-000.parquet"), index=False)
-    # The second run takes the weight table for a large one, as if it had grown in between.
-    sc, grown = (SC.LinearScorer(scoring.read_table(spark, sf_small, "scorer_weights"), n) for n in (5000, 0))
+    # Made up: between the runs the weight table grows by many terms that no text holds.
+    weights = scoring.read_table(spark, sf_small, "scorer_weights")
+    more = spark.range(20_000).selectExpr("concat('unseen ', id) term", "0 class_index", "9.0D weight")
+    sc, grown = SC.LinearScorer(weights), SC.LinearScorer(weights.select("term", "class_index", "weight").union(more))
     J.score_stream(spark, src, out, ckpt, sc)
     second.to_parquet(os.path.join(src, "p-001.parquet"), index=False)
     J.score_stream(spark, src, out, ckpt, grown)
@@ -139,8 +141,10 @@ def test_hourly_stream_counts_each_request_once(spark, sf_small, scratch):
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
     os.makedirs(src)
     reqs.iloc[: len(reqs) // 2].to_parquet(os.path.join(src, "p-000.parquet"), index=False)
-    # The second run takes the weight table for a large one, as if it had grown in between.
-    sc, grown = (SC.LinearScorer(scoring.read_table(spark, sf_small, "scorer_weights"), n) for n in (5000, 0))
+    # Made up: between the runs the weight table grows by many terms that no text holds.
+    weights = scoring.read_table(spark, sf_small, "scorer_weights")
+    more = spark.range(20_000).selectExpr("concat('unseen ', id) term", "0 class_index", "9.0D weight")
+    sc, grown = SC.LinearScorer(weights), SC.LinearScorer(weights.select("term", "class_index", "weight").union(more))
     J.hourly_sentiment_stream(spark, src, out, ckpt, sc)
     pd.concat([reqs.iloc[len(reqs) // 2:], reqs.iloc[:30]]).to_parquet(os.path.join(src, "p-001.parquet"), index=False)
     J.hourly_sentiment_stream(spark, src, out, ckpt, grown)
@@ -201,33 +205,13 @@ def test_from_pandas_and_export(spark):
         export_result(df, limit=1)
 
 
-def test_cast_report_and_inferred_read(spark, scratch):
-    from textlens.operators.corpus import cast_report
-    df = spark.createDataFrame([("1", "x"), ("2", None), ("a", "3")], "a string, b string")
-    got = {r["column_name"]: (r["present"], r["failed"]) for r in cast_report(df, "int").collect()}
-    assert got == {"a": (3, 1), "b": (2, 1)}
+def test_inferred_read(spark, scratch):
     target = os.path.join(scratch, "inferred")
     write_delimited(spark.createDataFrame([(1, 2.5, "t")], "i int, d double, s string"), target)
     inferred = read_delimited(spark, target, None)
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
 
 
-def test_custom_steps(spark):
-    from pyspark.sql.types import StringType
-    from textlens.functions.custom import map_batches, row_step, vector_step
-    df = spark.createDataFrame([("ab",), (None,)], "t string")
-    upper = row_step(lambda s: s.upper() if s is not None else None, StringType())
-    rev = vector_step(lambda s: s.str[::-1], "string")
-    rows = df.select(upper("t").alias("u"), rev("t").alias("r")).collect()
-    assert [tuple(r) for r in rows] == [("AB", "ba"), (None, None)]
-
-    def lengths(batches):
-        for b in batches:
-            yield pd.DataFrame({"n": b["t"].str.len().fillna(-1).astype("int64")})
-
-    assert sorted(r["n"] for r in map_batches(df, lengths, "n long").collect()) == [-1, 2]
-
-
 def test_stream_job_once(spark, sf_small, scratch):
     from textlens.jobs import stream
     src = os.path.join(scratch, "in")

@@ -225,25 +225,23 @@ def test_canonical_synonyms(spark, tables):
     assert got == set(want)
 
 
-def test_join_scoring_matches_literal_scoring(spark, sf_small):
+def test_scores_match_sums_of_token_weights(spark, sf_small):
     from textlens.operators import scoring as SC
-    weights = brute.table(sf_small, "scorer_weights")
-    wdf = spark.createDataFrame(weights)
-    literal, joined = SC.LinearScorer(wdf), SC.LinearScorer(wdf, max_literal_terms=0)
-    assert literal.row_local and not joined.row_local
-    reqs = scoring.requests(spark, sf_small)
-    cols = ["request_id", "masked", "logits", "predicted"]
-    a = {r["request_id"]: r for r in SC.score_texts(reqs, literal).select(*cols).collect()}
-    b = {r["request_id"]: r for r in SC.score_texts(reqs, joined).select(*cols).collect()}
-    assert a.keys() == b.keys()
-    for k, r in a.items():
-        assert r["masked"] == b[k]["masked"] and r["predicted"] == b[k]["predicted"]
-        assert (r["logits"] is None and b[k]["logits"] is None) or r["logits"] == pytest.approx(b[k]["logits"], abs=1e-9)
-    ta = {(r[0], r[1]): r[3] for r in SC.token_attribution(reqs, literal).collect()}
-    tb = {(r[0], r[1]): r[3] for r in SC.token_attribution(reqs, joined).collect()}
-    assert ta.keys() == tb.keys()
-    assert all(ta[k] == pytest.approx(tb[k], abs=1e-9) for k in ta)
-
+    table = brute.table(sf_small, "scorer_weights").drop_duplicates(["term", "class_index"])
+    weight = {(r.term, r.class_index): r.weight for r in table.itertuples()}
+    # Made up: a weight table that has grown by many terms which no text holds.
+    more = spark.range(20_000).selectExpr("concat('unseen ', id) term", "0 class_index", "9.0D weight")
+    given = spark.createDataFrame(table[["term", "class_index", "weight"]])
+    scored = SC.score_texts(scoring.requests(spark, sf_small), SC.LinearScorer(given.union(more))).collect()
+    assert len(scored) == scoring.requests(spark, sf_small).count()
+    for r in scored:
+        if r.text is None:
+            assert r.masked is None and r.logits is None and r.scores is None and r.predicted is None
+            continue
+        tokens = ["[BIAS]", *regex.findall(r"[^\p{White_Space}]+", r.masked.lower())]
+        want = [sum(weight.get((t, c), 0.0) for t in tokens) for c in range(3)]
+        assert r.logits == pytest.approx(want, abs=1e-9)
+        assert r.predicted == r.logits.index(max(r.logits))
 
 def test_scorer_accuracy_matches_brute_force(spark, sf_small):
     table = _weights(sf_small)

@@ -156,16 +156,3 @@ def stem(word: str) -> str:
     w = _replace_longest(w, STEP3, 0)
     w = _step4(w)
     return _step5(w)
-
-
-def stem_text(text: str | None, cache: dict) -> str | None:
-    """Stem each whitespace token and rejoin with single spaces."""
-    if text is None:
-        return None
-    out = []
-    for token in text.split():
-        s = cache.get(token)
-        if s is None:
-            s = cache[token] = stem(token)
-        out.append(s)
-    return " ".join(out)

@@ -108,13 +108,9 @@ def canonical_vaccine_child(c, ignore_case: bool = True) -> Column:
     return replace_whole_words(c, P.CHILD_FORMS, "child", ignore_case)
 
 
-def collapse_spaces(c) -> Column:
-    return F.regexp_replace(_col(c), r"(?U)\s{2,}", " ")
-
-
-def strip_text(c) -> Column:
-    """Strip Unicode whitespace at both ends (``trim`` strips only spaces)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+def normalize_whitespace(c) -> Column:
+    """Every run of Unicode white space as one space, and none at the ends."""
+    return F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
 
 
 def split_tokens(c) -> Column:

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlens.session import ship_package
-from textlens.sources.tables import bounded_rows
 
-MAX_VOCAB = 1_000_000
 MAX_WORD_CHARS = 100
 # Encoded words kept per task between batches; the cache is emptied when it grows past this.
 CACHE_WORDS = 200_000
@@ -64,7 +62,7 @@ class Vocabulary:
     """A WordPiece vocabulary with its special ids, shipped to executors as a broadcast."""
 
     def __init__(self, vocab_df: DataFrame):
-        rows = bounded_rows(vocab_df.select("token", "token_id"), MAX_VOCAB, "wordpiece vocabulary")
+        rows = vocab_df.select("token", "token_id").collect()
         self.table = {r["token"]: int(r["token_id"]) for r in rows}
         self.pad, self.unk = self.table["[PAD]"], self.table["[UNK]"]
         self.cls, self.sep = self.table["[CLS]"], self.table["[SEP]"]

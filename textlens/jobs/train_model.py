@@ -5,8 +5,8 @@
 IN is the raw corpus. The job cleans and splits it, fits on train rows only,
 saves the model to MODEL, writes eval predictions to OUT/predictions and
 accuracy and mean cross-entropy to OUT/metrics. If MODEL already holds a
-completely saved model (a run stopped after saving), it is loaded rather
-than fitted again, and the split is read back from OUT/split if present.
+completely saved model fitted on the same rows with the same settings (a run
+stopped after saving), it is loaded rather than fitted again.
 """
 
 from __future__ import annotations
@@ -22,11 +22,6 @@ from textlens.operators.ordering import stratified_split
 from textlens.schemas import LABELLED_TWEETS
 
 
-def _exists(spark, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def main(argv=None) -> None:
     p = parser("Train the sentiment classifier")
     p.add_argument("--model", required=True)
@@ -36,18 +31,13 @@ def main(argv=None) -> None:
     args = p.parse_args(argv)
     spark = session("train-model")
     split_path = f"{args.output}/split"
-    if not _exists(spark, f"{split_path}/_SUCCESS"):
-        cleaned = clean_tweets_effective(read_input(spark, args.input, args.input_format, LABELLED_TWEETS))
-        stratified_split(cleaned).write.mode("overwrite").parquet(split_path)
+    cleaned = clean_tweets_effective(read_input(spark, args.input, args.input_format, LABELLED_TWEETS))
+    stratified_split(cleaned).write.mode("overwrite").parquet(split_path)
     rows = M.training_rows(spark.read.parquet(split_path))
     train, evaluation = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "eval")
     settings = M.ModelSettings(features=args.features,
                                weight_col="agreement" if args.weight_by_agreement else None)
-    if M.model_exists(spark, args.model):
-        model = M.load(args.model)
-    else:
-        model = M.fit(train, settings)
-        M.save(model, args.model)
+    model = M.load_or_fit(train, settings, args.model)
     predictions = M.predict(model, evaluation, ["tweet_id", "labels"])
     predictions.write.mode("overwrite").parquet(f"{args.output}/predictions")
     M.metrics(spark.read.parquet(f"{args.output}/predictions")).write.mode("overwrite").parquet(f"{args.output}/metrics")

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
 from textlens.operators.corpus import complete_rows
-from textlens.sources.tables import bounded_rows
 
-MAX_LOOKUP_ROWS = 100_000
 
-
-def word_list(df: DataFrame, col: str = "word", what: str = "word list") -> list[str]:
-    """A small fixed word table as a Python list, size-checked before collecting."""
-    return sorted({r[0] for r in bounded_rows(df.select(col).where(F.col(col).isNotNull()), MAX_LOOKUP_ROWS, what)})
+def word_list(df: DataFrame, col: str = "word") -> list[str]:
+    """The distinct words of a fixed lookup table, whose size doesn't follow the corpus."""
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 def clean_tweets_effective(raw: DataFrame) -> DataFrame:
@@ -41,6 +38,11 @@ def clean_tweets_full(raw: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     )
 
 
+def normalize_whitespace(raw: DataFrame) -> DataFrame:
+    """Complete rows with ``text``: single spaces inside, none at the ends, all else unchanged."""
+    return complete_rows(raw).select("tweet_id", tx.normalize_whitespace("safe_text").alias("text"), "label", "agreement")
+
+
 def partly_cleaned_tokens(raw: DataFrame) -> DataFrame:
     """One row per complete row with ``tokens``: the first chain and synonyms, split on whitespace."""
     return complete_rows(raw).select(tx.split_tokens(tx.partly_cleaned(F.col("safe_text"))).alias("tokens"))
@@ -66,7 +68,7 @@ def canonical_synonyms(complete: DataFrame, groups: DataFrame, text_col: str = "
     mapped through a small map literal. Scanning is left to right and
     replaced text is never rescanned. Rows without any variant skip the split.
     """
-    rows = bounded_rows(groups.select("variant", "canonical"), MAX_LOOKUP_ROWS, "synonym groups")
+    rows = groups.select("variant", "canonical").collect()
     mapping = {r["variant"].lower(): r["canonical"] for r in rows}
     if not mapping:
         return complete.select("tweet_id", F.col(text_col).alias("text"), F.lit(0).alias("replacements"))

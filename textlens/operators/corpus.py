@@ -222,20 +222,27 @@ def corpus_concat(complete: DataFrame, key: str = "label", text_col: str = "safe
     )
 
 
-def cast_report(df: DataFrame, target: str = "string") -> DataFrame:
-    """Per column: present values and how many of them cannot be cast to ``target``.
+def cast_failures(df: DataFrame, targets: Sequence[tuple[str, str]]) -> DataFrame:
+    """For each (column, target type): present values, and how many of them the type can't hold unchanged.
 
-    A value fails when it is not NULL and ``try_cast`` gives NULL; one pass.
+    Anything can become a string. A number must come back equal from the
+    target type, and a text must spell a value of it. One pass; a value that
+    fails never stops the job, and an empty table gives zeros.
     """
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"{f.name}__present"),
-                 F.count_if(c.isNotNull() & c.try_cast(target).isNull()).alias(f"{f.name}__failed")]
-    one = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"{f.name}__present").alias("present"),
-                 F.col(f"{f.name}__failed").alias("failed"))
-        for f in df.schema.fields
-    ])
-    return one.select(F.inline(rows))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    counts, rows = [], []
+    for i, (name, target) in enumerate(targets):
+        value = F.col(f"`{name}`")
+        held = value.try_cast(target)
+        if target == "string":
+            fits = F.lit(True)
+        elif isinstance(types[name], T.StringType):
+            # Java would also read a number with a type suffix, as in 1d.
+            fits = held.isNotNull() & ~value.rlike(r"[0-9.][dDfF]\s*$")
+        else:
+            fits = held.try_cast(types[name]) == value
+        counts += [F.count(value).alias(f"n{i}"), F.count_if(value.isNotNull() & ~F.coalesce(fits, F.lit(False))).alias(f"f{i}")]
+        rows.append(F.struct(
+            F.lit(name).alias("column_name"), F.lit(type_name(types[name])).alias("data_type"), F.lit(target).alias("target_type"),
+            F.col(f"n{i}").alias("non_null"), F.col(f"f{i}").alias("failed")))
+    return df.agg(*counts).select(F.inline(F.array(*rows)))

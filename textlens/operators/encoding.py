@@ -109,16 +109,17 @@ def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars:
 
     Words are the pre-split words used for encoding, counted once (map-side
     combined). Every character seen, word-initial and as a '##' continuation,
-    is kept so any word of the corpus can be encoded without [UNK]; the rest
+    is kept so any word of the corpus can be encoded without [UNK], and a
+    ``size`` too small for them is an error; the rest
     of the vocabulary goes to the pieces (prefixes and '##' inner substrings
     of up to ``max_piece_chars`` characters) that save the most pieces,
     scored by occurrences x (length - 1). Candidates per word are bounded by
-    its length x ``max_piece_chars``; only the chosen ``size`` rows are ranked
+    its length x ``max_piece_chars``, and their counts are written once; only the chosen ``size`` rows are ranked
     in one window. Ids: special tokens first, then characters, then pieces.
     """
     words = tx.explode_values(cleaned, pre_split(F.col(text_col)), "word").groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
-    ).where(F.length("word") <= 100)
+    )
     n_chars = F.length("word")
     prefixes = F.transform(F.sequence(F.lit(1), F.least(n_chars, F.lit(max_piece_chars))),
                            lambda k: F.substring(F.col("word"), 1, k))
@@ -130,25 +131,26 @@ def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars:
         ),
     ))
     candidates = words.select("n", F.concat(prefixes, F.when(n_chars >= 2, inner).otherwise(F.array())).alias("c"))
-    counted = (
+    counted = materialize(
         candidates.select("n", F.explode_outer("c").alias("token")).where(F.col("token").isNotNull())
         .groupBy("token").agg(F.sum("n").alias("occurrences"))
     )
     piece_len = F.length(F.regexp_replace("token", "^##", ""))
     singles = counted.where(piece_len == 1)
     budget = max(size - len(SPECIAL_TOKENS), 0)
-    chosen_singles = singles.orderBy(F.desc("occurrences"), "token").limit(budget).withColumn("__tier", F.lit(1))
-    n_singles = chosen_singles.count()
+    n_singles = singles.count()
+    if n_singles > budget:
+        raise ValueError(f"the corpus has {n_singles} characters, more than a vocabulary of {size} tokens can hold")
     multi = (
         counted.where(piece_len > 1)
         .withColumn("__gain", F.col("occurrences") * (piece_len - 1))
         .orderBy(F.desc("__gain"), "token")
-        .limit(max(budget - n_singles, 0))
+        .limit(budget - n_singles)
         .withColumn("__tier", F.lit(2))
     )
     spark = cleaned.sparkSession
     specials = spark.createDataFrame([(t, i) for i, t in enumerate(SPECIAL_TOKENS)], "token string, __rank int")
-    learned = chosen_singles.select("token", "__tier", F.col("occurrences").alias("__score")).unionByName(
+    learned = singles.select("token", F.lit(1).alias("__tier"), F.col("occurrences").alias("__score")).unionByName(
         multi.select("token", "__tier", F.col("__gain").alias("__score"))
     )
     order = Window.orderBy("__tier", F.desc("__score"), "token")

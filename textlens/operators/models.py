@@ -10,6 +10,7 @@ fitted with distributed L-BFGS over the training partitions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import scores as S
 from textlens.functions import text as tx
+from textlens.sources.tables import content_key
 
 TEXT_COL = "text"
 
@@ -91,9 +93,12 @@ def training_rows(split_rows: DataFrame, text_col: str = "clean_text") -> DataFr
     return split_rows.withColumn(TEXT_COL, F.col(text_col)).withColumn("labels", labels)
 
 
+def _fit_columns(settings: ModelSettings) -> list[str]:
+    return [TEXT_COL, "labels"] + ([settings.weight_col] if settings.weight_col else [])
+
+
 def fit(train: DataFrame, settings: ModelSettings) -> PipelineModel:
-    cols = [TEXT_COL, "labels"] + ([settings.weight_col] if settings.weight_col else [])
-    return build_pipeline(settings).fit(train.select(*cols))
+    return build_pipeline(settings).fit(train.select(*_fit_columns(settings)))
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -111,6 +116,20 @@ def predict_logits(model: PipelineModel, df: DataFrame, keep: list[str]) -> Data
                          vector_to_array(F.col("probability")).alias("probability"))
 
 
+def cross_validate(rows: DataFrame, settings: ModelSettings, folds: int) -> DataFrame:
+    """Predictions for all ``rows``, each by a model fitted on the other folds.
+
+    The fold comes from the text's hash, so equal texts share one whatever
+    their labels. Needs texts in at least two folds.
+    """
+    folded = rows.withColumn("fold", F.pmod(F.xxhash64("clean_text"), F.lit(folds)).cast("int"))
+    parts = []
+    for k in range(folds):
+        model = fit(folded.where(F.col("fold") != k), settings)
+        parts.append(predict(model, folded.where(F.col("fold") == k), ["tweet_id", "labels", "fold"]))
+    return reduce(DataFrame.unionByName, parts).select("tweet_id", "labels", "fold", "predicted", "probability")
+
+
 def score_texts(model: PipelineModel, df: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """Named class probabilities per row; NULL text gives NULL predicted and scores."""
     scored = predict(model, df.withColumn(TEXT_COL, F.col(text_col)), keep + [TEXT_COL])
@@ -146,7 +165,7 @@ def tune(train: DataFrame, evaluation: DataFrame, candidates: list[ModelSettings
         groups.setdefault(_feature_key(settings), []).append(settings)
     for group in groups.values():
         first = group[0]
-        cols = [TEXT_COL, "labels"] + ([first.weight_col] if first.weight_col else [])
+        cols = _fit_columns(first)
         features = Pipeline(stages=_feature_stages(first)).fit(train.select(*cols))
         encoded = features.transform(train.select(*cols)).select("features", *cols[1:]).persist()
         try:
@@ -181,13 +200,27 @@ def load(path: str, session=None) -> PipelineModel:
     return reader.load(path)
 
 
+def load_or_fit(train: DataFrame, settings: ModelSettings, path: str) -> PipelineModel:
+    """The model at ``path`` if it was fitted on the same rows with the same settings; else a new one, saved there."""
+    spark = train.sparkSession
+    key = content_key(train.select(*_fit_columns(settings)), settings)
+    note = f"{path}/fitted_on"
+    if model_exists(spark, path) and path_exists(spark, f"{note}/_SUCCESS") and spark.read.text(note).first()[0] == key:
+        return load(path)
+    model = fit(train, settings)
+    save(model, path)
+    spark.createDataFrame([(key,)], "value string").coalesce(1).write.text(note)
+    return model
+
+
+def path_exists(spark, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def model_exists(spark, path: str) -> bool:
     """True when a completely saved model is at ``path`` (its metadata is written last)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/stages")
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    meta = jvm.org.apache.hadoop.fs.Path(path + "/metadata/_SUCCESS")
-    return fs.exists(p) and fs.exists(meta)
+    return path_exists(spark, f"{path}/stages") and path_exists(spark, f"{path}/metadata/_SUCCESS")
 
 
 # --- vectors instead of text --------------------------------------------------

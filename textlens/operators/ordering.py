@@ -9,7 +9,7 @@ task, so ranks are computed in three distributed steps:
 2. the order key's first hex digits form a bucket; counts per (group, bucket),
    taken in a separate pass that reads only the id and group columns and
    written once to the checkpoint folder, give each bucket's offset (a table
-   of at most groups x 4096 rows);
+   of at most groups x 16^``digits`` rows);
 3. a window partitioned by (group, bucket) gives each row its start position
    within the bucket; adding the bucket offset gives a global position.
 
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from textlens.session import materialize
 
-BUCKET_HEX_DIGITS = 3
+# Hex digits of a bucket: 4096 buckets. Each further digit makes buckets 16 times smaller.
+BUCKET_DIGITS = 3
 EXPAND_CHUNK = 4096
 
 
@@ -59,20 +60,20 @@ def expand_copies(df: DataFrame, count_col: str, index_col: str | None = None) -
     return out.drop("__chunk", "__i", count_col)
 
 
-def _bucketed(df: DataFrame, key_col: str) -> DataFrame:
-    return df.withColumn("__bucket", F.substring(key_col, 1, BUCKET_HEX_DIGITS))
+def _bucketed(df: DataFrame, key_col: str, digits: int) -> DataFrame:
+    return df.withColumn("__bucket", F.substring(key_col, 1, digits))
 
 
 def bucket_counts(df: DataFrame, group_cols: Sequence[str], seed, id_col: str = "tweet_id",
-                  copies_col: str | None = None) -> DataFrame:
+                  copies_col: str | None = None, digits: int = BUCKET_DIGITS) -> DataFrame:
     """Rows per (group, bucket of the seeded key), counted on the raw rows.
 
     With ``copies_col`` each input row stands for that many rows. One
-    partially aggregated pass; the result has at most groups x 4096 rows and
+    partially aggregated pass; the result has at most groups x 16^``digits`` rows and
     feeds several joins, so it is written once to the checkpoint folder.
     """
     weight = F.col(copies_col) if copies_col else F.lit(1).cast("long")
-    keyed = df.select(*group_cols, F.substring(seeded_key(seed, id_col), 1, BUCKET_HEX_DIGITS).alias("__bucket"),
+    keyed = df.select(*group_cols, F.substring(seeded_key(seed, id_col), 1, digits).alias("__bucket"),
                       weight.alias("__w"))
     return materialize(keyed.groupBy(*group_cols, "__bucket").agg(F.sum("__w").alias("__bw")))
 
@@ -84,13 +85,13 @@ def _bucket_offsets(buckets: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 
 def _starts(collapsed: DataFrame, offsets: DataFrame, group_cols: Sequence[str], tie_cols: Sequence[str],
-            weight_col: str = "copies") -> DataFrame:
+            digits: int, weight_col: str = "copies") -> DataFrame:
     """Adds ``start``, the weight of all rows before each row of its group, in seeded order.
 
     Rows are ranked only within (group, bucket) windows; the bucket offsets
     come from the small offsets table, joined on (group, bucket).
     """
-    bucketed = _bucketed(collapsed, "__key")
+    bucketed = _bucketed(collapsed, "__key", digits)
     within = Window.partitionBy(*group_cols, "__bucket").orderBy("__key", *tie_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -131,9 +132,18 @@ def label_quotas(df: DataFrame, label_col: str = "label") -> DataFrame:
     return eval_quotas(df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n_label")), label_col)
 
 
+def split_label_rows(df: DataFrame, label_col: str = "label") -> DataFrame:
+    """Rows of each label in each split, from the quotas alone: nothing is ranked. Empty cells are left out."""
+    cells = F.array(
+        F.struct(F.lit("eval").alias("split"), F.col("quota").alias("rows")),
+        F.struct(F.lit("train").alias("split"), (F.col("n_label") - F.col("quota")).alias("rows")),
+    )
+    return label_quotas(df, label_col).select(label_col, F.inline(cells)).where("rows > 0").select("split", label_col, "rows")
+
+
 def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id_col: str = "tweet_id",
                      tie_cols: Sequence[str] = ("tweet_id", "clean_text", "agreement"),
-                     expand: bool = True) -> DataFrame:
+                     expand: bool = True, digits: int = BUCKET_DIGITS) -> DataFrame:
     """Exact 80/20 split within each label, in the seeded order, adding ``split``.
 
     The first ``quota`` rows of each label in the order MD5('<seed>:'+id),
@@ -141,12 +151,14 @@ def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id
     interchangeable, so a group of copies may straddle the boundary. With
     ``expand=False`` the result keeps one row per distinct (row, split) with
     its number of ``copies``, for a following step that works on copies.
+    ``digits`` sets the number of ranking buckets, 16^``digits`` per label.
     """
     cols = df.columns
-    buckets = bucket_counts(df, [label_col], seed, id_col)
+    buckets = bucket_counts(df, [label_col], seed, id_col, digits=digits)
     per_label = buckets.groupBy(label_col).agg(F.sum("__bw").alias("n_label"))
     quotas = eval_quotas(per_label, label_col).select(label_col, "quota")
-    starts = _starts(_collapsed(df, seed, id_col), _bucket_offsets(buckets, [label_col]), [label_col], list(tie_cols))
+    starts = _starts(_collapsed(df, seed, id_col), _bucket_offsets(buckets, [label_col]), [label_col], list(tie_cols),
+                     digits)
     with_quota = starts.join(quotas, [label_col], "inner")
     n_eval = F.greatest(F.lit(0), F.least(F.col("copies"), F.col("quota") - F.col("start")))
     parts = with_quota.select(
@@ -163,7 +175,7 @@ def stratified_split(df: DataFrame, seed: int = 42, label_col: str = "label", id
 
 def seeded_positions(df: DataFrame, seed, group_cols: Sequence[str], tie_cols: Sequence[str],
                      id_col: str = "tweet_id", position_col: str = "position",
-                     copies_col: str | None = None) -> DataFrame:
+                     copies_col: str | None = None, digits: int = BUCKET_DIGITS) -> DataFrame:
     """0-based position of every row within its group in the seeded order.
 
     With ``copies_col`` the input carries a count of identical rows, as
@@ -171,28 +183,30 @@ def seeded_positions(df: DataFrame, seed, group_cols: Sequence[str], tie_cols: S
     here, after ranking, instead of being collapsed again.
     """
     cols = [c for c in df.columns if c != copies_col]
-    offsets = _bucket_offsets(bucket_counts(df, group_cols, seed, id_col, copies_col), group_cols)
-    starts = _starts(_collapsed(df, seed, id_col, copies_col), offsets, group_cols, list(tie_cols))
+    offsets = _bucket_offsets(bucket_counts(df, group_cols, seed, id_col, copies_col, digits), group_cols)
+    starts = _starts(_collapsed(df, seed, id_col, copies_col), offsets, group_cols, list(tie_cols), digits)
     return expand_copies(starts, "copies", "__copy").select(
         *cols, (F.col("start") + F.col("__copy")).alias(position_col)
     )
 
 
 def range_slice(df: DataFrame, seed, first: int, stop: int, tie_cols: Sequence[str],
-                id_col: str = "tweet_id") -> DataFrame:
+                id_col: str = "tweet_id", copies_col: str | None = None, digits: int = BUCKET_DIGITS) -> DataFrame:
     """Rows at seeded positions ``first <= position < stop``.
 
+    ``copies_col`` names a count of identical rows when the input carries one.
+
     Buckets that end before ``first`` or start at ``stop`` or later are dropped
     before the row-level window, so only the buckets the slice touches are sorted.
     """
-    cols = df.columns
-    offsets = _bucket_offsets(bucket_counts(df, [], seed, id_col), []).where(
+    cols = [c for c in df.columns if c != copies_col]
+    offsets = _bucket_offsets(bucket_counts(df, [], seed, id_col, copies_col, digits), []).where(
         (F.col("__boff") < stop) & (F.col("__boff") + F.col("__bw") > first)
     )
-    collapsed = _collapsed(df, seed, id_col)
-    touched = _bucketed(collapsed, "__key").join(
+    collapsed = _collapsed(df, seed, id_col, copies_col)
+    touched = _bucketed(collapsed, "__key", digits).join(
         offsets.select("__bucket"), ["__bucket"], "left_semi").drop("__bucket")
-    starts = _starts(touched, offsets, [], list(tie_cols))
+    starts = _starts(touched, offsets, [], list(tie_cols), digits)
     positioned = expand_copies(starts, "copies", "__copy").withColumn("position", F.col("start") + F.col("__copy"))
     return positioned.where((F.col("position") >= first) & (F.col("position") < stop)).select(*cols, "position")
 

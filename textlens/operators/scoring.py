@@ -1,11 +1,8 @@
 """Scoring with a fixed linear model, and evaluation of model outputs.
 
-The fixed scorer is a small table of (term, class, weight). After a size
-check (``MAX_LITERAL_TERMS`` terms) it becomes a map literal and each text is
-scored row-locally in the JVM: no shuffle, no Python, and the same plan works
-on a stream. Map literals are searched linearly, so batch scoring uses a
-join instead: token occurrences are exploded with their row, joined to the
-weight vectors on the term, and summed back per row.
+The fixed scorer is a table of (term, class, weight). Whatever its size, token
+occurrences are joined to the weights on the term and summed back per text;
+Spark broadcasts a small weight table by itself.
 """
 
 from __future__ import annotations
@@ -18,8 +15,6 @@ from textlens.functions import text as tx
 from textlens.session import materialize
 
 BIAS_TERM = "[BIAS]"
-MAX_LITERAL_TERMS = 5_000
-MAX_BROADCAST_TERMS = 1_000_000
 N_CLASSES = 3
 
 
@@ -34,42 +29,16 @@ def weight_vectors(weights: DataFrame) -> DataFrame:
 class LinearScorer:
     """Bag-of-tokens linear scorer: logits = bias + sum of token weights."""
 
-    def __init__(self, weights: DataFrame, max_literal_terms: int = MAX_LITERAL_TERMS):
+    def __init__(self, weights: DataFrame):
         self.vectors = weight_vectors(weights)
-        # One bounded collect decides between the literal and the join: a table that fits
-        # comes back whole (bias included); a larger one is only counted.
-        rows = self.vectors.limit(max_literal_terms + 2).collect()
-        self.lookup = None
-        if len(rows) <= max_literal_terms + 1:
-            table = {r["term"]: [float(x) for x in r["w"]] for r in rows}
-            self.n_terms = len(table)
-            self.bias = table.pop(BIAS_TERM, [0.0] * N_CLASSES)
-            keys = sorted(table)
-            self.lookup = (
-                F.map_from_arrays(
-                    F.array(*[F.lit(k) for k in keys]),
-                    F.array(*[F.array(*[F.lit(v) for v in table[k]]) for k in keys]),
-                )
-                if keys
-                else F.create_map().cast("map<string,array<double>>")
-            )
-        else:
-            bias = self.vectors.where(F.col("term") == BIAS_TERM).select("w").first()
-            self.bias = [float(x) for x in bias["w"]] if bias else [0.0] * N_CLASSES
-            self.n_terms = self.vectors.limit(MAX_BROADCAST_TERMS + 2).count()
-
-    @property
-    def row_local(self) -> bool:
-        """True when texts are scored inside one projection (map literal)."""
-        return self.lookup is not None
-
-    def token_weights(self, tokens: Column) -> Column:
-        zeros = F.array(*[F.lit(0.0)] * N_CLASSES)
-        return F.transform(tokens, lambda t: F.coalesce(F.element_at(self.lookup, t), zeros))
-
-    def logits(self, token_weights: Column) -> Column:
-        bias = F.array(*[F.lit(b) for b in self.bias])
-        return F.aggregate(token_weights, bias, lambda acc, w: F.zip_with(acc, w, lambda a, b: a + b))
+        bias = self.vectors.where(F.col("term") == BIAS_TERM).select("w").first()
+        self.bias = [float(x) for x in bias["w"]] if bias else [0.0] * N_CLASSES
+
+    def term_weights(self) -> DataFrame:
+        """(term, __w0, __w1, __w2) without the bias row."""
+        return self.vectors.where(F.col("term") != BIAS_TERM).select(
+            "term", *[F.col("w")[c].alias(f"__w{c}") for c in range(N_CLASSES)]
+        )
 
 
 def scoring_tokens(masked: Column) -> Column:
@@ -90,7 +59,7 @@ def argmax3(a: Column, b: Column, c: Column) -> Column:
     return F.when((a >= b) & (a >= c), F.lit(0)).when(b >= c, F.lit(1)).otherwise(F.lit(2))
 
 
-_INTERNAL = {f"__{k}{c}" for k in "lpsw" for c in range(N_CLASSES)} | {"__lg"}
+_INTERNAL = {f"__{k}{c}" for k in "lp" for c in range(N_CLASSES)}
 
 
 def _with_outputs(df: DataFrame) -> DataFrame:
@@ -106,47 +75,24 @@ def _with_outputs(df: DataFrame) -> DataFrame:
     )
 
 
-def _term_weights(scorer: LinearScorer) -> DataFrame:
-    """(term, __w0, __w1, __w2) without the bias row; a small fixed table."""
-    return scorer.vectors.where(F.col("term") != BIAS_TERM).select(
-        "term", *[F.col("w")[c].alias(f"__w{c}") for c in range(N_CLASSES)]
-    )
-
-
-def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", method: str = "join") -> DataFrame:
+def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", key: str = "request_id") -> DataFrame:
     """Add masked, logits, scores and predicted; NULL text gives NULL for all four.
 
-    ``method='join'`` (batch): token occurrences are exploded with the row's
-    columns, joined to the term weights (broadcast when the term count is
-    within ``MAX_BROADCAST_TERMS``) and summed back per row, grouping by all
-    of the row's columns, which must identify it (for example a unique id).
-    Input already hash-partitioned by its id (after de-duplication) is summed
-    without another shuffle. ``method='literal'`` scores row by row through
-    a map literal, for streams.
+    ``key`` identifies a row. Each token becomes a row of its key and the term
+    alone; only a text's first token carries the other columns, so long texts
+    aren't repeated. Input already partitioned by its key (after
+    de-duplication) is summed without another shuffle.
     """
     out = df.withColumn("masked", tx.mask_mentions_links(F.col(text_col)))
-    if method == "literal":
-        if not scorer.row_local:
-            raise ValueError("the weight table is too large for a map literal")
-        logits = scorer.logits(scorer.token_weights(scoring_tokens(F.col("masked"))))
-        # A one-row generator holds the logits: filters on the scores stop above it instead of
-        # being pushed down with the whole scoring expression inlined into them.
-        out = out.select(*out.columns, F.inline(F.array(F.struct(logits.alias("__lg"))))).select(
-            *out.columns, *[F.col("__lg")[c].alias(f"__l{c}") for c in range(N_CLASSES)]
-        )
-        return _with_outputs(out)
-    cols = out.columns
-    exploded = out.withColumn("term", F.explode_outer(scoring_tokens(F.col("masked"))))
-    weights = _term_weights(scorer)
-    if scorer.n_terms <= MAX_BROADCAST_TERMS:
-        weights = F.broadcast(weights)
-    summed = exploded.join(weights, "term", "left").groupBy(*cols).agg(
-        *[F.sum(f"__w{c}").alias(f"__s{c}") for c in range(N_CLASSES)]
+    carried = [c for c in out.columns if c != key]
+    tokens = out.select("*", F.posexplode_outer(scoring_tokens(F.col("masked"))).alias("__at", "term"))
+    first = F.when(F.coalesce("__at", F.lit(0)) == 0, F.struct(*carried))
+    weighted = tokens.select(key, "term", first.alias("__row")).join(scorer.term_weights(), "term", "left")
+    logits = [F.lit(b) + F.coalesce(F.sum(f"__w{c}"), F.lit(0.0)) for c, b in enumerate(scorer.bias)]
+    summed = weighted.groupBy(key).agg(
+        F.first("__row", ignorenulls=True).alias("__row"), *[x.alias(f"__l{c}") for c, x in enumerate(logits)]
     )
-    has = F.col("masked").isNotNull()
-    for c, b in enumerate(scorer.bias):
-        summed = summed.withColumn(f"__l{c}", F.when(has, F.lit(b) + F.coalesce(F.col(f"__s{c}"), F.lit(0.0))))
-    return _with_outputs(summed)
+    return _with_outputs(summed.select(key, "__row.*", *[f"__l{c}" for c in range(N_CLASSES)]))
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
@@ -167,9 +113,7 @@ def token_attribution(requests: DataFrame, scorer: LinearScorer) -> DataFrame:
     occurrences = base.select("request_id", F.posexplode_outer("tokens").alias("position", "token")).where(
         F.col("position").isNotNull()
     )
-    weights = _term_weights(scorer).withColumnRenamed("term", "token")
-    if scorer.n_terms <= MAX_BROADCAST_TERMS:
-        weights = F.broadcast(weights)
+    weights = scorer.term_weights().withColumnRenamed("term", "token")
     occ = occurrences.join(weights, "token", "left").select(
         "request_id", "position", "token", *[F.coalesce(F.col(f"__w{c}"), F.lit(0.0)).alias(f"__w{c}") for c in range(N_CLASSES)]
     )
@@ -188,15 +132,9 @@ def token_attribution(requests: DataFrame, scorer: LinearScorer) -> DataFrame:
 
 
 def _score_distinct(rows: DataFrame, scorer: LinearScorer) -> DataFrame:
-    """Score rows that are distinct but have no id column.
-
-    A small scorer scores row by row; otherwise the rows are written once so
-    a generated row id stays fixed between the two sides of the scoring join.
-    """
-    if scorer.row_local:
-        return score_texts(rows, scorer, method="literal")
-    keyed = materialize(rows).withColumn("__row", F.monotonically_increasing_id())
-    return score_texts(keyed, scorer).drop("__row")
+    """Score rows without an id column; they are written once so that a generated id stays fixed."""
+    keyed = materialize(rows).withColumn("__row_id", F.monotonically_increasing_id())
+    return score_texts(keyed, scorer, key="__row_id").drop("__row_id")
 
 
 def label_noise_candidates(complete: DataFrame, scorer: LinearScorer, min_confidence: float = 0.9) -> DataFrame:
@@ -285,6 +223,43 @@ def confusion_counts(logits: DataFrame) -> DataFrame:
     return rows.groupBy("model_name", "labels", "predicted").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def accuracy_by_agreement(logits: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per model and number of annotators who agreed on the post: usable rows, correct ones and their share.
+
+    ``agreement`` is a third for each annotator. Posts without one clear number
+    get NULL. Model outputs are summed per post before the join.
+    """
+    per_post = usable_predictions_by_post(logits).groupBy("model_name", "tweet_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("predicted") == F.col("labels")).alias("correct"))
+    thirds = F.round(F.col("agreement") * 3).try_cast("int")
+    near = thirds.isin(1, 2, 3) & (F.abs(F.col("agreement") - thirds / 3) <= 1e-6)
+    agreed = posts.where(near).groupBy("tweet_id").agg(
+        F.min(thirds).alias("annotators"), F.max(thirds).alias("most"))
+    clear = agreed.where("annotators = most").drop("most")
+    return per_post.join(clear, "tweet_id", "left").groupBy("model_name", "annotators").agg(
+        F.sum("rows").alias("rows"), F.sum("correct").alias("correct")
+    ).withColumn("accuracy", F.col("correct") / F.col("rows"))
+
+
+def topic_trend(scored: DataFrame, topics: dict[str, list[str]]) -> DataFrame:
+    """Per topic and UTC day: scored requests by class, and the share of negative ones over the last seven days.
+
+    ``topics`` maps a topic to the words that mark it, matched whole and in any
+    case. A request counts once in every topic that it mentions.
+    """
+    found = [F.when(F.col("masked").rlike(tx.whole_word_pattern(words)), F.lit(topic)) for topic, words in sorted(topics.items())]
+    sent = F.coalesce("sent_at", "received_at")
+    mentions = scored.where(F.col("predicted").isNotNull()).select(
+        F.explode(F.array_compact(F.array(*found).cast("array<string>"))).alias("group_name"),
+        F.date_from_unix_date(F.floor(F.unix_seconds(sent) / 86400).cast("int")).alias("day"), "predicted")
+    p = F.col("predicted")
+    daily = mentions.groupBy("group_name", "day").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(p == 0).alias("negative"),
+        F.count_if(p == 1).alias("neutral"), F.count_if(p == 2).alias("positive"))
+    recent = Window.partitionBy("group_name").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    return daily.withColumn("negative_share_7d", F.sum("negative").over(recent) / F.sum("requests").over(recent))
+
+
 def model_agreement(logits: DataFrame) -> DataFrame:
     """Per true class: posts scored by two or more models and how often all their predictions agree.
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from textlens.functions import patterns as P
 from textlens.functions import text as tx
 from textlens.session import materialize
-from textlens.sources.tables import bounded_rows
 
 
 def count_tokens(tokens: DataFrame, token_col: str = "tokens", out_col: str = "word") -> DataFrame:
@@ -59,13 +58,11 @@ def approx_top_hashtags(texts: DataFrame, excluded: DataFrame | None, k: int = 2
 
     The sketch keeps ``max_tracked`` items per partition and merges partials,
     so memory is fixed whatever the number of distinct tags. Excluded tags are
-    removed before sketching by a hash-set filter built from the size-checked
-    exclusion list, so no join is needed.
+    removed before sketching by an anti-join, which Spark broadcasts if the list is short.
     """
     tags = tx.explode_values(texts, tx.frequency_tags(F.col(text_col)), "tag")
     if excluded is not None:
-        words = [w.lower() for w in bounded_rows_list(excluded.select("tag"), "hashtag exclusions")]
-        tags = tags.where(~tx.in_words(F.col("tag"), words))
+        tags = tags.join(excluded.select(F.lower("tag").alias("tag")), "tag", "left_anti")
     sketch = tags.agg(F.expr(f"approx_top_k(tag, {int(k)}, {int(max_tracked)})").alias("top"))
     items = sketch.select(F.posexplode("top").alias("pos", "item"))
     w = Window.orderBy(F.desc("estimate"), F.asc("tag"))
@@ -74,11 +71,6 @@ def approx_top_hashtags(texts: DataFrame, excluded: DataFrame | None, k: int = 2
     )
 
 
-def bounded_rows_list(df: DataFrame, what: str, limit: int = 100_000) -> list[str]:
-    """The first column of a small fixed table as strings, size-checked before collecting."""
-    return [r[0] for r in bounded_rows(df.where(F.col(df.columns[0]).isNotNull()), limit, what)]
-
-
 def hashtag_label_shares(complete: DataFrame, text_col: str = "safe_text") -> DataFrame:
     """For each tag, rows using it per label and their share of the tag's rows."""
     per_row = complete.select(

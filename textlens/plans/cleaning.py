@@ -12,7 +12,7 @@ from textlens.sources.tables import read_table
 
 
 def stop_words(spark: SparkSession, sf_dir: str) -> list[str]:
-    return CL.word_list(read_table(spark, sf_dir, "stop_words"), "word", "stop words")
+    return CL.word_list(read_table(spark, sf_dir, "stop_words"))
 
 
 def clean_tweets_effective(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def clean_tweets_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     return CL.clean_tweets_full(corpus(spark, sf_dir, spread=True), stop_words(spark, sf_dir))
 
 
+def normalize_whitespace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete post with its white space normalised."""
+    return CL.normalize_whitespace(corpus(spark, sf_dir))
+
+
 def token_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Occurrences of every whitespace token after the first cleaning chain, case kept."""
     return TM.count_tokens(CL.partly_cleaned_tokens(corpus(spark, sf_dir, spread=True)))

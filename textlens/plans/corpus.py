@@ -255,6 +255,12 @@ def agreement_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     return H.agreement_histogram(complete(spark, sf_dir).select("agreement"))
 
 
+def cast_failures(spark: SparkSession, sf_dir: str, targets: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Values that a conversion would lose: by default every column to string, and the label to int."""
+    rows = corpus(spark, sf_dir)
+    return C.cast_failures(rows, targets or [*((c, "string") for c in rows.columns), ("label", "int")])
+
+
 def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-pass approximate length quantiles at 0.1, 0.25, 0.5, 0.75 and 0.9."""
     return H.approx_quantiles(lengths(spark, sf_dir))

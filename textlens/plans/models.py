@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators import models as M
-from textlens.plans.splits import split_train_eval
-from textlens.session import checkpoint_root, scratch_path
+from textlens.operators.ordering import seeded_positions
+from textlens.plans.cleaning import clean_tweets_effective
+from textlens.plans.splits import SHUFFLE_SEED, SHUFFLE_TIES, split_train_eval
+from textlens.session import materialize, scratch_path
 from textlens.sources.tables import read_table, spread_rows
 
 DEFAULT_SETTINGS = M.ModelSettings()
@@ -24,8 +26,7 @@ def prepared_splits(spark: SparkSession, sf_dir: str):
     The split is checkpointed to the shared folder: fitting makes many
     passes over the train rows, and both sides must come from one split.
     """
-    checkpoint_root(spark)
-    rows = spread_rows(M.training_rows(split_train_eval(spark, sf_dir))).checkpoint(eager=True)
+    rows = spread_rows(M.training_rows(materialize(split_train_eval(spark, sf_dir))))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "eval")
 
 
@@ -33,21 +34,49 @@ def train_sentiment_model(spark: SparkSession, sf_dir: str, model_path: str | No
                           settings: M.ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit on the train split, save the model with its text preparation, score the eval split.
 
-    A model already saved completely at ``model_path`` is loaded instead of
-    fitted again, so a job stopped after saving resumes without refitting.
+    A model saved completely at ``model_path`` from the same train rows and
+    settings is loaded instead of fitted again, so a job stopped after saving
+    resumes without refitting.
     """
     train, evaluation = prepared_splits(spark, sf_dir)
-    path = model_path or scratch_path(spark, "sentiment-model")
-    if M.model_exists(spark, path):
-        model = M.load(path)
-    else:
-        model = M.fit(train, settings)
-        M.save(model, path)
+    model = M.load_or_fit(train, settings, model_path or scratch_path(spark, "sentiment-model"))
     return M.predict(model, evaluation, ["tweet_id", "labels"]).select(
         "tweet_id", "labels", "predicted", "probability"
     )
 
 
+def trained_model_logits(spark: SparkSession, sf_dir: str, model_path: str | None = None,
+                         model_name: str = "term_classifier") -> DataFrame:
+    """The saved classifier's logits for the eval rows, written in the form of stored model outputs.
+
+    ``row_id`` is a row's position in a seeded order, so it doesn't depend on partitioning.
+    """
+    train, evaluation = prepared_splits(spark, sf_dir)
+    path = model_path or scratch_path(spark, "sentiment-model")
+    M.load_or_fit(train, DEFAULT_SETTINGS, path)
+    numbered = seeded_positions(evaluation, SHUFFLE_SEED, [], SHUFFLE_TIES, position_col="row_id")
+    logits = M.predict_logits(M.load(path), numbered, ["row_id", "tweet_id", "labels"])
+    target = scratch_path(spark, "model-logits")
+    logits.select("row_id", F.lit(model_name).alias("model_name"), "tweet_id", "logits", "labels").write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def cross_validate_model(spark: SparkSession, sf_dir: str, folds: int = 5, output: str | None = None) -> DataFrame:
+    """Every labelled row classified by a model that never saw its text.
+
+    Predictions are written to ``predictions`` in the output folder, and accuracy for
+    each fold and overall (null fold) to ``accuracy``.
+    """
+    target = output or scratch_path(spark, "cross-validation")
+    rows = spread_rows(materialize(M.training_rows(clean_tweets_effective(spark, sf_dir))))
+    M.cross_validate(rows, DEFAULT_SETTINGS, folds).write.mode("overwrite").parquet(f"{target}/predictions")
+    predictions = spark.read.parquet(f"{target}/predictions")
+    right = (F.col("predicted") == F.col("labels")).cast("double")
+    predictions.rollup("fold").agg(F.count(F.lit(1)).alias("rows"), F.avg(right).alias("accuracy")).write.mode(
+        "overwrite").parquet(f"{target}/accuracy")
+    return predictions
+
+
 def train_weighted_by_agreement(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """As train_sentiment_model, each train row weighted by its agreement."""
     settings = M.ModelSettings(weight_col="agreement")

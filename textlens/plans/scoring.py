@@ -121,6 +121,19 @@ REQUEST_LATENESS_SQL = """
 """
 
 
+def accuracy_by_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's accuracy by how many annotators agreed on the post, to tell model errors from doubtful labels."""
+    return SC.accuracy_by_agreement(logits(spark, sf_dir), read_table(spark, sf_dir, "labelled_tweets"))
+
+
+def topic_sentiment_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sentiment of the scored requests per topic and day, with the negative share of the last seven days."""
+    groups = read_table(spark, sf_dir, "synonym_groups").where("group_name is not null and variant <> ''")
+    rows = groups.groupBy("group_name").agg(F.collect_set("variant").alias("words")).collect()
+    scored = SC.score_texts(requests(spark, sf_dir), scorer(spark, sf_dir))
+    return SC.topic_trend(scored, {r["group_name"]: r["words"] for r in rows})
+
+
 def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per client: requests, missing send times, arrivals over ten minutes late, clock skew, largest delay."""
     return SC.request_lateness(requests(spark, sf_dir))

@@ -11,7 +11,7 @@ from textlens.operators import encoding as EN
 from textlens.operators import ordering as OR
 from textlens.plans.cleaning import clean_tweets_effective
 from textlens.schemas import CLEANED_TWEETS
-from textlens.session import scratch_path
+from textlens.session import materialize, scratch_path
 from textlens.sources.delimited import read_splits as _read_splits
 from textlens.sources.delimited import write_splits
 from textlens.sources.tables import read_table, spread_rows
@@ -27,6 +27,12 @@ def split_train_eval(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED) -
     return OR.stratified_split(clean_tweets_effective(spark, sf_dir), seed, tie_cols=SPLIT_TIES)
 
 
+def ranked_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The split as distinct rows with their ``copies``, ranked once and written to the shared folder."""
+    return materialize(OR.stratified_split(clean_tweets_effective(spark, sf_dir), SPLIT_SEED, tie_cols=SPLIT_TIES,
+                                           expand=False))
+
+
 def save_splits(split_rows: DataFrame, path: str) -> None:
     """One CSV folder per split, with a header and no index column."""
     write_splits(split_rows, path)
@@ -44,7 +50,7 @@ SPLIT_SIZES_COLUMNS = 4
 
 def split_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and stored data columns per split, both splits always present."""
-    counts = split_train_eval(spark, sf_dir).groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
+    counts = OR.split_label_rows(clean_tweets_effective(spark, sf_dir)).groupBy("split").agg(F.sum("rows").alias("rows"))
     names = spark.createDataFrame([("train",), ("eval",)], "split string")
     return names.join(counts, "split", "left").select(
         "split", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
@@ -54,15 +60,15 @@ def split_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_label_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per (split, label) with each label's share within its split."""
-    cells = split_train_eval(spark, sf_dir).groupBy("split", "label").agg(F.count(F.lit(1)).alias("rows"))
+    cells = OR.split_label_rows(clean_tweets_effective(spark, sf_dir))
     return cells.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("split")))
 
 
 def range_slice(spark: SparkSession, sf_dir: str, split: str = "train", seed: int = SHUFFLE_SEED,
                 first: int = 0, stop: int = 100) -> DataFrame:
     """Positions [first, stop) of the seeded shuffle of one split."""
-    rows = split_train_eval(spark, sf_dir).where(F.col("split") == split).drop("split")
-    return OR.range_slice(rows, seed, first, stop, SHUFFLE_TIES)
+    rows = ranked_split(spark, sf_dir).where(F.col("split") == split).drop("split")
+    return OR.range_slice(rows, seed, first, stop, SHUFFLE_TIES, copies_col="copies")
 
 
 def vocabulary(spark: SparkSession, sf_dir: str) -> Vocabulary:
@@ -94,9 +100,7 @@ def build_training_table(spark: SparkSession, sf_dir: str, max_len: int = 512) -
     The split is taken in collapsed form (distinct rows with their copies), so
     ranking by position needs no second collapse of the corpus.
     """
-    collapsed = OR.stratified_split(clean_tweets_effective(spark, sf_dir), SPLIT_SEED, tie_cols=SPLIT_TIES,
-                                    expand=False)
-    return EN.training_table(collapsed, vocabulary(spark, sf_dir), max_len, SHUFFLE_SEED, copies_col="copies")
+    return EN.training_table(ranked_split(spark, sf_dir), vocabulary(spark, sf_dir), max_len, SHUFFLE_SEED, copies_col="copies")
 
 
 def train_wordpiece_vocab(spark: SparkSession, sf_dir: str, size: int = 2500) -> DataFrame:
@@ -109,6 +113,6 @@ BPE_SHUFFLE_SEED = 50
 
 def build_training_table_bpe(spark: SparkSession, sf_dir: str, max_len: int = 512, n_merges: int = 512) -> DataFrame:
     """The byte-level BPE training table: merges learned from the train split, ids between <s> and </s>."""
-    rows = OR.stratified_split(clean_tweets_effective(spark, sf_dir), SPLIT_SEED, tie_cols=SPLIT_TIES, expand=False)
+    rows = ranked_split(spark, sf_dir)
     merges = EN.train_bpe_merges(rows.where(F.col("split") == "train"), n_merges, copies_col="copies")
     return EN.training_table_bpe(rows, bpe.BpeModel(spark, merges), max_len, BPE_SHUFFLE_SEED, copies_col="copies")

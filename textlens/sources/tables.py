@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textlens.schemas import TABLES
 
@@ -34,20 +37,15 @@ def spread_rows(df: DataFrame) -> DataFrame:
     spreading it lets the per-row work use every core. A large table already
     has at least one partition per core and is left as it is, with no shuffle.
     """
+    # Only for scans and written tables: counting the partitions of a plan with shuffles would run them.
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
 
-def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a lookup table known to be small, failing loudly if it is not.
-
-    Used only for fixed lookup tables (stop words, synonym groups, scorer
-    weights, vocabularies) that become literals in a plan; the count is
-    checked before anything is pulled to the driver.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; use the join-based variant")
-    return rows
+def content_key(df: DataFrame, *settings) -> str:
+    """A short text that changes with the rows of ``df``, in whatever order, and with ``settings``."""
+    total = F.sum(F.xxhash64(*df.columns).cast("decimal(28,0)"))
+    rows = df.agg(F.count(F.lit(1)), total).first()
+    return hashlib.sha256(repr((df.dtypes, tuple(rows), settings)).encode()).hexdigest()
