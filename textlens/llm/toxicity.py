@@ -16,6 +16,7 @@ words differ clearly.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -108,7 +109,8 @@ class SavingsTable:
         return saved
 
     def evidence(self, words: set[str], threshold: float) -> float:
-        return 100 * sum(s - threshold for s in map(self, words) if s > threshold)
+        # An exact sum, as the order of a set differs between processes.
+        return 100 * math.fsum(s - threshold for s in map(self, words) if s > threshold)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
