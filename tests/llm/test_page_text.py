@@ -30,3 +30,17 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     for limit in (100_000, 0):  # both ways to bring a host's branches to its pages
         got = {r.page_id: r.main_text for r in main_text(pages, broadcast_rows=limit).collect()}
         assert got[3] == "Story 3" and got[103] == "Lead 3\n\nStory 3" and got[203] == "Same" and len(got) == 27
+
+
+def test_articles_stay_on_a_site_of_copies(spark):
+    # Made up: 80 copies of one text and 20 other texts in the same layout, and copies only.
+    story = lambda i: "Copy" if i < 80 else f"Story {i}"
+    layouts = {"plain": "<div class=text><p>{}</p></div>", "marked": "<article><p>{}</p></article>"}
+    rows = [(f"{name} {i}", f"https://{name}.example/{i}", f"<html><body>{box.format(story(i))}</body></html>") for name, box in layouts.items() for i in range(100)]
+    rows += [(f"copies {i}", "https://copies.example/", "<html><body><p>Copy</p></body></html>") for i in range(9)]
+    # An article stays even where everything around it is the same on pages that differ elsewhere.
+    rows += [(f"wrapped {i}", "https://wrapped.example/", f"<div class=box>Hello<article>Same</article></div><p>{i}</p>") for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string").repartition(4)
+    got = {r.page_id: r.main_text for r in main_text(pages).collect()}
+    want = {f"{name} {i}": story(i) for name in layouts for i in range(100)} | {f"copies {i}": "Copy" for i in range(9)}
+    assert got == want | {f"wrapped {i}": f"Same\n\n{i}" for i in range(9)}

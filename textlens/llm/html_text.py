@@ -5,10 +5,11 @@ tags and classes form one node. A node's importance is the larger of two
 entropies over the pages that have it, relative to the most that so many pages
 can have: that of its presentation (which elements it holds) and that of its
 content. A menu or notice that is the same on every page has little of either,
-and its branch is removed from each page.
+and its branch is removed from each page. Pages of equal text count once, so
+that a site full of copies doesn't make its articles look like a menu.
 
 Elements that say what they are need no statistics. Headings and paragraphs of
-an article always stay, even on a site of copies, and branches marked as
+an article always stay, whatever the branch around them, and branches marked as
 navigation, adverts, comments and the like always go, even where their texts
 change from page to page.
 """
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -49,6 +50,10 @@ KEPT = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 4
 
 
+def digest(parts: Iterable[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) >> 1
+
+
 class Page:
     """Blocks of text in page order with the style path of each, and what each path holds."""
 
@@ -114,6 +119,10 @@ class Page:
         values = " ".join("".join(m.groups("")[1:]) for m in NAMES.finditer(attributes))
         return sorted({w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower()) if w})
 
+    def digest(self) -> int:
+        """The same for pages with the same blocks of text."""
+        return digest(text for _, text in self.blocks)
+
     def nodes(self) -> list[dict]:
         """For each style path its presentation and content, as digests."""
         texts: dict[str, list[str]] = {}
@@ -121,7 +130,6 @@ class Page:
             while path:
                 texts.setdefault(path, []).append(text)
                 path = path.rpartition("/")[0]
-        digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts)) >> 1
         return [{"path": p, "presentation": digest(self.children.get(p, ())), "content": digest(t)} for p, t in texts.items()]
 
 
@@ -133,17 +141,22 @@ def host(url: Column) -> Column:
 def style_nodes(pages: DataFrame, markup: str = "html", url: str = "url") -> DataFrame:
     """Importance of every style path of every host: ``host``, ``path``, ``pages`` and ``importance`` from 0 to 1.
 
-    Equal variants are counted before their entropies are taken, so a host with
-    a large share of the pages is never gathered in one task.
+    A host's pages of equal text count as one page. Equal variants are counted
+    before their entropies are taken, so a host with a large share of the pages
+    is never gathered in one task.
     """
-    kind = pa.list_(pa.struct([("path", pa.string()), ("presentation", pa.int64()), ("content", pa.int64())]))
+    node = pa.struct([("path", pa.string()), ("presentation", pa.int64()), ("content", pa.int64())])
+    kind = pa.struct([("page", pa.int64()), ("nodes", pa.list_(node))])
 
-    @arrow_udf("array<struct<path:string,presentation:long,content:long>>")
+    @arrow_udf("struct<page:long,nodes:array<struct<path:string,presentation:long,content:long>>>")
     def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([Page(h.as_py() or "").nodes() for h in batch], kind)
+            parsed = (Page(h.as_py() or "") for h in batch)
+            yield pa.array([{"page": p.digest(), "nodes": p.nodes()} for p in parsed], kind)
 
-    nodes = pages.select(host(F.col(url)).alias("host"), F.explode(parse(F.col(markup))).alias("node")).select("host", "node.*")
+    parsed = pages.select(host(F.col(url)).alias("host"), parse(F.col(markup)).alias("parsed")).select("host", "parsed.*")
+    distinct = parsed.groupBy("host", "page").agg(F.min("nodes").alias("nodes"))
+    nodes = distinct.select("host", F.explode("nodes").alias("node")).select("host", "node.*")
     variants = (
         nodes.select("host", "path", F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("presentation").alias("variant")), F.struct(F.lit(1).alias("kind"), F.col("content").alias("variant")))).alias("v"))
         .groupBy("host", "path", "v.kind", "v.variant").count()
@@ -159,7 +172,7 @@ def main_text(pages: DataFrame, markup: str = "html", url: str = "url", broadcas
 
     White space in a block becomes one space. Null, empty and text-free pages
     give an empty string, and pages without a URL form one host. A host's
-    branches are judged from ``LEAST_PAGES`` pages on.
+    branches are judged from ``LEAST_PAGES`` pages of different text on.
 
     The branches to remove are sent to all executors if their hosts are at most
     ``broadcast_rows``, and otherwise joined by host.
@@ -177,7 +190,7 @@ def main_text(pages: DataFrame, markup: str = "html", url: str = "url", broadcas
             for source, paths in zip(sources, removed_paths, strict=True):
                 drop = tuple(f"{p}/" for p in paths.as_py() or ())
                 blocks = Page(source.as_py() or "").blocks
-                texts.append("\n\n".join(t for p, t in blocks if not f"{p}/".startswith(drop)) if drop else "\n\n".join(t for _, t in blocks))
+                texts.append("\n\n".join(t for p, t in blocks if not drop or KEPT.search(p) or not f"{p}/".startswith(drop)))
             yield pa.array(texts, pa.string())
 
     joined = pages.join(removed, host(pages[url]) == removed["page_host"], "left")
