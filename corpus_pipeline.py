@@ -18,9 +18,21 @@ from textlens.llm.toxicity import learn_toxicity, toxicity
 from textlens.session import scratch_path
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, columns as they were."""
-    return docs.join(ids.distinct(), "doc_id", "left_semi").select(docs.columns)
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``row_number``.
+
+    Ids may be missing or repeated, so they can't tell rows apart. The numbers
+    are read back from the shared folder, as computing them again may deal them
+    out differently.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_rows(numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose ``row_number`` is in ``kept``, without their numbers."""
+    return numbered.join(kept, "row_number", "left_semi").drop("row_number")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,14 +42,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts: the one with the largest id."""
-    return keep_ids(docs, exact_duplicates(docs, keep="largest").where("kept").select("doc_id"))
+    """One document of each group of equal texts: the one with the largest id.
+
+    Exactly one row of a group stays, also if ids are repeated. One without an
+    id stays only if no other has one.
+    """
+    numbered = number_rows(spark, docs)
+    # Nulls are the smallest values.
+    key = F.struct("doc_id", "row_number")
+    found = exact_duplicates(numbered.withColumn("key", key), doc_id="key", keep="largest")
+    return keep_rows(numbered, found.where("kept").select("doc_id.row_number"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    return keep_ids(docs, groups.where("doc_id = component_id").select("doc_id"))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Exactly one row of a group stays, also if ids are repeated. One without an
+    id stays only if no other has one.
+    """
+    numbered = number_rows(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
+    groups = near_duplicates(numbered.withColumn("key", key), doc_id="key", shingle_words=3, max_distance=2)
+    return keep_rows(numbered, groups.where("doc_id = component_id").select("doc_id.row_number"))
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

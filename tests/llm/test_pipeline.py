@@ -1,5 +1,6 @@
 """The corpus pipeline on a few made-up documents beside the tables' own."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -25,3 +26,22 @@ def test_stages_keep_columns_and_clean_documents(spark, sf_small):
             assert item.split()[3:9] != kept[-3].text.split()[-6:] and item not in kept[-3].text
             assert kept[-3].n_chars == len(kept[-3].text)
     assert docs.where("n_tokens > 0").count() > 700
+
+
+@pytest.mark.parametrize("stage, first", [(corpus_pipeline.drop_copies, 5), (corpus_pipeline.drop_near_copies, 4)])
+def test_each_text_stays_once_whatever_the_ids(spark, sf_small, stage, first):
+    # Made up: missing ids, a row delivered twice, an id with two texts, and copies with different ids.
+    rows = [
+        (None, "a lone text without any number"), (None, "two copies that both lack numbers"), (None, "two copies that both lack numbers"),
+        (1, "this row was delivered two times"), (1, "this row was delivered two times"),
+        (2, "quiet rivers run under old bridges"), (2, "copies of it have other numbers too"), (3, "copies of it have other numbers too"),
+        (None, "only one of these is numbered here"), (4, "only one of these is numbered here"), (5, "only one of these is numbered here"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = stage(spark, docs, sf_small)
+    assert kept.columns == docs.columns
+    got = [tuple(r) for r in kept.collect()]
+    assert sorted(t for _, t in got) == sorted({t for _, t in rows})
+    ids = {t: i for i, t in got}
+    assert ids["a lone text without any number"] is None and ids["only one of these is numbered here"] == first
+    assert ids["copies of it have other numbers too"] == (3 if first == 5 else 2)
