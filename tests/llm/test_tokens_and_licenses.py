@@ -48,3 +48,40 @@ def test_notices_are_told_apart_by_their_wording(spark):
     got = {r.text: [(n.license, n.start) for n in r.notices] for r in license_notices(docs).collect()}
     assert got == texts
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_common_forms_of_notices_are_found(spark):
+    # Made up: documents around the usual names, headers, tags and permission texts, broken into lines and comments.
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    endorse = "3. Neither the name of Acme may be used to endorse or promote products\nderived from this software without specific prior written permission."
+    texts = {
+        mit: ["MIT"], bsd: ["BSD-2-Clause"], bsd + endorse: ["BSD-3-Clause"],
+        gpl.format("", 3): ["GPL-3.0-or-later"], gpl.format("Lesser ", 2.1): ["LGPL-2.1-or-later"],
+        "This work is licensed under the GNU General Public License, version 3\nor later.": ["GPL-3.0-or-later"],
+        "Under the GPLv2+ or the GNU GPL version 3.": ["GPL-2.0-or-later", "GPL-3.0"],
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "SPDX-License-Identifier: (Apache-2.0 OR GPL-2.0-only WITH Classpath-exception-2.0)": ["Apache-2.0", "GPL-2.0-only"],
+        "Shared under a Creative Commons Attribution 4.0\nInternational License.": ["CC-BY-4.0"],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": ["CC-BY-NC-SA-3.0"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': ["Apache-2.0"],
+        "subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "They summit licenses and permission to use the hall.": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: [n.license for n in r.notices] for r in license_notices(docs).collect()} == texts

@@ -5,6 +5,10 @@ again with each known notice as a raw zstandard dictionary. The notices that
 save most bytes are compared with it word by word, best first, and the first
 whose wording agrees is reported together with the exact differences. Words
 that tell licenses apart, such as names and version numbers, must all agree.
+
+License names, file headers and permission texts may run over many lines. They
+are found by their words, whatever the case, line breaks and comment marks
+between them, and SPDX tags by their form.
 """
 
 from __future__ import annotations
@@ -37,7 +41,76 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This work is licensed under the Mozilla Public License, version 2.0.",
 }
-CUE = re.compile(r"licen[cs]|public domain|creative commons", re.IGNORECASE)
+
+
+def _forms() -> list[tuple[str, str]]:
+    """SPDX identifiers with names, headers and permission texts; ``...`` stands for up to 200 words and ``~`` for a space that may lack."""
+    forms = [
+        ("MIT", "MIT License"),
+        ("MIT", "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the Software"
+                " to deal in the Software without restriction ... The above copyright notice and this permission notice ... shall be included in all copies or substantial portions of the Software"),
+        ("ISC", "ISC License"),
+        ("ISC", "Permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain"),
+        ("BSL-1.0", "Boost Software License Version 1.0"),
+        ("BSL-1.0", "Boost Software License 1.0"),
+        ("CC0-1.0", "CC0 1.0 Universal"),
+        ("CC0-1.0", "Creative Commons Zero v1.0 Universal"),
+    ]
+    bsd = (
+        "Redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+        " ... Redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer"
+        " in the documentation and or other materials provided with the distribution"
+    )
+    endorse = " ... to endorse or promote products derived from this software without specific prior written permission"
+    forms += [("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + endorse), ("BSD-4-Clause", bsd + " ... All advertising materials mentioning features" + endorse)]
+    for n, other in (("2", "Simplified"), ("3", "New"), ("3", "Modified")):
+        forms += [(f"BSD-{n}-Clause", name) for name in (f"BSD {n} Clause License", f"{n} Clause BSD License", f"{other} BSD License")]
+    for license_id, name in (("Apache-2.0", "Apache"), ("MPL-2.0", "Mozilla Public")):
+        forms += [(license_id, f"{name} License {v}") for v in ("2.0", "Version 2.0", "v 2.0", "v2.0", "Version 2")] + [(license_id, f"{name} 2.0 License")]
+
+    for code, rights in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution Share~Alike"), ("BY-NC", "Attribution Non~Commercial"), ("BY-ND", "Attribution No~Derivatives"), ("BY-ND", "Attribution No~Derivs"),
+        ("BY-NC-SA", "Attribution Non~Commercial Share~Alike"), ("BY-NC-ND", "Attribution Non~Commercial No~Derivatives"), ("BY-NC-ND", "Attribution Non~Commercial No~Derivs"),
+    ):
+        for v, reach in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+            ends = (v, f"{v} {reach}", f"{v} License", f"{v} {reach} License", f"License {v}", f"License Version {v}")
+            forms += [(f"CC-{code}-{v}", f"Creative Commons {rights} {end}") for end in ends]
+
+    for code, name, versions in (
+        ("GPL", "General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+        ("LGPL", "Library General Public License", ("2.0",)), ("AGPL", "Affero General Public License", ("3.0",)),
+    ):
+        published = f"GNU {name} as published by the Free Software Foundation"
+        for version in versions:
+            for v in {version, version.removesuffix(".0")}:
+                plain = [f"{n} {mark}{v}" for n in (f"GNU {name}", code, f"GNU {code}") for mark in ("", "v", "version ")] + [f"{code}v{v}"]
+                forms += [(f"{code}-{version}", x) for x in (*plain, f"version {v} of the GNU {name}", f"{published} version {v}", f"{published} either version {v}")]
+                later = [f"{x} {end}" for x in plain for end in ("or later", "or newer", "or any later version", "or at your option any later version")] + [f"{x}+" for x in plain]
+                later += [f"version {v} {end} of the GNU {name}" for end in ("or later", "or any later version")]
+                later += [f"{published} {which} {v} {of}or at your option any later version" for which in ("version", "either version") for of in ("", "of the License ")]
+                forms += [(f"{code}-{version}-or-later", x) for x in later]
+    return sorted(forms, key=lambda form: (-len(form[1]), form))
+
+
+def _pattern(form: str) -> str:
+    """``form`` as an expression that allows anything but letters and digits between its words."""
+    words = [re.escape(w).replace(r"\~", r"[\W_]*") + r"[\W_]+" if w != "..." else r"(?:[^\W_]++[\W_]++){0,200}?" for w in form.split()]
+    return "".join(words).removesuffix(r"[\W_]+")
+
+
+# By their first word, as trying every form at every word would take too long.
+FORMS: dict[str, list[tuple[str, str]]] = {}
+for _form in _forms():
+    FORMS.setdefault(re.match(r"[^\W_]+", _form[1])[0].lower(), []).append(_form)
+FORM = {
+    first: re.compile("(?:" + "|".join(f"({_pattern(form)})" for _, form in forms) + r")(?![^\W_]|\.\d|\+)", re.IGNORECASE)
+    for first, forms in FORMS.items()
+}
+FIRST = re.compile(rf"(?<![^\W_])(?:{'|'.join(FORMS)})(?![^\W_])", re.IGNORECASE | re.ASCII)
+SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
+SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}(?:\)*[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID})*\)*)")
+CUE = re.compile(r"licen[cs]|public domain|creative commons|GPL|CC0|redistribution and use|permission to use", re.IGNORECASE)
 SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # Words that notices of different licenses share; they may differ from a template's.
@@ -51,16 +124,20 @@ FOUND_ARROW = pa.list_(pa.struct([
 
 
 class NoticeFinder:
-    def __init__(self, notices: dict[str, str], least_saved: float = 0.25):
-        self.least_saved = least_saved
+    def __init__(self, notices: dict[str, str], least_saved: float = 0.25, forms: bool = True):
+        self.least_saved, self.forms = least_saved, forms
         self.words = {name: WORD.findall(text.lower()) for name, text in notices.items()}
         self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
         self.given = {}
         for name, text in notices.items():
-            dictionary = zstandard.ZstdCompressionDict(text.lower().encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.given[name] = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+            self.given[name] = self._given(text)
         self.known: dict[str, dict | None] = {}
 
+    @staticmethod
+    def _given(text: str) -> zstandard.ZstdCompressor:
+        dictionary = zstandard.ZstdCompressionDict(text.lower().encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
+
     def judge(self, sentence: str) -> dict | None:
         """The license that a sentence gives notice of, with its exact differences from the known wording."""
         data = sentence.lower().encode()
@@ -78,19 +155,50 @@ class NoticeFinder:
         return None
 
     def find(self, text: str) -> list[dict]:
+        if not CUE.search(text):
+            return []
+        stated = self._stated(text) if self.forms else []
+        # A sentence says more than the name in it, and a form that goes on after the sentence says more than both.
+        inside = lambda form, notice: form["start"] < notice["start"] + len(notice["notice"]) and notice["start"] < form["start"] + len(form["notice"])
+        end = lambda notice: notice["start"] + len(notice["notice"])
+        sentences = [s for s in self._sentences(text) if not any(inside(f, s) and end(f) > end(s) for f in stated)]
+        return sorted(sentences + [f for f in stated if not any(inside(f, s) for s in sentences)], key=lambda n: n["start"])
+
+    def _stated(self, text: str) -> list[dict]:
+        """Names, headers, permission texts and SPDX tags; a tag with several licenses gives one notice for each."""
+        found, tags = [], []
+        for m in SPDX_TAG.finditer(text):
+            tags.append(m.span())
+            for name in re.findall(SPDX_ID, re.sub(rf"\bWITH[ \t]+{SPDX_ID}", "", m[1])):
+                if name not in ("AND", "OR"):
+                    found.append({"license": name, "start": m.start(), "notice": m[0], "saved": 0.0, "missing": [], "added": []})
+        done = 0
+        for opening in FIRST.finditer(text):
+            first = opening[0].lower()
+            if opening.start() >= done and (m := FORM[first].match(text, opening.start())) and not any(a <= m.start() < b for a, b in tags):
+                done = m.end()
+                name, form = FORMS[first][m.lastindex - 1]
+                data = m[0].lower().encode()
+                saved = 1 - len(self._given(form).compress(data)) / len(self.plain.compress(data))
+                known, said = WORD.findall(form.lower()), WORD.findall(m[0].lower())
+                steps = SequenceMatcher(None, known, said, autojunk=False).get_opcodes() if "..." in form else []
+                added = [w for kind, _, _, a, b in steps if kind != "equal" for w in said[a:b]]
+                found.append({"license": name, "start": m.start(), "notice": m[0], "saved": saved, "missing": [], "added": added})
+        return found
+
+    def _sentences(self, text: str) -> list[dict]:
         found = []
-        if CUE.search(text):
-            start = 0
-            for end, after in [*(m.span() for m in SENTENCE.finditer(text)), (len(text), len(text))]:
-                sentence = text[start:end].strip()
-                if CUE.search(sentence):
-                    if sentence not in self.known:
-                        if len(self.known) > 10_000:
-                            self.known.clear()
-                        self.known[sentence] = self.judge(sentence)
-                    if notice := self.known[sentence]:
-                        found.append({**notice, "start": text.index(sentence, start)})
-                start = after
+        start = 0
+        for end, after in [*(m.span() for m in SENTENCE.finditer(text)), (len(text), len(text))]:
+            sentence = text[start:end].strip()
+            if CUE.search(sentence):
+                if sentence not in self.known:
+                    if len(self.known) > 10_000:
+                        self.known.clear()
+                    self.known[sentence] = self.judge(sentence)
+                if notice := self.known[sentence]:
+                    found.append({**notice, "start": text.index(sentence, start)})
+            start = after
         return found
 
 
@@ -99,14 +207,15 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, text
 
     Each has ``license``, the character where it starts, its wording, the share
     of bytes ``saved``, and the words ``missing`` from and ``added`` to the known
-    wording. Texts that are null, empty or without notices get an empty array.
+    wording. SPDX tags save nothing, as they have no wording. With ``notices``
+    of your own, only those are looked for. Texts that are null, empty or without notices get an empty array.
     """
     ship_package(docs.sparkSession)
     known = notices or NOTICES
 
     @arrow_udf(FOUND)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = NoticeFinder(known)
+        finder = NoticeFinder(known, forms=not notices)
         for batch in batches:
             yield pa.array([finder.find(t.as_py() or "") for t in batch], FOUND_ARROW)
 
