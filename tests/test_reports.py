@@ -95,6 +95,13 @@ def test_long_words_and_small_vocabularies(spark):
         train_wordpiece_vocab(texts, 8)
 
 
+def test_frequent_long_words_become_one_token(spark):
+    # Made up: a long word, and another one with the same long ending.
+    texts = spark.createDataFrame([("internationalisation " * 9 + "denationalisationwise renationalisationwise",)], "clean_text string")
+    tokens = {r.token for r in train_wordpiece_vocab(texts, 400).collect()}
+    assert {"internationalisation", "##nationalisationwise"} <= tokens
+
+
 def test_stored_logits_are_the_saved_model(spark, sf_small, scratch):
     path = os.path.join(scratch, "model")
     predictions = models.train_sentiment_model(spark, sf_small, path)

@@ -113,9 +113,9 @@ def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars:
     ``size`` too small for them is an error; the rest
     of the vocabulary goes to the pieces (prefixes and '##' inner substrings
     of up to ``max_piece_chars`` characters) that save the most pieces,
-    scored by occurrences x (length - 1). Candidates per word are bounded by
-    its length x ``max_piece_chars``, and their counts are written once; only the chosen ``size`` rows are ranked
-    in one window. Ids: special tokens first, then characters, then pieces.
+    scored by occurrences x (length - 1). Whole words and endings longer than
+    that compete as well if they occur more than once. Counts are written once;
+    only the chosen ``size`` rows are ranked in one window. Ids: special tokens first, then characters, then pieces.
     """
     words = tx.explode_values(cleaned, pre_split(F.col(text_col)), "word").groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
@@ -131,11 +131,19 @@ def train_wordpiece_vocab(cleaned: DataFrame, size: int = 2500, max_piece_chars:
         ),
     ))
     candidates = words.select("n", F.concat(prefixes, F.when(n_chars >= 2, inner).otherwise(F.array())).alias("c"))
+    # One row for each ending, as all endings of a very long word don't fit in one.
+    endings = words.where(n_chars > max_piece_chars).select(
+        "n", "word", F.explode(F.sequence(F.lit(1), n_chars - max_piece_chars)).alias("start")
+    )
+    ending = F.expr("substring(word, start)")
+    long_pieces = endings.select("n", F.when(F.col("start") > 1, F.concat(F.lit("##"), ending)).otherwise(ending).alias("token"))
+    piece_len = F.length(F.regexp_replace("token", "^##", ""))
     counted = materialize(
         candidates.select("n", F.explode_outer("c").alias("token")).where(F.col("token").isNotNull())
+        .unionByName(long_pieces)
         .groupBy("token").agg(F.sum("n").alias("occurrences"))
+        .where((piece_len <= max_piece_chars) | (F.col("occurrences") > 1))
     )
-    piece_len = F.length(F.regexp_replace("token", "^##", ""))
     singles = counted.where(piece_len == 1)
     budget = max(size - len(SPECIAL_TOKENS), 0)
     n_singles = singles.count()
