@@ -21,6 +21,7 @@ from textlens.llm.licenses import license_notices
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.token_counts import section_tokens
 from textlens.llm.toxicity import learn_toxicity, toxicity
+from textlens.llm.word_runs import repeated_phrases
 from textlens.sources.tables import table_path
 
 
@@ -126,3 +127,20 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
         F.col("notices.start").alias("starts"),
     )
+
+
+def repeated_phrase_report(docs: DataFrame) -> DataFrame:
+    """Phrases that a text repeats over twelve words or more: how many, the longest, and digests of all and of the text without them."""
+    found = repeated_phrases(docs, least=12)
+    # Of the longest runs the first one, of those the one with the shortest period.
+    order = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r.alias("run")))
+    longest = F.array_min(order)["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.floor(F.col("longest.length") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
