@@ -41,7 +41,7 @@ def test_random_word_sequences():
 
 
 def test_rows_with_missing_repeated_and_very_long_texts(spark):
-    # Made-up texts;   is no word separator here.
+    # Made-up texts.
     song = "na  na\tna\nna na na na na na na na na hey"
     rows = [(1, None, 0), (None, "", 1), (2, song, 2), (2, song, 3), (3, "ha " * 300_000, 4), (4, "a b " * 3, 5),
             (5, " " * 1_000_000, 6), (6, "x one two three four one two three four one two three four one y", 7)]

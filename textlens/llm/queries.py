@@ -18,6 +18,7 @@ from textlens.llm.exact_dedup import exact_duplicates
 from textlens.llm.html_text import main_text
 from textlens.llm.language_id import identify_languages, learn_languages
 from textlens.llm.licenses import license_notices
+from textlens.llm.personal_data import personal_data
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.token_counts import section_tokens
 from textlens.llm.toxicity import learn_toxicity, toxicity
@@ -144,3 +145,16 @@ def repeated_phrase_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a digest of what can be told without a cue in the text."""
+    found = personal_data(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    basic = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
+    shown = F.filter("spans", lambda s: s["kind"].isin(*basic))
+    return found.select("doc_id", *counts, F.sha2(listed(shown), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
