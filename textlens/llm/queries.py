@@ -6,6 +6,7 @@ counts and digests that are quick to store and compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,9 @@ from textlens.llm.personal_data import personal_data
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.token_counts import section_tokens
 from textlens.llm.toxicity import learn_toxicity, toxicity
+from textlens.llm.vector_codes import encode_vectors, learn_codebooks
 from textlens.llm.word_runs import repeated_phrases
+from textlens.session import materialize
 from textlens.sources.tables import table_path
 
 
@@ -158,3 +161,20 @@ def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFr
     counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
     shown = F.filter("spans", lambda s: s["kind"].isin(*basic))
     return found.select("doc_id", *counts, F.sha2(listed(shown), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with the error made, its sum for each label and a digest of the codebooks."""
+    vectors = read(spark, tables_dir, "embeddings")
+    books = learn_codebooks(vectors, parts=8, entries=16, rounds=6)
+    numbers = ",".join(str(n) for entries in books.entries for n in entries.ravel().tolist())
+    # Both the rows and the sums come from here.
+    coded = materialize(encode_vectors(vectors, books).select("vec_id", "label", "code", "error"))
+    sums = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
