@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from textlens.llm.personal_data import KINDS, mask_spans, personal_data, personal_spans
+from textlens.llm.queries import documents_with_personal_data
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,3 +60,12 @@ def test_odd_rows_and_masking(spark):
     assert personal_data(docs).count() == len(rows) and personal_data(docs.limit(0)).count() == 0
     masked = docs.where("doc_id = 4").drop("spans").join(personal_data(docs), "doc_id").select(mask_spans("text", "spans")).first()[0]
     assert masked == "[ip], 10.0.0.256 and [phone]"
+
+
+def test_report_counts_and_digests(spark, sf_tiny):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_tiny}/documents.parquet").collect()}
+    for r in documents_with_personal_data(spark, sf_tiny).collect():
+        spans = by_patterns(texts[r.doc_id] or "")
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[0] == k for s in spans) for k in range(4)]
+        shown = ",".join(f"{KINDS[k]}:{a}:{b}" for k, a, b in spans)
+        assert r.base_sha256 == hashlib.sha256(shown.encode()).hexdigest() and r.spans.startswith(shown)

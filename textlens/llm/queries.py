@@ -158,9 +158,11 @@ def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFr
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic]
-    shown = F.filter("spans", lambda s: s["kind"].isin(*basic))
-    return found.select("doc_id", *counts, F.sha2(listed(shown), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
