@@ -49,7 +49,7 @@ class ModelSettings:
                 f"enet={self.elastic_net}{w})")
 
 
-def _feature_stages(settings: ModelSettings) -> list:
+def feature_stages(settings: ModelSettings) -> list:
     prep_expr = PREPARATIONS[settings.preparation].format(c=TEXT_COL)
     prep = SQLTransformer(
         statement=(
@@ -65,7 +65,7 @@ def _feature_stages(settings: ModelSettings) -> list:
     return [prep, tf, idf]
 
 
-def _classifier(settings: ModelSettings) -> LogisticRegression:
+def classifier(settings: ModelSettings) -> LogisticRegression:
     lr = LogisticRegression(
         featuresCol="features", labelCol="labels", family="multinomial", regParam=settings.reg_param,
         elasticNetParam=settings.elastic_net, maxIter=settings.max_iter, standardization=False,
@@ -76,7 +76,7 @@ def _classifier(settings: ModelSettings) -> LogisticRegression:
 
 
 def build_pipeline(settings: ModelSettings) -> Pipeline:
-    return Pipeline(stages=[*_feature_stages(settings), _classifier(settings)])
+    return Pipeline(stages=[*feature_stages(settings), classifier(settings)])
 
 
 def _feature_key(settings: ModelSettings) -> tuple:
@@ -93,12 +93,12 @@ def training_rows(split_rows: DataFrame, text_col: str = "clean_text") -> DataFr
     return split_rows.withColumn(TEXT_COL, F.col(text_col)).withColumn("labels", labels)
 
 
-def _fit_columns(settings: ModelSettings) -> list[str]:
+def fit_columns(settings: ModelSettings) -> list[str]:
     return [TEXT_COL, "labels"] + ([settings.weight_col] if settings.weight_col else [])
 
 
 def fit(train: DataFrame, settings: ModelSettings) -> PipelineModel:
-    return build_pipeline(settings).fit(train.select(*_fit_columns(settings)))
+    return build_pipeline(settings).fit(train.select(*fit_columns(settings)))
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -165,12 +165,12 @@ def tune(train: DataFrame, evaluation: DataFrame, candidates: list[ModelSettings
         groups.setdefault(_feature_key(settings), []).append(settings)
     for group in groups.values():
         first = group[0]
-        cols = _fit_columns(first)
-        features = Pipeline(stages=_feature_stages(first)).fit(train.select(*cols))
+        cols = fit_columns(first)
+        features = Pipeline(stages=feature_stages(first)).fit(train.select(*cols))
         encoded = features.transform(train.select(*cols)).select("features", *cols[1:]).persist()
         try:
             for settings in group:
-                model = PipelineModel(stages=[*features.stages, _classifier(settings).fit(encoded)])
+                model = PipelineModel(stages=[*features.stages, classifier(settings).fit(encoded)])
                 models[settings.name()] = model
                 m = metrics(predict(model, evaluation, ["labels"]))
                 reports.append(m.select(F.lit(settings.name()).alias("candidate"),
@@ -203,7 +203,7 @@ def load(path: str, session=None) -> PipelineModel:
 def load_or_fit(train: DataFrame, settings: ModelSettings, path: str) -> PipelineModel:
     """The model at ``path`` if it was fitted on the same rows with the same settings; else a new one, saved there."""
     spark = train.sparkSession
-    key = content_key(train.select(*_fit_columns(settings)), settings)
+    key = content_key(train.select(*fit_columns(settings)), settings)
     note = f"{path}/fitted_on"
     if model_exists(spark, path) and path_exists(spark, f"{note}/_SUCCESS") and spark.read.text(note).first()[0] == key:
         return load(path)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.operators import models as M
+from textlens.operators.checkpoints import train_with_checkpoints as _train_with_checkpoints
 from textlens.operators.ordering import seeded_positions
 from textlens.plans.cleaning import clean_tweets_effective
 from textlens.plans.splits import SHUFFLE_SEED, SHUFFLE_TIES, split_train_eval
 from textlens.session import materialize, scratch_path
 from textlens.sources.tables import read_table, spread_rows
+from textlens.steps import Steps
 
 DEFAULT_SETTINGS = M.ModelSettings()
 CANDIDATES = [
@@ -45,6 +47,14 @@ def train_sentiment_model(spark: SparkSession, sf_dir: str, model_path: str | No
     )
 
 
+def train_with_checkpoints(spark: SparkSession, sf_dir: str, output: str | None = None, every: int = 2,
+                           evaluations: int = 6) -> DataFrame:
+    """Train in rounds, measure on the eval rows after each, keep the best state; a stopped run in ``output`` goes on."""
+    rows = spread_rows(M.training_rows(materialize(split_train_eval(spark, sf_dir))))
+    run = _train_with_checkpoints(Steps(spark, output or scratch_path(spark, "training")), rows, DEFAULT_SETTINGS, every, evaluations)
+    return run.log.select("run_id", "model_name", "step", "eval_loss", "eval_accuracy", (F.col("step") == run.best_step).alias("kept"))
+
+
 def trained_model_logits(spark: SparkSession, sf_dir: str, model_path: str | None = None,
                          model_name: str = "term_classifier") -> DataFrame:
     """The saved classifier's logits for the eval rows, written in the form of stored model outputs.
