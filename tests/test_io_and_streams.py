@@ -136,6 +136,32 @@ def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_sma
     assert diff.count() == 0
 
 
+def test_first_arrival_weeks_late_is_scored_once(spark, sf_small, scratch):
+    reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet")).drop_duplicates("request_id")
+    oldest_first = reqs.sort_values("received_at")
+    late, others = oldest_first.iloc[:20], oldest_first.iloc[20:]
+    assert others.received_at.max() - late.received_at.max() > pd.Timedelta(days=10)
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    scorer = scoring.scorer(spark, sf_small)
+    # The old requests come after all others, then once more together with some of the others.
+    for i, part in enumerate([others, late, pd.concat([late, others.iloc[:100]])]):
+        _write_parts(part, src, [slice(0, len(part))], f"p{i}")
+        J.score_stream(spark, src, out, ckpt, scorer)
+    got = sorted(r.request_id for r in J.read_scored(spark, out).select("request_id").collect())
+    assert got == sorted(reqs.request_id)
+
+
+def test_replayed_batch_finds_the_same_first_arrivals(spark, scratch):
+    seen = J.SeenRequests(os.path.join(scratch, "seen"))
+    # Made up: requests 2 and 3 come again in the second batch, one without a time of arrival.
+    batches = [[(1, "2026-03-01 10:00:00"), (2, None), (3, "2026-03-02 00:00:00")],
+               [(2, None), (3, "2026-03-02 00:00:00"), (4, "2026-03-01 10:00:00"), (4, "2026-03-01 10:00:00")]]
+    frames = [spark.createDataFrame(b, "request_id long, at string").selectExpr("request_id", "timestamp(at) received_at") for b in batches]
+    for batch_id, expected in [(0, [1, 2, 3]), (1, [4]), (1, [4])]:
+        got = seen.first_arrivals(frames[batch_id], batch_id).collect()
+        assert sorted(r.request_id for r in got) == expected
+
+
 def test_hourly_stream_counts_each_request_once(spark, sf_small, scratch):
     reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from textlens.operators.cleaning import word_list
 from textlens.session import build_session
-from textlens.sources.delimited import read_delimited
+from textlens.sources.csv_blocks import read_large_csv
 
 
 def parser(description: str) -> argparse.ArgumentParser:
@@ -27,7 +27,7 @@ def session(app: str) -> SparkSession:
 def read_input(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema, never an inferred one."""
     if fmt == "csv":
-        return read_delimited(spark, path, schema)
+        return read_large_csv(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

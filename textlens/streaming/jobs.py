@@ -7,12 +7,12 @@ so no input file is written twice or lost.
 
 * :func:`clean_stream` and :func:`clean_full_stream` are row-local
   projections appended to a TSV or Parquet folder.
-* :func:`score_stream` drops redelivered requests across batches with a
-  watermark on ``received_at`` (copies share it; the state only keeps ids
-  within the watermark delay) and appends scored rows.
-* :func:`hourly_sentiment_stream` deduplicates the same way and keeps hourly
-  counts keyed by send hour, so late requests update the hour they were
-  sent in.
+* :func:`score_stream` appends scored rows, each request once. Redelivered
+  requests are recognised by an index of all ids seen (:class:`SeenRequests`),
+  however late they come.
+* :func:`hourly_sentiment_stream` counts each request once in the same way and
+  keeps hourly counts keyed by send hour, so late requests update the hour they
+  were sent in.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ from pyspark.sql.types import StructType
 
 from textlens.operators import scoring as sc
 from textlens.operators.cleaning import clean_tweets_effective, clean_tweets_full
+from textlens.operators.models import path_exists
 from textlens.schemas import LABELLED_TWEETS, SCORE_REQUESTS
 from textlens.sources.delimited import WRITE_OPTIONS
 
-DEDUP_DELAY = "3 days"
-
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,9 +77,30 @@ def clean_full_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _start(writer, available_now, wait)
 
 
-def _unique_requests(stream: DataFrame) -> DataFrame:
-    """First arrival of each request_id; copies carry the same received_at."""
-    return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["request_id", "received_at"])
+class SeenRequests:
+    """The ids of all requests that earlier batches of a stream brought, in shared storage.
+
+    Copies of a request carry the same ``received_at``, so ids are stored by its
+    day and a batch reads only the days that occur in it: usually one or two,
+    whatever the age of the stream. Every batch has its own folder, replaced when
+    it is replayed after a restart, and looks only at batches before it.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch whose request came in no earlier batch, one for each request."""
+        spark = batch.sparkSession
+        dated = batch.dropDuplicates(["request_id"]).withColumn("seen_day", F.date_format("received_at", "yyyy-MM-dd"))
+        if path_exists(spark, self.folder):
+            days = [r[0] for r in dated.select("seen_day").distinct().collect()]
+            seen = spark.read.schema("request_id long, batch_id long, seen_day string").parquet(self.folder)
+            seen = seen.where((F.col("batch_id") < batch_id) & F.coalesce("seen_day", F.lit("")).isin([d or "" for d in days]))
+            dated = dated.join(seen.select("request_id"), "request_id", "left_anti")
+        ids = dated.select("request_id", "seen_day")
+        ids.write.mode("overwrite").partitionBy("seen_day").parquet(f"{self.folder}/batch_id={batch_id}")
+        return dated.drop("seen_day")
 
 
 SCORED_COLUMNS = ("request_id", "client_id", "received_at", "masked", "logits", "scores", "predicted")
@@ -96,10 +116,11 @@ def score_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     folder, overwritten if the batch is replayed after a restart. Weight tables
     of any size take this way, so a table may grow between two runs.
     """
-    requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
+    requests = read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger)
+    seen = SeenRequests(f"{checkpoint}/seen_requests")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = sc.score_texts(batch, scorer).select(*SCORED_COLUMNS)
+        scored = sc.score_texts(seen.first_arrivals(batch, batch_id), scorer).select(*SCORED_COLUMNS)
         scored.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -132,10 +153,11 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
     overwritten if the batch is replayed after a restart; :func:`read_hourly`
     sums them. Readers never see a table that is being replaced.
     """
-    requests = _unique_requests(read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger))
+    requests = read_stream(spark, source, SCORE_REQUESTS, file_glob, max_files_per_trigger)
+    seen = SeenRequests(f"{checkpoint}/seen_requests")
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partial = _hour_counts(sc.score_texts(batch, scorer))
+        partial = _hour_counts(sc.score_texts(seen.first_arrivals(batch, batch_id), scorer))
         partial.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = requests.writeStream.foreachBatch(write_partials).option("checkpointLocation", checkpoint)
