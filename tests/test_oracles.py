@@ -23,6 +23,7 @@ CASES = [
     (corpus.length_stats_by_label, corpus.LENGTH_STATS_BY_LABEL_SQL),
     (corpus.corpus_concat, corpus.CORPUS_CONCAT_SQL),
     (corpus.agreement_histogram, corpus.AGREEMENT_HISTOGRAM_SQL),
+    (corpus.consolidate_labels, corpus.CONSOLIDATE_LABELS_SQL),
     (scoring.evaluate_predictions, scoring.EVALUATE_PREDICTIONS_SQL),
     (scoring.confusion_counts, scoring.CONFUSION_COUNTS_SQL),
     (scoring.logit_probabilities, scoring.LOGIT_PROBABILITIES_SQL),

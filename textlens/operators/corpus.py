@@ -246,3 +246,24 @@ def cast_failures(df: DataFrame, targets: Sequence[tuple[str, str]]) -> DataFram
             F.lit(name).alias("column_name"), F.lit(type_name(types[name])).alias("data_type"), F.lit(target).alias("target_type"),
             F.col(f"n{i}").alias("non_null"), F.col(f"f{i}").alias("failed")))
     return df.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def consolidate_labels(valid: DataFrame) -> DataFrame:
+    """One row per distinct text with the label that most annotators chose; null if several share the most votes.
+
+    A row stands for three annotators, of whom ``agreement`` chose its label. Rows
+    equal in id, text, label and votes count once. ``agreement`` becomes the
+    winners' share of all annotators of the text.
+    """
+    votes = F.round(F.col("agreement") * 3).cast("int")
+    rated = valid.select("tweet_id", "safe_text", "label", votes.alias("votes")).distinct()
+    by_label = rated.groupBy("safe_text", "label").agg(
+        F.min("tweet_id").alias("tweet_id"), F.sum("votes").alias("votes"), F.count(F.lit(1)).alias("ratings"))
+    # Of equal votes the largest and the smallest label differ unless one label has them all.
+    most, least = (F.max(F.struct("votes", (F.col("label") * sign).alias("label"))) for sign in (1, -1))
+    texts = by_label.groupBy("safe_text").agg(
+        F.min("tweet_id").alias("tweet_id"), F.sum("ratings").alias("ratings"), most.alias("most"), least.alias("least"))
+    return texts.select(
+        "tweet_id", "safe_text",
+        F.when(F.col("most.label") == -F.col("least.label"), F.col("most.label")).alias("label"),
+        (F.col("most.votes") / (3 * F.col("ratings"))).alias("agreement"), "ratings")

@@ -130,6 +130,26 @@ def cross_validate(rows: DataFrame, settings: ModelSettings, folds: int) -> Data
     return reduce(DataFrame.unionByName, parts).select("tweet_id", "labels", "fold", "predicted", "probability")
 
 
+class TermShares:
+    """A trained classifier as a table of term weights, for :func:`textlens.operators.scoring.token_attribution`.
+
+    Logits are linear in the counts of terms, so a term's share is what a text of
+    this one term gets beyond the intercept. It comes from the model's own stages,
+    whatever their features; ``terms`` has the terms of interest, without copies.
+    """
+
+    def __init__(self, model: PipelineModel, terms: DataFrame):
+        # The first stage prepares texts and splits them.
+        self.stages = PipelineModel(model.stages[1:])
+        self.bias = model.stages[-1].interceptVector.toArray().tolist()
+        self.terms = terms
+
+    def term_weights(self) -> DataFrame:
+        scored = self.stages.transform(self.terms.select("term", F.array("term").alias("tokens")))
+        logits = vector_to_array("rawPrediction")
+        return scored.select("term", *[(logits[c] - b).alias(f"__w{c}") for c, b in enumerate(self.bias)])
+
+
 def score_texts(model: PipelineModel, df: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """Named class probabilities per row; NULL text gives NULL predicted and scores."""
     scored = predict(model, df.withColumn(TEXT_COL, F.col(text_col)), keep + [TEXT_COL])

@@ -137,6 +137,19 @@ def _score_distinct(rows: DataFrame, scorer: LinearScorer) -> DataFrame:
     return score_texts(keyed, scorer, key="__row_id").drop("__row_id")
 
 
+def annotation_queue(requests: DataFrame, labelled: DataFrame, scorer: LinearScorer) -> DataFrame:
+    """Masked request texts that no labelled row has, with their requests and the scorer's confidence.
+
+    Equal texts are counted first and scored once. Texts of white space only are left out.
+    """
+    known = labelled.where(F.col("label").isNotNull() & ~F.isnan("label")).select(
+        tx.mask_mentions_links(F.col("safe_text")).alias("text")).distinct()
+    texts = requests.select(tx.mask_mentions_links(F.col("text")).alias("text")).where(F.col("text").rlike(r"(?U)\S"))
+    counted = texts.groupBy("text").agg(F.count(F.lit(1)).alias("requests"))
+    scored = _score_distinct(counted.join(known, "text", "left_anti"), scorer)
+    return scored.select(F.col("text").alias("masked"), "requests", F.array_max(F.map_values("scores")).alias("confidence"))
+
+
 def label_noise_candidates(complete: DataFrame, scorer: LinearScorer, min_confidence: float = 0.9) -> DataFrame:
     """Labelled rows the fixed scorer assigns to another class with at least ``min_confidence``.
 

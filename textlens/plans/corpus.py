@@ -276,3 +276,21 @@ def csv_roundtrip(spark: SparkSession, sf_dir: str, location: str | None = None)
     target = qualified_uri(spark, location or scratch_path(spark, "csv-roundtrip"))
     write_delimited(corpus(spark, sf_dir), target)
     return read_delimited(spark, target, LABELLED_TWEETS)
+
+
+CONSOLIDATE_LABELS_SQL = f"""
+    WITH r AS (SELECT DISTINCT tweet_id, safe_text, label, CAST(round(agreement * 3) AS INTEGER) AS votes
+               FROM ({VALIDATE_TWEETS_SQL}) WHERE reason IS NULL),
+    l AS (SELECT safe_text, label, sum(votes) AS votes FROM r GROUP BY ALL),
+    t AS (SELECT safe_text, min(tweet_id) AS tweet_id, count(*) AS ratings FROM r GROUP BY safe_text),
+    m AS (SELECT safe_text, votes, min(label) AS low, max(label) AS high FROM l
+          WHERE (safe_text, votes) IN (SELECT (safe_text, max(votes)) FROM l GROUP BY safe_text) GROUP BY ALL)
+    SELECT tweet_id, safe_text, CASE WHEN low = high THEN low END AS label,
+           votes / (3.0 * ratings) AS agreement, ratings
+    FROM t JOIN m USING (safe_text)
+"""
+
+
+def consolidate_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per distinct post text with the label most annotators chose, so no text is trained under two labels."""
+    return C.consolidate_labels(validate_tweets(spark, sf_dir).where("reason IS NULL"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.functions import text as tx
 from textlens.operators import models as M
+from textlens.operators import scoring as SC
 from textlens.operators.checkpoints import train_with_checkpoints as _train_with_checkpoints
 from textlens.operators.ordering import seeded_positions
 from textlens.plans.cleaning import clean_tweets_effective
@@ -137,13 +140,25 @@ def model_roundtrip(spark: SparkSession, sf_dir: str, model_path: str | None = N
     return both.select("tweet_id", "predicted", "probability", same.alias("same"))
 
 
-def score_requests_trained(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every distinct request with a saved classifier whose preparation masks mentions and links."""
+def request_model(spark: SparkSession, sf_dir: str, model_path: str | None) -> PipelineModel:
+    """The classifier saved at ``model_path``; fitted and saved first if there is none."""
     path = model_path or scratch_path(spark, "request-model")
     if not M.model_exists(spark, path):
         train, _ = prepared_splits(spark, sf_dir)
         M.save(M.fit(train, DEFAULT_SETTINGS), path)
-    model = M.load(path)
+    return M.load(path)
+
+
+def trained_token_attribution(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """How much each word of a request changes the probability of the class that the saved classifier predicts."""
+    requests = SC.unique_requests(read_table(spark, sf_dir, "score_requests", spread=True))
+    words = requests.select(F.explode(SC.scoring_tokens(tx.mask_mentions_links(F.col("text")))).alias("term")).distinct()
+    return SC.token_attribution(requests, M.TermShares(request_model(spark, sf_dir, model_path), words))
+
+
+def score_requests_trained(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every distinct request with a saved classifier whose preparation masks mentions and links."""
+    model = request_model(spark, sf_dir, model_path)
     reqs = read_table(spark, sf_dir, "score_requests").dropDuplicates(["request_id"])
     return M.score_texts(model, reqs, ["request_id", "client_id"], text_col="text")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textlens.operators import scoring as SC
 from textlens.operators import terms as TM
 from textlens.plans.corpus import complete
+from textlens.session import scratch_path
 from textlens.sources.tables import read_table
 
 
@@ -156,3 +157,11 @@ def vocabulary_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.explode_outer(SC.scoring_tokens(SC.tx.mask_mentions_links(F.col("safe_text")))).alias("token")
     ).where(F.col("token").isNotNull())
     return SC.vocabulary_drift(requests(spark, sf_dir), corpus_tokens)
+
+
+def annotation_queue(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Request texts that nobody has labelled yet, written in order of the scorer's confidence, least sure first."""
+    target = output or scratch_path(spark, "annotation-queue")
+    queue = SC.annotation_queue(requests(spark, sf_dir), read_table(spark, sf_dir, "labelled_tweets"), scorer(spark, sf_dir))
+    queue.orderBy("confidence", "masked").write.parquet(target)
+    return spark.read.parquet(target)

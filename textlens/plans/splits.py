@@ -9,6 +9,7 @@ from textlens.functions import bpe
 from textlens.functions.wordpiece import Vocabulary
 from textlens.operators import encoding as EN
 from textlens.operators import ordering as OR
+from textlens.operators.batching import training_batches
 from textlens.plans.cleaning import clean_tweets_effective
 from textlens.schemas import CLEANED_TWEETS
 from textlens.session import materialize, scratch_path
@@ -103,6 +104,12 @@ def build_training_table(spark: SparkSession, sf_dir: str, max_len: int = 512) -
     return EN.training_table(ranked_split(spark, sf_dir), vocabulary(spark, sf_dir), max_len, SHUFFLE_SEED, copies_col="copies")
 
 
+def build_training_batches(spark: SparkSession, sf_dir: str, size: int = 8, max_len: int = 512) -> DataFrame:
+    """The training table in batches of similar length, padded only to the longest row of each batch."""
+    table = build_training_table(spark, sf_dir, max_len)
+    return training_batches(table, size, SHUFFLE_SEED, vocabulary(spark, sf_dir).pad)
+
+
 def train_wordpiece_vocab(spark: SparkSession, sf_dir: str, size: int = 2500) -> DataFrame:
     """A WordPiece vocabulary of ``size`` tokens learned from the cleaned corpus's word counts."""
     return EN.train_wordpiece_vocab(_cleaned_spread(spark, sf_dir), size)
