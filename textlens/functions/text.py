@@ -14,16 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from textlens.functions import patterns as P
+from textlens.functions.phrases import is_word_character
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _is_word_char(ch: str) -> bool:
-    return ch.isalnum() or ch == "_"
-
-
 def whole_word_pattern(forms: Iterable[str], ignore_case: bool = True) -> str:
     """A pattern matching any of ``forms`` as a whole word, longest form first.
 
@@ -32,8 +29,8 @@ def whole_word_pattern(forms: Iterable[str], ignore_case: bool = True) -> str:
     instead, and one ending with another character a look-ahead.
     """
     def bounded(form: str) -> str:
-        start = "\\b" if _is_word_char(form[0]) else "(?<!\\w)"
-        end = "\\b" if _is_word_char(form[-1]) else "(?!\\w)"
+        start = "\\b" if is_word_character(form[0]) else "(?<!\\w)"
+        end = "\\b" if is_word_character(form[-1]) else "(?!\\w)"
         return f"{start}{re.escape(form)}{end}"
 
     alternatives = "|".join(bounded(f) for f in sorted(set(forms), key=lambda s: (-len(s), s)) if f)

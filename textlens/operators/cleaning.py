@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions import text as tx
+from textlens.functions.phrases import replacing_udf
 from textlens.operators.corpus import complete_rows
 
 
@@ -63,27 +64,10 @@ def extract_emojis(raw: DataFrame) -> DataFrame:
 def canonical_synonyms(complete: DataFrame, groups: DataFrame, text_col: str = "safe_text") -> DataFrame:
     """Replace whole-word variants (any case) by their canonical word, counting replacements.
 
-    One regular expression tries the variants longest first at each position
-    and otherwise consumes a word run or a non-word run; matched pieces are
-    mapped through a small map literal. Scanning is left to right and
-    replaced text is never rescanned. Rows without any variant skip the split.
+    The longest variant at a place counts. Scanning is left to right and replaced
+    text is never rescanned. One pass over a text serves a variant table of any length.
     """
-    rows = groups.select("variant", "canonical").collect()
-    mapping = {r["variant"].lower(): r["canonical"] for r in rows}
-    if not mapping:
-        return complete.select("tweet_id", F.col(text_col).alias("text"), F.lit(0).alias("replacements"))
-    variant_re = tx.whole_word_pattern(mapping)
-    word_chars_only = all(v[:1].isalnum() and v[-1:].isalnum() for v in mapping)
-    rest = r"\w+|\W+" if word_chars_only else r"\w+|\W"
-    pieces_re = f"{variant_re}|(?U){rest}"
-    lookup = F.create_map(*[x for k in sorted(mapping) for x in (F.lit(k), F.lit(mapping[k]))])
-    text = F.col(text_col)
-    pieces = F.regexp_extract_all(text, F.lit(pieces_re), 0)
-    mapped = F.transform(pieces, lambda p: F.coalesce(F.element_at(lookup, F.lower(p)), p))
-    hits = F.size(F.filter(pieces, lambda p: F.element_at(lookup, F.lower(p)).isNotNull()))
-    has_variant = text.rlike(variant_re)
-    return complete.select(
-        "tweet_id",
-        F.when(has_variant, F.array_join(mapped, "")).otherwise(text).alias("text"),
-        F.when(has_variant, hits).otherwise(F.lit(0)).cast("int").alias("replacements"),
-    )
+    rows = groups.select("variant", "canonical").dropna().orderBy("variant").collect()
+    mapping = {r["variant"]: r["canonical"] for r in rows}
+    found = replacing_udf(complete.sparkSession, mapping)(F.col(text_col))
+    return complete.select("tweet_id", found.alias("found")).select("tweet_id", "found.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import scores as S
 from textlens.functions import text as tx
+from textlens.functions.phrases import fold, mentions_udf
 from textlens.session import materialize
 
 BIAS_TERM = "[BIAS]"
@@ -260,11 +261,16 @@ def topic_trend(scored: DataFrame, topics: dict[str, list[str]]) -> DataFrame:
     ``topics`` maps a topic to the words that mark it, matched whole and in any
     case. A request counts once in every topic that it mentions.
     """
-    found = [F.when(F.col("masked").rlike(tx.whole_word_pattern(words)), F.lit(topic)) for topic, words in sorted(topics.items())]
+    by_word: dict[str, list[str]] = {}
+    for topic, words in topics.items():
+        for word in words:
+            by_word.setdefault(fold(word), []).append(topic)
+    found = mentions_udf(scored.sparkSession, by_word)(F.col("masked"))
     sent = F.coalesce("sent_at", "received_at")
     mentions = scored.where(F.col("predicted").isNotNull()).select(
-        F.explode(F.array_compact(F.array(*found).cast("array<string>"))).alias("group_name"),
-        F.date_from_unix_date(F.floor(F.unix_seconds(sent) / 86400).cast("int")).alias("day"), "predicted")
+        found.alias("topics"),
+        F.date_from_unix_date(F.floor(F.unix_seconds(sent) / 86400).cast("int")).alias("day"), "predicted",
+    ).select(F.explode("topics").alias("group_name"), "day", "predicted")
     p = F.col("predicted")
     daily = mentions.groupBy("group_name", "day").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(p == 0).alias("negative"),
