@@ -3,15 +3,17 @@
 Texts are pre-split in the JVM into words (letters, digits or other runs,
 each with an optional leading space, contractions apart). A word is its
 UTF-8 bytes, each shown as one printable symbol, so every text is encodable
-and no unknown token is needed. Merges are learned by Spark jobs (see
-``operators.encoding.train_bpe_merges``); applying them to a word is a short
-loop that runs in an Arrow-batched pandas UDF with a per-batch word cache.
+and no unknown token is needed. Merges come from vocabulary tables or are
+learned by Spark jobs (see ``operators.encoding.train_bpe_merges``); they are
+applied in an Arrow-batched pandas UDF with a word cache.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,43 +82,78 @@ def merge_pattern(left: str, right: str) -> str:
 
 
 def apply_merges(word: str, ranks: dict, symbols: list[str]) -> list[str]:
-    """Merge a word's byte symbols, always the lowest-ranked adjacent pair first."""
-    parts = [symbols[b] for b in word.encode("utf-8")]
-    while len(parts) > 1:
-        best, best_rank = None, None
-        for i in range(len(parts) - 1):
-            r = ranks.get((parts[i], parts[i + 1]))
-            if r is not None and (best_rank is None or r < best_rank):
-                best, best_rank = (parts[i], parts[i + 1]), r
-        if best is None:
-            break
-        merged, i = [], 0
-        while i < len(parts):
-            if i < len(parts) - 1 and (parts[i], parts[i + 1]) == best:
-                merged.append(parts[i] + parts[i + 1])
-                i += 2
-            else:
-                merged.append(parts[i])
-                i += 1
-        parts = merged
-    return parts
+    """Merge a word's byte symbols, always the lowest-ranked adjacent pair first, of equal ones the leftmost.
+
+    Symbols are linked to their neighbours and pairs wait in a queue by rank, so a
+    merge looks only at the two pairs it creates and a long word takes little more
+    than its length in time.
+    """
+    parts: list[str | None] = [symbols[b] for b in word.encode("utf-8")]
+    n = len(parts)
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    queue: list[tuple[int, int, str, str]] = []
+
+    def offer(i: int) -> None:
+        if i >= 0 and after[i] < n:
+            pair = parts[i], parts[after[i]]
+            if pair in ranks:
+                heapq.heappush(queue, (ranks[pair], i, *pair))
+
+    for i in range(n - 1):
+        offer(i)
+    while queue:
+        _, i, left, right = heapq.heappop(queue)
+        j = after[i]
+        # A pair is out of date once another merge has taken one of its symbols.
+        if parts[i] != left or j >= n or parts[j] != right:
+            continue
+        parts[i], parts[j] = left + right, None
+        after[i] = after[j]
+        if after[j] < n:
+            before[after[j]] = i
+        offer(before[i])
+        offer(i)
+    return [p for p in parts if p is not None]
+
+
+def decode_ids(ids: list[int], tokens: dict[int, str], symbols: list[str]) -> str:
+    """The text that ``ids`` stand for, special tokens left out."""
+    values = {s: b for b, s in enumerate(symbols)}
+    joined = "".join(tokens[i] for i in ids if tokens[i] not in SPECIAL_IDS)
+    return bytes(values[c] for c in joined).decode("utf-8")
 
 
 class BpeModel:
-    """Learned merges in rank order, with the token ids they imply."""
+    """Merges in rank order, the symbol of each byte value and the token ids.
 
-    def __init__(self, spark, merges: list[tuple[str, str]]):
+    Without ``symbols`` and ``vocab`` they are the ones that the merges imply. A
+    vocabulary table must number the special tokens as ``SPECIAL_IDS`` does.
+    """
+
+    def __init__(self, spark, merges: list[tuple[str, str]], symbols: list[str] | None = None,
+                 vocab: dict[str, int] | None = None):
         ship_package(spark)
         self.merges = list(merges)
-        self.symbols = byte_symbols()
-        vocab = {s: FIRST_BYTE_ID + b for b, s in enumerate(self.symbols)}
-        for rank, (a, b) in enumerate(self.merges):
-            vocab.setdefault(a + b, FIRST_MERGE_ID + rank)
+        self.symbols = symbols or byte_symbols()
+        if vocab is None:
+            vocab = {s: FIRST_BYTE_ID + b for b, s in enumerate(self.symbols)}
+            for rank, (a, b) in enumerate(self.merges):
+                vocab.setdefault(a + b, FIRST_MERGE_ID + rank)
+        elif any(vocab.get(token) != i for token, i in SPECIAL_IDS.items()):
+            raise ValueError(f"the vocabulary must have {SPECIAL_IDS}")
         self.vocab = vocab
         self.broadcast = spark.sparkContext.broadcast(
             ({pair: rank for rank, pair in enumerate(self.merges)}, self.symbols, vocab)
         )
 
+    @classmethod
+    def from_tables(cls, bytes_table: DataFrame, merges: DataFrame, vocab: DataFrame) -> BpeModel:
+        """The model that three lookup tables state: byte symbols, ranked merges and numbered tokens."""
+        symbols = {r["byte"]: r["symbol"] for r in bytes_table.collect()}
+        pairs = [(r["left"], r["right"]) for r in merges.orderBy("rank").collect()]
+        ids = {r["token"]: int(r["token_id"]) for r in vocab.collect()}
+        return cls(merges.sparkSession, pairs, [symbols[b] for b in range(256)], ids)
+
     def ids_udf(self):
         """pandas UDF: array of words -> array of token ids."""
         bc = self.broadcast
@@ -135,7 +172,7 @@ class BpeModel:
                 for w in ws:
                     got = cache.get(w)
                     if got is None:
-                        got = cache[w] = [vocab[p] for p in apply_merges(w, ranks, symbols)]
+                        got = cache[w] = [vocab.get(p, SPECIAL_IDS[UNK]) for p in apply_merges(w, ranks, symbols)]
                     out.extend(got)
                 return out
 

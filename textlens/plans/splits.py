@@ -118,8 +118,21 @@ def train_wordpiece_vocab(spark: SparkSession, sf_dir: str, size: int = 2500) ->
 BPE_SHUFFLE_SEED = 50
 
 
-def build_training_table_bpe(spark: SparkSession, sf_dir: str, max_len: int = 512, n_merges: int = 512) -> DataFrame:
-    """The byte-level BPE training table: merges learned from the train split, ids between <s> and </s>."""
+def bpe_model(spark: SparkSession, sf_dir: str) -> bpe.BpeModel:
+    """The byte-level vocabulary stored with the tables."""
+    return bpe.BpeModel.from_tables(*[read_table(spark, sf_dir, name) for name in ("bpe_bytes", "bpe_merges", "bpe_vocab")])
+
+
+def build_training_table_bpe(spark: SparkSession, sf_dir: str, max_len: int = 512, n_merges: int | None = None) -> DataFrame:
+    """The byte-level BPE training table, ids between <s> and </s>.
+
+    Ids are those of the stored vocabulary. With ``n_merges`` that many merges are
+    learned from the train split instead.
+    """
     rows = ranked_split(spark, sf_dir)
-    merges = EN.train_bpe_merges(rows.where(F.col("split") == "train"), n_merges, copies_col="copies")
-    return EN.training_table_bpe(rows, bpe.BpeModel(spark, merges), max_len, BPE_SHUFFLE_SEED, copies_col="copies")
+    if n_merges is None:
+        model = bpe_model(spark, sf_dir)
+    else:
+        train = rows.where(F.col("split") == "train")
+        model = bpe.BpeModel(spark, EN.train_bpe_merges(train, n_merges, copies_col="copies"))
+    return EN.training_table_bpe(rows, model, max_len, BPE_SHUFFLE_SEED, copies_col="copies")

@@ -63,6 +63,14 @@ WORDPIECE_VOCAB = T.StructType(
     [T.StructField("token_id", T.IntegerType()), T.StructField("token", T.StringType())]
 )
 
+BPE_BYTES = T.StructType([T.StructField("byte", T.LongType()), T.StructField("symbol", T.StringType())])
+
+BPE_MERGES = T.StructType(
+    [T.StructField("rank", T.LongType()), T.StructField("left", T.StringType()), T.StructField("right", T.StringType())]
+)
+
+BPE_VOCAB = T.StructType([T.StructField("token_id", T.LongType()), T.StructField("token", T.StringType())])
+
 STOP_WORDS = T.StructType([T.StructField("word", T.StringType())])
 
 SYNONYM_GROUPS = T.StructType(
@@ -99,6 +107,9 @@ TABLES = {
     "eval_logits": EVAL_LOGITS,
     "train_log": TRAIN_LOG,
     "wordpiece_vocab": WORDPIECE_VOCAB,
+    "bpe_bytes": BPE_BYTES,
+    "bpe_merges": BPE_MERGES,
+    "bpe_vocab": BPE_VOCAB,
     "stop_words": STOP_WORDS,
     "synonym_groups": SYNONYM_GROUPS,
     "hashtag_exclusions": HASHTAG_EXCLUSIONS,
