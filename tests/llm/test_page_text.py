@@ -1,6 +1,10 @@
 """Main text of pages, with every kind of branch that doesn't belong to it."""
 
-from textlens.llm.html_text import main_text
+import time
+
+import pytest
+
+from textlens.llm.html_text import Page, main_text
 
 # Made up: a page with each kind of surrounding, unclosed elements and character references.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class=home>
@@ -44,3 +48,40 @@ def test_articles_stay_on_a_site_of_copies(spark):
     got = {r.page_id: r.main_text for r in main_text(pages).collect()}
     want = {f"{name} {i}": story(i) for name in layouts for i in range(100)} | {f"copies {i}": "Copy" for i in range(9)}
     assert got == want | {f"wrapped {i}": f"Same\n\n{i}" for i in range(9)}
+
+
+def blocks(source: str) -> list[str]:
+    return [b["text"] for b in Page(source).article()[1]]
+
+
+# Made-up pages whose wrappers carry telling names, or whose markup is unusual.
+@pytest.mark.parametrize("source,text", [
+    ('<body class="home no-sidebar"><article><p>Story', ["Story"]),
+    ('<main class="content has-comments"><p>Story', ["Story"]),
+    ('<form id="aspnetForm"><article><p>Story', ["Story"]),
+    ('<form id="aspnetForm"><div class="top-nav">Home</div><div><p>A long story in a page without article', ["A long story in a page without article"]),
+    ('<article class="post ad-free"><p>Story', ["Story"]),
+    ('<article><section id="related-work"><h2>Related work</h2>…</section><p>C', ["Related work", "…", "C"]),
+    ('<p>One <svg class="i"/> two</p><p>Three</p>', ["One two", "Three"]),
+    ("<p title=it's>Hello, don't worry</p><p>Next</p>", ["Hello, don't worry", "Next"]),
+    ('<article>Story</article><ol class="comment-list"><li><article>Nice</article></ol>', ["Story"]),
+    ('<nav>Home</nav><footer>End</footer>', []),
+    ('<p>1 < 2 <3</p><p>Cut <a href="x', ["1 < 2 <3", 'Cut <a href="x']),
+])
+def test_wrappers_and_unusual_markup(source, text):
+    assert blocks(source) == text
+
+
+@pytest.mark.parametrize("part", ["<p ", '<p a=">" ', "<b><p>", "<div>", "<svg>", "<li>", "<!-- "])
+def test_broken_markup_takes_linear_time(part):
+    started = time.monotonic()
+    blocks(part * (300_000 // len(part)))
+    assert time.monotonic() - started < 10
+
+
+def test_menu_without_a_telling_name_is_removed(spark):
+    # Made up: the menu is longer than the stories, and columns have names that the operator uses itself.
+    menu = "<ul class=x7><li>Home<li>World news<li>Weather</ul>"
+    rows = [(i, f"http://plain.example/{i}", f"<body>{menu}<div class=y2><p>Story {i}</p></div>", "h", [1]) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, removed array<int>")
+    assert {r.page_id: r.main_text for r in main_text(pages.repartition(3)).collect()} == {i: f"Story {i}" for i in range(12)}

@@ -118,7 +118,7 @@ def section_token_counts(spark: SparkSession, tables_dir: str, tokenizers: str |
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page, without menus, adverts and whatever else a site repeats around it."""
-    found = main_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    found = main_text(read(spark, tables_dir, "pages"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
 
 
