@@ -5,7 +5,7 @@ import os
 import tiktoken
 
 from textlens.llm.licenses import license_notices
-from textlens.llm.token_counts import PATTERN, read_ranks, section_tokens
+from textlens.llm.token_counts import PATTERN, Counter, read_ranks, section_tokens
 
 
 def test_tokens_belong_to_the_section_they_begin_in(spark):
@@ -85,3 +85,12 @@ modification, are permitted provided that the following conditions are met:
     }
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.text: [n.license for n in r.notices] for r in license_notices(docs).collect()} == texts
+
+
+def test_very_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    counter = Counter(read_ranks(path))
+    for text in ("a" + " " * 20_000 + "b", "x\n" + "\n\t " * 9000, " " * 12_000):
+        assert counter.encode(text) == counter.encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 5_000_000 + "b")], "doc_id long, text string")
+    assert section_tokens(docs, path).first().n_bytes == 5_000_002

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from textlens.llm.names import unused_name
 from textlens.session import materialize, ship_package
 
 PORTION_WORDS = 200_000
@@ -168,21 +169,22 @@ def portions(items: DataFrame, text: str, item_id: str) -> Iterator[list[tuple[s
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id"
+    docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text", item_id: str = "item_id", output: str = "found"
 ) -> DataFrame:
-    """``docs`` with a struct column ``found``, which replaces one of that name.
+    """``docs`` with a struct column ``output``, which replaces one of that name.
 
-    ``found`` holds ``n_words``, ``n_hit`` (words inside windows), ``item_ids``
+    It holds ``n_words``, ``n_hit`` (words inside windows), ``item_ids``
     (as sorted strings) and ``spans``: ``first`` and ``last`` word, and ``start``
     and ``end`` character (end exclusive) of each stretch of hit words. Null and
     empty texts have no words. Items without words match nothing, and items of
-    equal text are all reported; without items nothing is found.
+    equal text are all reported; without items nothing is found. Rows are
+    independent, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    docs = docs.withColumn("found", F.lit(None).cast(FOUND))
+    docs = docs.withColumn(output, F.lit(None).cast(FOUND))
     for number, portion in enumerate(portions(items, text, item_id)):
         automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(portion, window))
-        docs = (materialize(docs) if number else docs).withColumn("found", _search(automaton, F.col(text), F.col("found")))
+        docs = (materialize(docs) if number else docs).withColumn(output, _search(automaton, F.col(text), F.col(output)))
     return docs
 
 
@@ -206,9 +208,10 @@ def remove_contamination(
     From the others, spans of more than ``max_span_words`` words are removed.
     Documents without hits stay exactly as they are, nulls included.
     """
-    found = find_contamination(docs, items, window, text)
-    kept = found.where("found.n_hit <= found.n_words * %r" % float(max_coverage))
-    spans = F.filter("found.spans", lambda s: s["last"] - s["first"] + 1 > max_span_words)
+    column = unused_name(docs, "found")
+    found = F.col(column)
+    kept = find_contamination(docs, items, window, text, output=column).where(found["n_hit"] <= found["n_words"] * float(max_coverage))
+    spans = F.filter(found["spans"], lambda s: s["last"] - s["first"] + 1 > max_span_words)
 
     def between(i: Column) -> Column:
         start = F.when(i > 0, F.get(spans, i - 1)["end"]).otherwise(0).cast("int")

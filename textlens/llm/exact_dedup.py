@@ -3,8 +3,8 @@
 Each input partition makes a run: its distinct text digests, each with its
 copies counted and the identifier to keep. Partitions then exchange runs in
 rounds, ``fan_in`` runs meeting in one at each, until one run spans the table.
-A run stays spread over the cluster by digest, and equal texts collapse before
-every exchange, so a text that fills a third of the table travels as one row
+A run stays spread over the cluster by digest (Spark's grouping hashes digests, so
+runs needn't be sorted), and equal texts collapse before every exchange, so a text that fills a third of the table travels as one row
 for each partition and never gathers in one task.
 
 Everything is expressed with DataFrame functions. Texts themselves are read
@@ -20,20 +20,17 @@ from textlens.session import materialize
 
 
 def merge_runs(runs: DataFrame, fan_in: int, keep: str) -> DataFrame:
-    """One round: runs whose numbers agree after division by ``fan_in`` become one, sorted by digest.
+    """One round: runs whose numbers agree after division by ``fan_in`` become one.
 
     Of equal digests the kept identifier is the best of those merged. Texts
     count as equal only if their lengths agree as well as their digests.
     """
     best = F.max if keep == "largest" else F.min
-    return (
-        runs.groupBy(F.floor(F.col("run") / fan_in).alias("run"), "digest", "n_bytes")
-        .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        .sortWithinPartitions("run", "digest")
-    )
+    return runs.groupBy(F.floor(F.col("run") / fan_in).alias("run"), "digest", "n_bytes").agg(
+        best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
-def duplicate_groups(digests: DataFrame, partitions: int, fan_in: int = 64, keep: str = "largest") -> DataFrame:
+def duplicate_groups(digests: DataFrame, partitions: int, fan_in: int = 8, keep: str = "largest") -> DataFrame:
     """Texts that occur more than once: ``digest``, ``n_bytes``, ``keep_id`` and ``group_size``.
 
     ``digests`` has ``run`` (the partition a row came from), ``digest``,
@@ -47,7 +44,7 @@ def duplicate_groups(digests: DataFrame, partitions: int, fan_in: int = 64, keep
 
 
 def exact_duplicates(
-    docs: DataFrame, text: str | Column = "text", doc_id: str = "doc_id", keep: str = "largest", fan_in: int = 64
+    docs: DataFrame, text: str | Column = "text", doc_id: str = "doc_id", keep: str = "largest", fan_in: int = 8
 ) -> DataFrame:
     """For each row of ``docs``, which row of equal text stays.
 

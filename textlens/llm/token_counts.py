@@ -12,6 +12,7 @@ Sections are the text's lines; a line's break belongs to it.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from pyspark.sql.functions import arrow_udf
 from textlens.session import ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's look-ahead overflows the stack on very long white space. Such a run is one piece but for its last character.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{10000}}{SPACE}*+")
 SECTIONS = "array<struct<n_bytes:long,n_tokens:long,n_crossing:long>>"
 SECTIONS_ARROW = pa.list_(pa.struct([(n, pa.int64()) for n in ("n_bytes", "n_tokens", "n_crossing")]))
 
@@ -33,13 +37,23 @@ class Counter:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.one_piece = tiktoken.Encoding("one piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self.lengths[i] = len(token)
 
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self.encoding.encode_ordinary(text[at : run.start()])
+            ids += self.one_piece.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:])
+
     def sections(self, text: str) -> list[dict[str, int]]:
         data = np.frombuffer(text.encode(), np.uint8)
-        ends = np.cumsum(self.lengths[self.encoding.encode_ordinary(text)])
+        ends = np.cumsum(self.lengths[self.encode(text)])
         starts = np.r_[0, ends[:-1]] if len(ends) else ends
         bounds = np.unique(np.r_[0, np.flatnonzero(data == 10) + 1, len(data)])
         if len(bounds) < 2:
@@ -61,7 +75,9 @@ def section_tokens(docs: DataFrame, ranks: str, text: str = "text", doc_id: str
 
     ``ranks`` is the path of a vocabulary in tiktoken's format, read here and
     sent to the executors. ``n_crossing`` is 1 if a counted token runs on into
-    the next section. Null and empty texts have one empty section.
+    the next section. Null and empty texts have one empty section. Rows are
+    independent, an empty table gives an empty result, and other columns are not
+    carried over.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))

@@ -176,16 +176,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: t
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (3_000, 1_500), text: str = "text") -> ToxicityModel:
     """Fit on at most ``per_class`` ordinary and toxic documents of ``docs`` that ``labels`` (doc_id, toxic) covers."""
-    sample, share = labelled_sample(docs, labels, "toxic", per_class)
-    rows = sample.select("labelled_id", F.col(text).alias("text"), "label").collect()
+    sample, share = labelled_sample(docs.select("doc_id", F.col(text).alias("text")), labels, "toxic", per_class)
+    rows = sample.select("labelled_id", "text", "label").collect()
     rows.sort(key=lambda r: (xxhash.xxh64_intdigest(str(r.labelled_id)), r.text or ""))
     return fit_toxicity([r.text for r in rows], [r.label == 1 for r in rows], share)
 
 
-def toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "text") -> DataFrame:
-    """``docs`` with the probability ``toxicity`` that each whole text is toxic; null and empty texts get the base rate's score.
+def toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "text", output: str = "toxicity") -> DataFrame:
+    """``docs`` with the probability that each whole text is toxic in column ``output``, which replaces one of that name.
 
-    A column of that name is replaced. One pass, without a shuffle.
+    Null and empty texts get the base rate's score. Rows are independent, and an
+    empty table gives an empty result. One pass, without a shuffle.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -197,4 +198,4 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: str | Column = "text")
             evidence = [table.evidence(words_of(text.as_py()), shared.value.threshold) for text in batch]
             yield pa.array(shared.value.probability(np.array(evidence)))
 
-    return docs.withColumn("toxicity", score(F.col(text) if isinstance(text, str) else text))
+    return docs.withColumn(output, score(F.col(text) if isinstance(text, str) else text))
