@@ -1,7 +1,11 @@
 """A training corpus from raw documents: toxic texts out, copies out, test items out, then token ids.
 
-``run`` applies the stages in order. Each reads what the one before wrote, so a
-lost executor or a restart costs one stage at most.
+``run`` applies the stages in order, each to what the one before wrote. Run again
+with the same folder, it goes on after the last finished stage.
+
+Every stage takes documents with missing or repeated ids, null and empty texts and
+any extra columns, and returns an empty table for an empty one. All but the last
+return the columns they got.
 """
 
 from __future__ import annotations
@@ -12,33 +16,37 @@ from pyspark.sql import functions as F
 from textlens.llm.bpe import encode_texts
 from textlens.llm.decontamination import remove_contamination
 from textlens.llm.exact_dedup import exact_duplicates
+from textlens.llm.names import unused_name
 from textlens.llm.queries import read, tokenizer_file
 from textlens.llm.simhash import near_duplicates
 from textlens.llm.toxicity import learn_toxicity, toxicity
 from textlens.session import scratch_path
+from textlens.sources.tables import content_key
+from textlens.steps import Steps
 
 
-def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row in ``row_number``.
+def number_rows(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and the name of the column that holds it.
 
     Ids may be missing or repeated, so they can't tell rows apart. The numbers
     are read back from the shared folder, as computing them again may deal them
     out differently.
     """
-    path = scratch_path(spark, "numbered")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    path, number = scratch_path(spark, "numbered"), unused_name(docs, "row_number")
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), number
 
 
-def keep_rows(numbered: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``numbered`` whose ``row_number`` is in ``kept``, without their numbers."""
-    return numbered.join(kept, "row_number", "left_semi").drop("row_number")
+def keep_rows(numbered: DataFrame, number: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``numbered`` whose number is in the only column of ``kept``, without their numbers."""
+    return numbered.join(kept.toDF(number), number, "left_semi").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, finds more likely ordinary than toxic."""
     model = learn_toxicity(docs, read(spark, sf_dir, "labels"))
-    return toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    score = unused_name(docs, "toxicity")
+    return toxicity(docs, model, output=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +55,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Exactly one row of a group stays, also if ids are repeated. One without an
     id stays only if no other has one.
     """
-    numbered = number_rows(spark, docs)
+    numbered, number = number_rows(spark, docs)
     # Nulls are the smallest values.
-    key = F.struct("doc_id", "row_number")
-    found = exact_duplicates(numbered.withColumn("key", key), doc_id="key", keep="largest")
-    return keep_rows(numbered, found.where("kept").select("doc_id.row_number"))
+    key = F.struct("doc_id", F.col(number).alias("row"))
+    found = exact_duplicates(numbered.select(key.alias("key"), "text"), doc_id="key", keep="largest")
+    return keep_rows(numbered, number, found.where("kept").select("doc_id.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,10 +68,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Exactly one row of a group stays, also if ids are repeated. One without an
     id stays only if no other has one.
     """
-    numbered = number_rows(spark, docs)
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
-    groups = near_duplicates(numbered.withColumn("key", key), doc_id="key", shingle_words=3, max_distance=2)
-    return keep_rows(numbered, groups.where("doc_id = component_id").select("doc_id.row_number"))
+    numbered, number = number_rows(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(number).alias("row"))
+    groups = near_duplicates(numbered.select(key.alias("key"), "text"), doc_id="key", shingle_words=3, max_distance=2)
+    return keep_rows(numbered, number, groups.where("doc_id = component_id").select("doc_id.row"))
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,11 +98,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each result is written to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir`` and return what the last one wrote.
+
+    Results go to ``folder``. A run that was stopped continues there if it is
+    started again and the tables haven't changed. Without a folder a new one in the
+    shared folder is used.
+    """
+    steps = Steps(spark, folder or scratch_path(spark, "pipeline"))
     docs = read(spark, sf_dir, "documents")
+    # A new folder holds nothing to continue, so the tables needn't be compared.
+    before = [content_key(read(spark, sf_dir, t)) for t in ("documents", "labels", "benchmark")] if folder else []
     for name, stage in STAGES:
-        path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        written = steps.table(name.replace(" ", "-"), lambda stage=stage, docs=docs: stage(spark, docs, sf_dir), *before)
+        docs, before = steps.read(written), [written]
     return docs
