@@ -45,3 +45,36 @@ def test_each_text_stays_once_whatever_the_ids(spark, sf_small, stage, first):
     ids = {t: i for i, t in got}
     assert ids["a lone text without any number"] is None and ids["only one of these is numbered here"] == first
     assert ids["copies of it have other numbers too"] == (3 if first == 5 else 2)
+
+
+TAKEN = ["label", "toxicity", "found", "row_number", "ROW_NUMBER_", "key", "host", "removed", "n_tokens"]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_extra_columns_and_empty_tables(spark, sf_small, name, stage):
+    docs = read(spark, sf_small, "documents").where("doc_id < 60")
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in TAKEN])
+    kept = stage(spark, docs, sf_small)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert len(rows) > 30 and all(r[c] == f"{c} {r.doc_id}" for r in rows for c in TAKEN)
+    assert stage(spark, docs.limit(0), sf_small).count() == 0
+
+
+def test_stopped_run_continues(spark, sf_tiny, scratch, monkeypatch):
+    class StoppedRun(Exception):
+        pass
+
+    def stop(*_):
+        raise StoppedRun
+
+    whole = sorted(map(repr, corpus_pipeline.run(spark, sf_tiny).collect()))
+    stages = corpus_pipeline.STAGES
+    for finished in range(len(stages)):
+        # Finished stages would stop the run if it started them again.
+        again = [(n, s if i == finished else stop) for i, (n, s) in enumerate(stages)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", again)
+        if finished < len(stages) - 1:
+            with pytest.raises(StoppedRun):
+                corpus_pipeline.run(spark, sf_tiny, scratch)
+    assert sorted(map(repr, corpus_pipeline.run(spark, sf_tiny, scratch).collect())) == whole
