@@ -1,6 +1,7 @@
 """Token attribution against a token-by-token count, and license notices in made-up texts."""
 
 import os
+import time
 
 import tiktoken
 
@@ -82,11 +83,26 @@ modification, are permitted provided that the following conditions are met:
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file': ["Apache-2.0"],
         "subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
         "They summit licenses and permission to use the hall.": [],
+        "This is not released under the MIT License.": [],
+        "We compared the MIT License with the GPL version 3 in class.": [],
+        "# MIT License\n\nCopyright Acme": ["MIT"],
+        # Other words between the parts, however many, and one text right after another.
+        bsd.replace("2. Redis", "word " * 500 + "2. Redis") + "\n" + bsd + endorse: ["BSD-2-Clause", "BSD-3-Clause"],
     }
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.text: [n.license for n in r.notices] for r in license_notices(docs).collect()} == texts
 
 
+def test_notices_in_long_and_repeated_texts(spark):
+    # Made up: openings of a permission text that never goes on, and rows delivered twice.
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    rows = [(1, opening * 5000), (2, "word " * 500_000 + "Released under the MIT License."), (2, "word " * 500_000 + "Released under the MIT License.")]
+    started = time.monotonic()
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, [n.license for n in r.notices]) for r in found) == [(1, []), (2, ["MIT"]), (2, ["MIT"])]
+    assert time.monotonic() - started < 60
+
+
 def test_very_long_white_space(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     counter = Counter(read_ranks(path))

@@ -8,12 +8,14 @@ that tell licenses apart, such as names and version numbers, must all agree.
 
 License names, file headers and permission texts may run over many lines. They
 are found by their words, whatever the case, line breaks and comment marks
-between them, and SPDX tags by their form.
+between them, and SPDX tags by their form. A name alone is no notice: it must be a
+line of its own, or its sentence must say that something is under that license.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -44,7 +46,7 @@ NOTICES = {
 
 
 def _forms() -> list[tuple[str, str]]:
-    """SPDX identifiers with names, headers and permission texts; ``...`` stands for up to 200 words and ``~`` for a space that may lack."""
+    """SPDX identifiers with names, headers and permission texts; ``...`` stands for any words and ``~`` for a space that may lack."""
     forms = [
         ("MIT", "MIT License"),
         ("MIT", "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the Software"
@@ -95,19 +97,28 @@ def _forms() -> list[tuple[str, str]]:
 
 def _pattern(form: str) -> str:
     """``form`` as an expression that allows anything but letters and digits between its words."""
-    words = [re.escape(w).replace(r"\~", r"[\W_]*") + r"[\W_]+" if w != "..." else r"(?:[^\W_]++[\W_]++){0,200}?" for w in form.split()]
+    words = [re.escape(w).replace(r"\~", r"[\W_]*") + r"[\W_]+" for w in form.split()]
     return "".join(words).removesuffix(r"[\W_]+")
 
 
 # By their first word, as trying every form at every word would take too long.
 FORMS: dict[str, list[tuple[str, str]]] = {}
+# Texts with words of their own in between, the ones of most parts first.
+GAPPED = sorted((f for f in _forms() if "..." in f[1]), key=lambda f: (-f[1].count("..."), f))
+GAPPED_PARTS = [(name, form, [re.compile(_pattern(part), re.IGNORECASE) for part in form.split(" ... ")]) for name, form in GAPPED]
 for _form in _forms():
+    if "..." in _form[1]:
+        continue
     FORMS.setdefault(re.match(r"[^\W_]+", _form[1])[0].lower(), []).append(_form)
 FORM = {
     first: re.compile("(?:" + "|".join(f"({_pattern(form)})" for _, form in forms) + r")(?![^\W_]|\.\d|\+)", re.IGNORECASE)
     for first, forms in FORMS.items()
 }
 FIRST = re.compile(rf"(?<![^\W_])(?:{'|'.join(FORMS)})(?![^\W_])", re.IGNORECASE | re.ASCII)
+# What makes a name in a sentence a notice, and what takes that back. Both stand before the name.
+GRANT = re.compile(r"\b(?:under|licen[cs]ed|licen[cs]e\s*[:=]|terms of|released|distributed|available|dedicated|governed by|covered by)", re.IGNORECASE)
+DENIAL = re.compile(r"\b(?:not|never|neither|nor|without|no longer|cannot)\b|n['’]t\b", re.IGNORECASE)
+SENTENCE_START = re.compile(r"[.!?]\s+|\n\s*\n|\A")
 SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
 SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}(?:\)*[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID})*\)*)")
 CUE = re.compile(r"licen[cs]|public domain|creative commons|GPL|CC0|redistribution and use|permission to use", re.IGNORECASE)
@@ -172,18 +183,56 @@ class NoticeFinder:
             for name in re.findall(SPDX_ID, re.sub(rf"\bWITH[ \t]+{SPDX_ID}", "", m[1])):
                 if name not in ("AND", "OR"):
                     found.append({"license": name, "start": m.start(), "notice": m[0], "saved": 0.0, "missing": [], "added": []})
+        texts = self._permission_texts(text)
+        found += texts
+        taken = tags + [(t["start"], t["start"] + len(t["notice"])) for t in texts]
         done = 0
         for opening in FIRST.finditer(text):
             first = opening[0].lower()
-            if opening.start() >= done and (m := FORM[first].match(text, opening.start())) and not any(a <= m.start() < b for a, b in tags):
+            if opening.start() >= done and (m := FORM[first].match(text, opening.start())) and not any(a <= m.start() < b for a, b in taken):
                 done = m.end()
                 name, form = FORMS[first][m.lastindex - 1]
-                data = m[0].lower().encode()
-                saved = 1 - len(self._given(form).compress(data)) / len(self.plain.compress(data))
-                known, said = WORD.findall(form.lower()), WORD.findall(m[0].lower())
-                steps = SequenceMatcher(None, known, said, autojunk=False).get_opcodes() if "..." in form else []
-                added = [w for kind, _, _, a, b in steps if kind != "equal" for w in said[a:b]]
-                found.append({"license": name, "start": m.start(), "notice": m[0], "saved": saved, "missing": [], "added": added})
+                if len(form.split()) > 12 or self._grants(text, *m.span()):
+                    found.append({"license": name, "start": m.start(), "notice": m[0], "saved": self._saved(form, m[0]), "missing": [], "added": []})
+        return found
+
+    def _saved(self, form: str, said: str) -> float:
+        data = said.lower().encode()
+        return 1 - len(self._given(form).compress(data)) / len(self.plain.compress(data))
+
+    @staticmethod
+    def _grants(text: str, start: int, end: int) -> bool:
+        """Whether a license's name is a line of its own or belongs to a sentence that puts something under it."""
+        line = text[text.rfind("\n", 0, start) + 1 : start] + text[end : (text.find("\n", end) + 1 or len(text) + 1) - 1]
+        if {w.lower() for w in WORD.findall(line)} <= {"the", "a", "license", "licence"}:
+            return True
+        # A sentence may run over lines; what stands further off than a thousand characters isn't said of this name.
+        before = text[max(0, start - 1000) : start]
+        before = before[max((m.end() for m in SENTENCE_START.finditer(before)), default=0) :]
+        return bool(GRANT.search(before)) and not DENIAL.search(before)
+
+    def _permission_texts(self, text: str) -> list[dict]:
+        """Permission texts with any words between their parts, each part looked for before the text begins anew."""
+        found, done = [], 0
+        heads = sorted({(m.start(), i) for i, (_, _, parts) in enumerate(GAPPED_PARTS) for m in parts[0].finditer(text)})
+        places = {(i, k): [m.span() for m in part.finditer(text)] for i in {i for _, i in heads} for k, part in enumerate(GAPPED_PARTS[i][2])}
+        for at, (start, i) in enumerate(heads):
+            if start < done:
+                continue
+            name, form, parts = GAPPED_PARTS[i]
+            limit = next((s for s, j in heads[at + 1 :] if s > start), len(text))
+            spans = []
+            for k in range(len(parts)):
+                known, least = places[i, k], spans[-1][1] if spans else start
+                where = bisect_left(known, (least, 0))
+                if where == len(known) or known[where][0] >= limit:
+                    break
+                spans.append(known[where])
+            else:
+                done = spans[-1][1]
+                added = [w for (_, a), (b, _) in zip(spans, spans[1:], strict=False) for w in WORD.findall(text[a:b].lower())]
+                said = text[start:done]
+                found.append({"license": name, "start": start, "notice": said, "saved": self._saved(form, said), "missing": [], "added": added})
         return found
 
     def _sentences(self, text: str) -> list[dict]:
@@ -208,7 +257,9 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None, text
     Each has ``license``, the character where it starts, its wording, the share
     of bytes ``saved``, and the words ``missing`` from and ``added`` to the known
     wording. SPDX tags save nothing, as they have no wording. With ``notices``
-    of your own, only those are looked for. Texts that are null, empty or without notices get an empty array.
+    of your own, only those are looked for. Texts that are null, empty or without
+    notices get an empty array. A column ``notices`` is replaced. Rows are
+    independent, and an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
     known = notices or NOTICES
