@@ -46,3 +46,17 @@ def test_queue_lists_unlabelled_texts_once(spark, sf_tiny, scratch):
     assert {r.masked: r.requests for r in found} == expected and len(found) == len(expected)
     scored = {r.masked: max(r.scores.values()) for r in scoring.score_sentiment(spark, sf_tiny).where("masked is not null").collect()}
     assert all(abs(r.confidence - scored[r.masked]) < 1e-12 for r in found)
+
+
+def test_training_table_and_truncated_rows_follow_the_encoding(spark, odd_dir):
+    short = 16
+    encoded = splits.encode_wordpiece(spark, odd_dir, short).collect()
+    known = {}
+    for r in encoded:
+        known.setdefault(r.tweet_id, []).append((r.input_ids, r.attention_mask, r.token_type_ids))
+    table = splits.build_training_table(spark, odd_dir, short).collect()
+    assert len(table) == len(encoded)
+    for r in table:
+        known[r.tweet_id].remove((r.input_ids, r.attention_mask, r.token_type_ids))
+    cut = sorted((r.tweet_id, r.n_pieces, r.n_pieces - short + 2) for r in encoded if r.n_pieces > short - 2)
+    assert sorted(map(tuple, splits.truncated_sequences(spark, odd_dir, short).collect())) == cut and cut

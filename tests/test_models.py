@@ -59,6 +59,14 @@ def test_tune_chooses_lowest_loss(spark, sf_small):
 def test_compare_feature_sets(spark, sf_small):
     rows = PM.compare_feature_sets(spark, sf_small).collect()
     assert len(rows) == 2 and rows[0]["rows"] == rows[1]["rows"]
+    _, evaluation = PM.prepared_splits(spark, sf_small)
+    assert min(r["accuracy"] for r in rows) >= _majority_share(evaluation) + 0.05
+
+
+def test_cross_validation_of_equal_texts(spark):
+    rows = spark.createDataFrame([(str(i), "one text", i % 3) for i in range(6)], "tweet_id string, clean_text string, labels int")
+    found = M.cross_validate(rows.withColumn("text", F.col("clean_text")), M.ModelSettings(), 5).collect()
+    assert len(found) == 6 and all(r.predicted == 0 and sum(r.probability) == 1 for r in found)
 
 
 def test_trained_request_scores(spark, sf_small, scratch):

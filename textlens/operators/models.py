@@ -120,11 +120,16 @@ def cross_validate(rows: DataFrame, settings: ModelSettings, folds: int) -> Data
     """Predictions for all ``rows``, each by a model fitted on the other folds.
 
     The fold comes from the text's hash, so equal texts share one whatever
-    their labels. Needs texts in at least two folds.
+    their labels. If all texts lie in one fold there is nothing to learn from, and
+    every class gets the same probability.
     """
     folded = rows.withColumn("fold", F.pmod(F.xxhash64("clean_text"), F.lit(folds)).cast("int"))
+    filled = [r["fold"] for r in folded.select("fold").distinct().collect()]
+    if len(filled) < 2:
+        even = F.array(*[F.lit(1 / 3)] * 3)
+        return folded.select("tweet_id", "labels", "fold", F.lit(0).alias("predicted"), even.alias("probability"))
     parts = []
-    for k in range(folds):
+    for k in sorted(filled):
         model = fit(folded.where(F.col("fold") != k), settings)
         parts.append(predict(model, folded.where(F.col("fold") == k), ["tweet_id", "labels", "fold"]))
     return reduce(DataFrame.unionByName, parts).select("tweet_id", "labels", "fold", "predicted", "probability")
