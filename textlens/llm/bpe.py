@@ -263,7 +263,8 @@ class BpeCodec:
 def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """``docs`` with their token ids (``ids``), their number (``n_tokens``) and the text that the ids give back (``decoded``).
 
-    Columns of these names in ``docs`` are replaced. One pass, without a shuffle.
+    Columns of these names in ``docs`` are replaced. Null texts count as empty. Rows
+    are independent, and an empty table gives an empty result. One pass, without a shuffle.
     """
     codec = BpeCodec(docs.sparkSession, vocabulary)
     coded = docs.withColumn("ids", codec.round_trip(F.col(text))).withColumn("decoded", F.col("ids.decoded"))

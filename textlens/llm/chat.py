@@ -42,7 +42,8 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Null roles and texts count as empty. Turns are ordered by ``turn``,
     nulls first; rows that share a turn number are ordered by role and text, and
-    repeated rows all stay. Conversations of null id form one conversation.
+    repeated rows all stay. Conversations of null id form one conversation. An empty
+    table gives an empty result.
 
     A conversation's turns are gathered in two steps, so a very long one is
     sorted in parts by many tasks before its parts meet.

@@ -162,6 +162,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     """``docs`` with ``lang_pred`` and its probability ``score``; columns of these names are replaced.
 
     Texts that are null or hold no letter get ``und`` and 0, as all do without a model.
+    Rows are independent, and an empty table gives an empty result.
     """
     if model is None:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
