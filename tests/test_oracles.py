@@ -22,6 +22,7 @@ CASES = [
     (corpus.label_agreement_crosstab, corpus.LABEL_AGREEMENT_CROSSTAB_SQL),
     (corpus.length_stats_by_label, corpus.LENGTH_STATS_BY_LABEL_SQL),
     (corpus.corpus_concat, corpus.CORPUS_CONCAT_SQL),
+    (corpus.corpus_parts, corpus.CORPUS_PARTS_SQL),
     (corpus.agreement_histogram, corpus.AGREEMENT_HISTOGRAM_SQL),
     (corpus.consolidate_labels, corpus.CONSOLIDATE_LABELS_SQL),
     (scoring.evaluate_predictions, scoring.EVALUATE_PREDICTIONS_SQL),

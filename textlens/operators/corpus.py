@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlens.operators.ordering import collapse_copies, expand_copies
 from textlens.session import materialize
 
 CORPUS_COLUMNS = ("tweet_id", "safe_text", "label", "agreement")
@@ -222,6 +223,36 @@ def corpus_concat(complete: DataFrame, key: str = "label", text_col: str = "safe
     )
 
 
+def corpus_parts(complete: DataFrame, part_chars: int = 100_000, key: str = "label", text_col: str = "safe_text",
+                 order_col: str = "tweet_id") -> DataFrame:
+    """The string that :func:`corpus_concat` builds for each group, cut into parts of about ``part_chars`` characters.
+
+    A part holds the whole texts that begin in its stretch of the string, so it
+    exceeds ``part_chars`` by less than its last text. ``first_char`` says where
+    it begins; parts joined with single spaces in that order give the whole
+    string. A text longer than a part leaves numbers out. No group has to fit
+    into one task: rows are dealt into ranges of the order, and a running sum
+    over the ranges' sizes places every text. Equal rows are placed once.
+    """
+    order = [key, order_col, text_col]
+    ranges = collapse_copies(complete, order).repartitionByRange(*order)
+    # Both the sizes and the rows come from here, as the bounds of ranges may differ if computed again.
+    rows = materialize(ranges.withColumn("__range", F.spark_partition_id()))
+    width = F.char_length(text_col).cast("long") + 1
+    sizes = rows.groupBy(key, "__range").agg(F.sum(F.col("copies") * width).alias("__size"))
+    earlier = Window.partitionBy(key).orderBy("__range")
+    sizes = sizes.select(key, "__range", (F.sum("__size").over(earlier) - F.col("__size")).alias("__before"))
+    within = Window.partitionBy(key, "__range").orderBy(order_col, text_col).rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("__within", F.coalesce(F.sum(F.col("copies") * width).over(within), F.lit(0))).join(sizes, [key, "__range"])
+    start = F.col("__before") + F.col("__within") + F.col("__copy") * width
+    texts = expand_copies(placed, "copies", "__copy").select(key, F.struct(start.alias("at"), F.col(text_col).alias("text")).alias("__text"))
+    return texts.groupBy(key, F.floor(F.col("__text.at") / part_chars).alias("part")).agg(
+        F.min("__text.at").alias("first_char"),
+        F.count(F.lit(1)).alias("texts"),
+        F.array_join(F.array_sort(F.collect_list("__text"))["text"], " ").alias("corpus"),
+    )
+
+
 def cast_failures(df: DataFrame, targets: Sequence[tuple[str, str]]) -> DataFrame:
     """For each (column, target type): present values, and how many of them the type can't hold unchanged.
 

@@ -226,6 +226,22 @@ def corpus_concat(spark: SparkSession, sf_dir: str) -> DataFrame:
     return C.corpus_concat(complete(spark, sf_dir))
 
 
+CORPUS_PARTS_SQL = f"""
+    WITH c AS ({COMPLETE_SQL}), placed AS (
+        SELECT label, safe_text, sum(length(safe_text) + 1) OVER (
+            PARTITION BY label ORDER BY tweet_id, safe_text ROWS UNBOUNDED PRECEDING) - length(safe_text) - 1 AS begins
+        FROM c)
+    SELECT label, CAST(begins // 100000 AS BIGINT) AS part, CAST(min(begins) AS BIGINT) AS first_char, count(*) AS texts,
+        string_agg(safe_text, ' ' ORDER BY begins) AS corpus
+    FROM placed GROUP BY label, part
+"""
+
+
+def corpus_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same texts in ordered parts of about 100,000 characters, for labels of any size."""
+    return C.corpus_parts(complete(spark, sf_dir))
+
+
 def length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text-length histogram with automatically sized bins (Sturges / Freedman-Diaconis)."""
     return H.length_histogram(lengths(spark, sf_dir))[0]
