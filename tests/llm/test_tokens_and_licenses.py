@@ -93,6 +93,32 @@ modification, are permitted provided that the following conditions are met:
     assert {r.text: [n.license for n in r.notices] for r in license_notices(docs).collect()} == texts
 
 
+def test_permission_texts_are_told_apart_clause_by_clause(spark):
+    # Made up: permission texts with a few words changed, with restrictions added, cut short, and one after another.
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    proviso = ", provided that the above\ncopyright notice and this permission notice appear in all copies."
+    zlib = "Permission is granted to anyone to use this software for any purpose,\n * including commercial applications, and to alter it and redistribute it\n * freely, subject to the following restrictions:"
+    head = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+    binary = "* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+    cases = {
+        isc + proviso: [("ISC", [], [])],
+        isc + ".": [("0BSD", [], [])],
+        isc.replace("and/or distribute", "and distribute") + proviso: [("ISC", ["or"], [])],
+        isc.replace("hereby", "not") + ".": [],
+        "/* " + zlib: [("Zlib", [], [])],
+        zlib.replace("including", "excluding"): [],
+        head: [],
+        binary: [],
+        head + binary.replace("the documentation", "the manual"): [("BSD-2-Clause", ["documentation"], ["manual"])],
+        "This is free and unencumbered software released into the public domain.\n" + isc + ".": [("Unlicense", [], []), ("0BSD", [], [])],
+        "Ask for permission to use the hall. Redistribution of leaflets is permitted.": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = license_notices(docs).collect()
+    assert {r.text: [(n.license, n.missing, n.added) for n in r.notices] for r in found} == cases
+    assert all(n.notice == r.text[n.start :][: len(n.notice)] and n.saved > 0.5 for r in found for n in r.notices)
+
+
 def test_notices_in_long_and_repeated_texts(spark):
     # Made up: openings of a permission text that never goes on, and rows delivered twice.
     opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "

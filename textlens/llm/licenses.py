@@ -6,16 +6,20 @@ save most bytes are compared with it word by word, best first, and the first
 whose wording agrees is reported together with the exact differences. Words
 that tell licenses apart, such as names and version numbers, must all agree.
 
-License names, file headers and permission texts may run over many lines. They
-are found by their words, whatever the case, line breaks and comment marks
-between them, and SPDX tags by their form. A name alone is no notice: it must be a
-line of its own, or its sentence must say that something is under that license.
+Permission texts such as MIT or BSD are found in the same way, clause by clause.
+A clause may run over many lines and comment marks, and a few of its words may
+differ. The clauses that follow each other make up the license: BSD with three
+clauses is the one with two and a further sentence.
+
+License names and file headers are found by their words, whatever the case, line
+breaks and comment marks between them, and SPDX tags by their form. A name alone is
+no notice: it must be a line of its own, or its sentence must say that something is
+under that license.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -44,28 +48,51 @@ NOTICES = {
     "MPL-2.0": "This work is licensed under the Mozilla Public License, version 2.0.",
 }
 
+# Clauses of permission texts, by what they do.
+CLAUSES = {
+    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"),"
+                 " to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,"
+                 " and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
+    "MIT notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
+    "Boost grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"
+                   " covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works"
+                   " of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following",
+    "BSD grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer"
+                  " in the documentation and/or other materials provided with the distribution",
+    "BSD advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "BSD endorsement": "may be used to endorse or promote products derived from this software without specific prior written permission",
+    "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+                 " provided that the above copyright notice and this permission notice appear in all copies",
+    "0BSD grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Zlib grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely,"
+                  " subject to the following restrictions",
+    "Unlicense grant": "This is free and unencumbered software released into the public domain",
+}
+# The clauses of each permission text. The first one opens it, and of two texts that agree the one with more clauses counts.
+PERMISSIONS = {
+    "BSD-4-Clause": ("BSD grant", "BSD binary", "BSD advertising", "BSD endorsement"),
+    "BSD-3-Clause": ("BSD grant", "BSD binary", "BSD endorsement"),
+    "BSD-2-Clause": ("BSD grant", "BSD binary"),
+    "MIT": ("MIT grant", "MIT notice"),
+    "BSL-1.0": ("Boost grant",),
+    "ISC": ("ISC grant",),
+    "0BSD": ("0BSD grant",),
+    "Zlib": ("Zlib grant",),
+    "Unlicense": ("Unlicense grant",),
+}
+
 
 def _forms() -> list[tuple[str, str]]:
-    """SPDX identifiers with names, headers and permission texts; ``...`` stands for any words and ``~`` for a space that may lack."""
+    """SPDX identifiers with names and headers; ``~`` stands for a space that may lack."""
     forms = [
         ("MIT", "MIT License"),
-        ("MIT", "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the Software"
-                " to deal in the Software without restriction ... The above copyright notice and this permission notice ... shall be included in all copies or substantial portions of the Software"),
         ("ISC", "ISC License"),
-        ("ISC", "Permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
-        ("Unlicense", "This is free and unencumbered software released into the public domain"),
         ("BSL-1.0", "Boost Software License Version 1.0"),
         ("BSL-1.0", "Boost Software License 1.0"),
         ("CC0-1.0", "CC0 1.0 Universal"),
         ("CC0-1.0", "Creative Commons Zero v1.0 Universal"),
     ]
-    bsd = (
-        "Redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
-        " ... Redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer"
-        " in the documentation and or other materials provided with the distribution"
-    )
-    endorse = " ... to endorse or promote products derived from this software without specific prior written permission"
-    forms += [("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + endorse), ("BSD-4-Clause", bsd + " ... All advertising materials mentioning features" + endorse)]
     for n, other in (("2", "Simplified"), ("3", "New"), ("3", "Modified")):
         forms += [(f"BSD-{n}-Clause", name) for name in (f"BSD {n} Clause License", f"{n} Clause BSD License", f"{other} BSD License")]
     for license_id, name in (("Apache-2.0", "Apache"), ("MPL-2.0", "Mozilla Public")):
@@ -103,12 +130,7 @@ def _pattern(form: str) -> str:
 
 # By their first word, as trying every form at every word would take too long.
 FORMS: dict[str, list[tuple[str, str]]] = {}
-# Texts with words of their own in between, the ones of most parts first.
-GAPPED = sorted((f for f in _forms() if "..." in f[1]), key=lambda f: (-f[1].count("..."), f))
-GAPPED_PARTS = [(name, form, [re.compile(_pattern(part), re.IGNORECASE) for part in form.split(" ... ")]) for name, form in GAPPED]
 for _form in _forms():
-    if "..." in _form[1]:
-        continue
     FORMS.setdefault(re.match(r"[^\W_]+", _form[1])[0].lower(), []).append(_form)
 FORM = {
     first: re.compile("(?:" + "|".join(f"({_pattern(form)})" for _, form in forms) + r")(?![^\W_]|\.\d|\+)", re.IGNORECASE)
@@ -121,12 +143,18 @@ DENIAL = re.compile(r"\b(?:not|never|neither|nor|without|no longer|cannot)\b|n['
 SENTENCE_START = re.compile(r"[.!?]\s+|\n\s*\n|\A")
 SPDX_ID = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
 SPDX_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*(\(*{SPDX_ID}(?:\)*[ \t]+(?:AND|OR|WITH)[ \t]+\(*{SPDX_ID})*\)*)")
+CLAUSE_CUE = re.compile(r"permission|permitted|redistribution|advertising materials|unencumbered", re.IGNORECASE)
+# A clause ends where a sentence or a list's heading does, or at an empty line, which may hold a comment mark.
+CLAUSE_END = re.compile(r"[.:;!?](?=\s)|\n[^\w\n]*\n")
 CUE = re.compile(r"licen[cs]|public domain|creative commons|GPL|CC0|redistribution and use|permission to use", re.IGNORECASE)
 SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # Words that notices of different licenses share; they may differ from a template's.
 WORDING = {*"a an and are be by code content dedicated distributed document file is it licence licensed license made material of program project released source software terms text the this to under use version work".split()}
 
+# Words that turn a clause into another one.
+RESTRICTING = {*"except excluding never no non non-commercial noncommercial not only unless".split()}
+
 FOUND = "array<struct<license:string,start:long,notice:string,saved:double,missing:array<string>,added:array<string>>>"
 FOUND_ARROW = pa.list_(pa.struct([
     ("license", pa.string()), ("start", pa.int64()), ("notice", pa.string()), ("saved", pa.float64()),
@@ -143,6 +171,10 @@ class NoticeFinder:
         for name, text in notices.items():
             self.given[name] = self._given(text)
         self.known: dict[str, dict | None] = {}
+        self.clauses = {name: WORD.findall(text.lower()) for name, text in CLAUSES.items()}
+        self.clause_given = {name: self._given(" ".join(words)) for name, words in self.clauses.items()}
+        self.clause_bytes = {name: len(self.plain.compress(" ".join(words).encode())) for name, words in self.clauses.items()}
+        self.known_clauses: dict[str, tuple | None] = {}
 
     @staticmethod
     def _given(text: str) -> zstandard.ZstdCompressor:
@@ -166,7 +198,7 @@ class NoticeFinder:
         return None
 
     def find(self, text: str) -> list[dict]:
-        if not CUE.search(text):
+        if not (CUE.search(text) or self.forms and CLAUSE_CUE.search(text)):
             return []
         stated = self._stated(text) if self.forms else []
         # A sentence says more than the name in it, and a form that goes on after the sentence says more than both.
@@ -192,7 +224,7 @@ class NoticeFinder:
             if opening.start() >= done and (m := FORM[first].match(text, opening.start())) and not any(a <= m.start() < b for a, b in taken):
                 done = m.end()
                 name, form = FORMS[first][m.lastindex - 1]
-                if len(form.split()) > 12 or self._grants(text, *m.span()):
+                if "as published by" in form or self._grants(text, *m.span()):
                     found.append({"license": name, "start": m.start(), "notice": m[0], "saved": self._saved(form, m[0]), "missing": [], "added": []})
         return found
 
@@ -211,28 +243,66 @@ class NoticeFinder:
         before = before[max((m.end() for m in SENTENCE_START.finditer(before)), default=0) :]
         return bool(GRANT.search(before)) and not DENIAL.search(before)
 
+    def judge_clause(self, said: str) -> tuple | None:
+        """The clause that a sentence holds: its name, where it starts and ends, and the words missing and added."""
+        places = list(WORD.finditer(said))
+        words = [m[0].lower() for m in places]
+        data = " ".join(words).encode()
+        alone = len(self.plain.compress(data))
+        saved = {name: alone - len(c.compress(data)) for name, c in self.clause_given.items()}
+        for name in sorted(saved, key=lambda n: (-saved[n], n)):
+            if saved[name] < self.clause_bytes[name] / 2:
+                continue
+            known = self.clauses[name]
+            steps = SequenceMatcher(None, known, words, autojunk=False).get_opcodes()
+            equal = [i for i, step in enumerate(steps) if step[0] == "equal"]
+            if not equal:
+                continue
+            # What the sentence says before and after the clause is its own.
+            first, last = steps[equal[0]][3], steps[equal[-1]][4]
+            missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in known[a:b]]
+            added = [w for kind, _, _, a, b in steps[equal[0] : equal[-1]] if kind != "equal" for w in words[a:b]]
+            if 4 * max(len(missing), len(added)) <= len(known) and not RESTRICTING.intersection(missing + added):
+                return name, places[first].start(), places[last - 1].end(), missing, added
+        return None
+
+    def _clauses(self, text: str) -> Iterator[tuple]:
+        """Every clause of a permission text, in order, with its place in ``text``."""
+        start = 0
+        for end, after in [*(m.span() for m in CLAUSE_END.finditer(text)), (len(text), len(text))]:
+            said = text[start:end]
+            if CLAUSE_CUE.search(said):
+                if said not in self.known_clauses:
+                    if len(self.known_clauses) > 10_000:
+                        self.known_clauses.clear()
+                    self.known_clauses[said] = self.judge_clause(said)
+                if clause := self.known_clauses[said]:
+                    name, first, last, missing, added = clause
+                    yield name, start + first, start + last, missing, added
+            start = after
+
     def _permission_texts(self, text: str) -> list[dict]:
-        """Permission texts with any words between their parts, each part looked for before the text begins anew."""
-        found, done = [], 0
-        heads = sorted({(m.start(), i) for i, (_, _, parts) in enumerate(GAPPED_PARTS) for m in parts[0].finditer(text)})
-        places = {(i, k): [m.span() for m in part.finditer(text)] for i in {i for _, i in heads} for k, part in enumerate(GAPPED_PARTS[i][2])}
-        for at, (start, i) in enumerate(heads):
-            if start < done:
+        """Permission texts: an opening clause and those that follow it before the next opening, with any words in between."""
+        openings = {clauses[0] for clauses in PERMISSIONS.values()}
+        groups: list[list[tuple]] = []
+        for clause in self._clauses(text):
+            if clause[0] in openings:
+                groups.append([])
+            if groups:
+                groups[-1].append(clause)
+        found = []
+        for group in groups:
+            names = {clause[0] for clause in group}
+            license_id = next((name for name, clauses in PERMISSIONS.items() if names.issuperset(clauses)), None)
+            if license_id is None:
                 continue
-            name, form, parts = GAPPED_PARTS[i]
-            limit = next((s for s, j in heads[at + 1 :] if s > start), len(text))
-            spans = []
-            for k in range(len(parts)):
-                known, least = places[i, k], spans[-1][1] if spans else start
-                where = bisect_left(known, (least, 0))
-                if where == len(known) or known[where][0] >= limit:
-                    break
-                spans.append(known[where])
-            else:
-                done = spans[-1][1]
-                added = [w for (_, a), (b, _) in zip(spans, spans[1:], strict=False) for w in WORD.findall(text[a:b].lower())]
-                said = text[start:done]
-                found.append({"license": name, "start": start, "notice": said, "saved": self._saved(form, said), "missing": [], "added": added})
+            parts = [next(c for c in group if c[0] == name) for name in PERMISSIONS[license_id]]
+            start, end = group[0][1], max(c[2] for c in parts)
+            between = zip(group, group[1:], strict=False)
+            added = [w for c in parts for w in c[4]] + [w for a, b in between if b[2] <= end for w in WORD.findall(text[a[2] : b[1]].lower())]
+            known = " ".join(CLAUSES[c[0]] for c in parts)
+            found.append({"license": license_id, "start": start, "notice": text[start:end], "saved": self._saved(known, text[start:end]),
+                          "missing": [w for c in parts for w in c[3]], "added": added})
         return found
 
     def _sentences(self, text: str) -> list[dict]:
