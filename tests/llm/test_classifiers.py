@@ -20,9 +20,9 @@ def test_toxic_documents_are_found_where_none_was_learned_from(spark, sf_large):
     labels = queries.read(spark, sf_large, "labels")
     got = queries.toxic_documents(spark, sf_large).where("held_out").join(labels, "doc_id").toPandas()
     toxic, flagged = got["toxic"] == 1, got["predicted"] == 1
-    # 270 toxic documents teach the rarer languages' words only in part; with 1,500 the share is above 0.95.
-    assert (flagged & toxic).sum() >= 0.6 * toxic.sum()
-    assert (flagged & ~toxic).sum() <= 0.02 * (~toxic).sum()
+    # Some 350 toxic documents teach most of the words that mark them; with 1,500 the share is higher.
+    assert (flagged & toxic).sum() >= 0.85 * toxic.sum()
+    assert (flagged & ~toxic).sum() <= 0.01 * (~toxic).sum()
     assert got["score"].between(0, 1).all() and ((got["score"] >= 0.5) == flagged).all()
 
 

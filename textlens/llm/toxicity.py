@@ -1,27 +1,25 @@
 """Toxicity scores from compression lengths.
 
-Two zstandard dictionaries are trained, one on words that mark toxic texts and
-one on the words of ordinary texts. A window of one word is compressed with
-each; the share that the toxic dictionary saves says how much better toxic
-text explains the word. Savings above a threshold add up over a document's
-distinct words, and a logistic curve turns the sum into a probability. The
-threshold and the curve are calibrated on labelled documents that the
-dictionaries haven't seen.
-
-Before compression each letter becomes several bytes that are random but fixed.
-A word found whole in a dictionary then costs one short reference, while a word
-built from smaller pieces costs one for every piece, so lengths of even short
-words differ clearly.
+Two zstandard dictionaries are made, one from toxic and one from ordinary texts.
+Each holds the words that repeat in a certain share of its own texts. A window of
+one word is compressed with both; the share that the toxic dictionary saves says
+how much better toxic text explains the word. Common words are in both dictionaries
+and save nothing. A document's evidence is the number of its distinct words that
+save more than a threshold, and a logistic curve turns it into a probability.
+
+Threshold and curve are calibrated by cross-fitting: every labelled text is judged
+by dictionaries made from the other texts, so each label serves both purposes.
+
+Before compression each word becomes bytes that are random but fixed. A word found
+in a dictionary then costs one short reference, and others share no pieces with it.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,39 +33,32 @@ from textlens.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
 LEVEL = 12
-TOXIC_BYTES, ORDINARY_BYTES = 24_576, 98_304
-# A word marks toxic texts if this many times more common there than in ordinary ones.
-MORE_COMMON = 10
-THRESHOLDS = np.arange(0.08, 0.8, 0.04)
+# A dictionary holds words in this share of its texts and in this number at least.
+TOXIC_SHARE, TOXIC_LEAST = 0.008, 4
+ORDINARY_SHARE, ORDINARY_LEAST = 0.001, 2
+FOLDS = 4
+THRESHOLDS = np.arange(0.1, 0.8, 0.1)
 # Bytes of a compressed frame that holds nothing but one reference to the dictionary.
 FRAME_BYTES = 13
 # Words that a worker remembers.
 KNOWN_WORDS = 200_000
 
 
-@cache
-def _letter(c: str) -> bytes:
-    return xxhash.xxh64_digest(c.encode(errors="replace"))[:6]
-
-
 def window(word: str) -> bytes:
-    """The bytes that stand for a word and the spaces around it."""
-    return b"".join(map(_letter, f" {word} "))
+    """The bytes that stand for a word."""
+    data = word.encode(errors="replace")
+    return xxhash.xxh3_128_digest(data) + xxhash.xxh64_digest(data)
 
 
 def words_of(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-def train_dictionary(samples: list[str], size: int) -> bytes:
-    """What a zstandard dictionary of at most ``size`` bytes keeps of ``samples``, which may repeat; all of them if they fit."""
-    whole = b"".join(map(window, dict.fromkeys(samples)))
-    if len(whole) <= size:
-        return whole or b" " * 8
-    order = np.random.default_rng(1).permutation(len(samples))[:150_000]
-    trained = zstandard.train_dictionary(size, [window(samples[i]) for i in order], level=LEVEL).as_bytes()
-    # Its first bytes are entropy tables; without them lengths depend on the content alone.
-    return trained[400:]
+def make_dictionary(texts: set[frozenset[str]], share: float, least: int) -> bytes:
+    """The words that occur in ``share`` of the texts and in ``least`` of them, the most common ones last, where references are shortest."""
+    counts = Counter(word for text in texts for word in text)
+    kept = sorted((n, word) for word, n in counts.items() if n >= max(least, share * len(texts)))
+    return b"".join(window(word) for _, word in kept).ljust(8)
 
 
 @dataclass
@@ -108,9 +99,8 @@ class SavingsTable:
             saved = self.known[word] = 1 - toxic / ordinary
         return saved
 
-    def evidence(self, words: set[str], threshold: float) -> float:
-        # An exact sum, as the order of a set differs between processes.
-        return 100 * math.fsum(s - threshold for s in map(self, words) if s > threshold)
+    def evidence(self, words: set[str], threshold: float) -> int:
+        return sum(self(word) > threshold for word in words)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
@@ -130,32 +120,33 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[floa
 def fit_toxicity(texts: list[str | None], toxic: list[bool], toxic_share: float | None = None) -> ToxicityModel:
     """Fit on labelled texts; ``toxic_share`` is the class's share in the data where the sample has another.
 
-    Two of three texts train the dictionaries and the third calibrates. Without
-    texts of both kinds, every text gets the share of toxic ones as its score.
+    With fewer than ``FOLDS`` texts of either kind, every text gets the share of toxic ones as its score.
     """
     y = np.array(toxic, bool)
     share = toxic_share if toxic_share is not None else (y.mean() if len(y) else 0.0)
     share = min(max(share, 1e-3), 1 - 1e-3)
-    words = [words_of(t) for t in texts]
-    held = np.arange(len(y)) % 3 == 2
-    if min((y & ~held).sum(), (~y & ~held).sum(), (y & held).sum(), (~y & held).sum()) == 0:
+    if min(y.sum(), (~y).sum()) < FOLDS:
         return ToxicityModel(b" " * 8, b" " * 8, intercept=float(np.log(share / (1 - share))))
-    docs = {kind: list({frozenset(words[i]) for i in np.flatnonzero((y == kind) & ~held)}) for kind in (True, False)}
-    counts = {kind: Counter(w for d in docs[kind] for w in sorted(d)) for kind in docs}
-    least = max(3, 0.008 * len(docs[True]))
-    ratio = MORE_COMMON * len(docs[True]) / len(docs[False])
-    marking = {w for w, n in counts[True].items() if n >= least and n >= ratio * (counts[False][w] + 1)}
-    model = ToxicityModel(
-        train_dictionary([w for w, n in sorted(counts[True].items()) if w in marking for _ in range(n)], TOXIC_BYTES),
-        train_dictionary([w for w, n in sorted(counts[False].items()) if n > 1 and w not in marking for _ in range(n)], ORDINARY_BYTES),
-    )
-    table, unseen = model.savings(), np.flatnonzero(held)
-    weight = np.where(y[held], share / y[held].mean(), (1 - share) / (1 - y[held].mean()))
+    words = [frozenset(words_of(t)) for t in texts]
+    # Equal texts share a fold, so none is judged by its own copies.
+    fold = np.array([xxhash.xxh64_intdigest(" ".join(sorted(w)).encode(errors="replace")) % FOLDS for w in words])
+
+    def learn(chosen: np.ndarray) -> ToxicityModel:
+        ordinary, bad = ({words[i] for i in np.flatnonzero(chosen & (y == kind))} for kind in (False, True))
+        return ToxicityModel(make_dictionary(bad, TOXIC_SHARE, TOXIC_LEAST), make_dictionary(ordinary, ORDINARY_SHARE, ORDINARY_LEAST))
+
+    counts = np.zeros((len(THRESHOLDS), len(y)))
+    for k in range(FOLDS):
+        table = learn(fold != k).savings()
+        for i in np.flatnonzero(fold == k):
+            saved = np.array([table(w) for w in words[i]])
+            counts[:, i] = (saved > THRESHOLDS[:, None]).sum(1)
+    model = learn(np.ones(len(y), bool))
+    weight = np.where(y, share / y.mean(), (1 - share) / (1 - y.mean()))
     fits = []
-    for threshold in THRESHOLDS:
-        x = np.log1p([table.evidence(words[i], threshold) for i in unseen])
-        intercept, slope, loss = fit_logistic(x, y[held], weight)
-        fits.append((loss, float(threshold), intercept, slope))
+    for threshold, found in zip(THRESHOLDS.tolist(), counts, strict=True):
+        intercept, slope, loss = fit_logistic(np.log1p(found), y, weight)
+        fits.append((loss, threshold, intercept, slope))
     _, model.threshold, model.intercept, model.slope = min(fits)
     return model
 
