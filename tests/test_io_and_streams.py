@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from textlens.jobs import clean_corpus
 from textlens.operators import scoring as SC
 from textlens.operators.cleaning import clean_tweets_effective, clean_tweets_full
-from textlens.plans import cleaning, corpus, scoring, splits
+from textlens.plans import cleaning, corpus, scoring, splits, streams
 from textlens.schemas import CLEANED_TWEETS, LABELLED_TWEETS
 from textlens.sources.delimited import read_delimited, read_splits, write_delimited, write_splits
 from textlens.streaming import jobs as J
@@ -114,6 +114,23 @@ def test_clean_full_stream_matches_batch(spark, sf_small, scratch):
     assert rows_of(spark.read.parquet(out)) == rows_of(clean_tweets_full(corpus.corpus(spark, sf_small), words))
 
 
+@pytest.fixture()
+def foldered(sf_tiny, scratch):
+    """The smallest tables, those that streams read being folders of several files."""
+    for name in ("stop_words.parquet", "scorer_weights.parquet"):
+        os.symlink(os.path.join(sf_tiny, name), os.path.join(scratch, name))
+    for name in ("labelled_tweets.parquet", "score_requests.parquet"):
+        rows = pd.read_parquet(os.path.join(sf_tiny, name))
+        _write_parts(rows, os.path.join(scratch, name), [slice(0, len(rows) // 3), slice(len(rows) // 3, len(rows))], "part")
+    return scratch
+
+
+def test_clean_streams_read_tables_of_several_files(spark, sf_tiny, foldered):
+    for folder in (sf_tiny, foldered):
+        assert rows_of(streams.clean_tweets_stream(spark, folder)) == rows_of(cleaning.clean_tweets_effective(spark, sf_tiny))
+        assert rows_of(streams.clean_full_stream(spark, folder)) == rows_of(cleaning.clean_tweets_full(spark, sf_tiny))
+
+
 def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_small, scratch):
     reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))

@@ -1,7 +1,7 @@
 """Streaming jobs run to completion over the files present, then read back.
 
 Each function starts its stream with an available-now trigger over the
-table's folder, waits until every file present is processed, and returns the
+table, one file or a folder of files, waits until every file present is processed, and returns the
 sink read back as a batch table. Output and checkpoint go to new locations
 under the shared folder unless given.
 """
@@ -15,6 +15,7 @@ from textlens.plans.scoring import scorer
 from textlens.schemas import CLEANED_TWEETS
 from textlens.session import scratch_path
 from textlens.sources.delimited import read_delimited
+from textlens.sources.tables import table_path
 from textlens.streaming import jobs as J
 
 
@@ -23,11 +24,16 @@ def _locations(spark: SparkSession, name: str, output: str | None, checkpoint: s
     return output or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
+def _arriving(sf_dir: str, name: str) -> str:
+    """The table as a path for streams, which accept a single file only if it is found by a pattern."""
+    return table_path(sf_dir, name).removesuffix("parquet") + "{parquet}"
+
+
 def clean_tweets_stream(spark: SparkSession, sf_dir: str, output: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     """Effective cleaning of corpus files as they arrive, appended to a TSV folder."""
     out, ckpt = _locations(spark, "clean-stream", output, checkpoint)
-    J.clean_stream(spark, sf_dir, out, ckpt, file_glob="labelled_tweets.parquet")
+    J.clean_stream(spark, _arriving(sf_dir, "labelled_tweets"), out, ckpt)
     return read_delimited(spark, out, CLEANED_TWEETS, sep="\t")
 
 
@@ -35,7 +41,7 @@ def clean_full_stream(spark: SparkSession, sf_dir: str, output: str | None = Non
                       checkpoint: str | None = None) -> DataFrame:
     """Full cleaning of corpus files as they arrive, appended to a Parquet table."""
     out, ckpt = _locations(spark, "clean-full-stream", output, checkpoint)
-    J.clean_full_stream(spark, sf_dir, out, ckpt, stop_words(spark, sf_dir), file_glob="labelled_tweets.parquet")
+    J.clean_full_stream(spark, _arriving(sf_dir, "labelled_tweets"), out, ckpt, stop_words(spark, sf_dir))
     return spark.read.parquet(out)
 
 
