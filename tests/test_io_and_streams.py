@@ -131,6 +131,11 @@ def test_clean_streams_read_tables_of_several_files(spark, sf_tiny, foldered):
         assert rows_of(streams.clean_full_stream(spark, folder)) == rows_of(cleaning.clean_tweets_full(spark, sf_tiny))
 
 
+def test_hourly_stream_reads_a_table_of_several_files(spark, sf_tiny, foldered):
+    got = rows_of(streams.hourly_sentiment_stream(spark, foldered))
+    assert got and got == rows_of(streams.hourly_sentiment_stream(spark, sf_tiny))
+
+
 def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_small, scratch):
     reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))

@@ -57,5 +57,5 @@ def hourly_sentiment_stream(spark: SparkSession, sf_dir: str, output: str | None
                             checkpoint: str | None = None) -> DataFrame:
     """Hourly predicted-sentiment counts by send hour, kept up to date as requests arrive."""
     out, ckpt = _locations(spark, "hourly-stream", output, checkpoint)
-    J.hourly_sentiment_stream(spark, sf_dir, out, ckpt, scorer(spark, sf_dir), file_glob="score_requests.parquet")
+    J.hourly_sentiment_stream(spark, _arriving(sf_dir, "score_requests"), out, ckpt, scorer(spark, sf_dir))
     return J.read_hourly(spark, out)
