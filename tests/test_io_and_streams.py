@@ -136,6 +136,12 @@ def test_hourly_stream_reads_a_table_of_several_files(spark, sf_tiny, foldered):
     assert got and got == rows_of(streams.hourly_sentiment_stream(spark, sf_tiny))
 
 
+def test_score_stream_reads_a_table_of_several_files(spark, sf_tiny, foldered):
+    columns = ["request_id", "client_id", "masked", "predicted"]
+    got = streams.score_requests_stream(spark, foldered).select(columns)
+    assert rows_of(got) == rows_of(scoring.score_sentiment(spark, sf_tiny).select(columns))
+
+
 def test_score_stream_once_per_request_across_batches_and_restarts(spark, sf_small, scratch):
     reqs = pd.read_parquet(os.path.join(sf_small, "score_requests.parquet"))
     src, out, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))

@@ -49,7 +49,7 @@ def score_requests_stream(spark: SparkSession, sf_dir: str, output: str | None =
                           checkpoint: str | None = None) -> DataFrame:
     """Scoring requests scored once per request id as they arrive."""
     out, ckpt = _locations(spark, "score-stream", output, checkpoint)
-    J.score_stream(spark, sf_dir, out, ckpt, scorer(spark, sf_dir), file_glob="score_requests.parquet")
+    J.score_stream(spark, _arriving(sf_dir, "score_requests"), out, ckpt, scorer(spark, sf_dir))
     return J.read_scored(spark, out)
 
 
