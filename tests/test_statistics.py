@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import regex
 
+from textlens.operators import scoring as SC
 from textlens.plans import cleaning, corpus, scoring
 from tests import brute
 
@@ -226,7 +227,6 @@ def test_canonical_synonyms(spark, tables):
 
 
 def test_scores_match_sums_of_token_weights(spark, sf_small):
-    from textlens.operators import scoring as SC
     table = brute.table(sf_small, "scorer_weights").drop_duplicates(["term", "class_index"])
     weight = {(r.term, r.class_index): r.weight for r in table.itertuples()}
     # Made up: a weight table that has grown by many terms which no text holds.
@@ -281,3 +281,23 @@ def test_label_noise_candidates(spark, sf_small):
     got = {(r["tweet_id"], r["safe_text"], r["label"]): r["copies"]
            for r in scoring.label_noise_candidates(spark, sf_small).collect()}
     assert got == dict(want)
+
+
+def test_scoring_never_sorts_tokens(spark, sf_tiny):
+    scored = scoring.score_sentiment(spark, sf_tiny)
+    lines = scored._jdf.queryExecution().executedPlan().toString().splitlines()
+    generated = [i for i, line in enumerate(lines) if "Generate explode" in line or "Generate posexplode" in line]
+    assert generated
+    for i in generated:
+        above = next(line for line in reversed(lines[:i]) if "Aggregate" in line or "- Sort" in line)
+        assert "HashAggregate" in above
+
+
+def test_scoring_a_request_without_an_id(spark):
+    # Made up: one request has no id, one has no text and one has no known word.
+    weights = spark.createDataFrame([("[BIAS]", 0, 0.5), ("bad", 0, 2.0), ("good", 2, 3.0)],
+                                    "term string, class_index int, weight double")
+    rows = spark.createDataFrame([(None, "good good"), (1, "bad"), (2, None), (3, "unknown"), (4, "")],
+                                 "request_id long, text string")
+    scored = {r.request_id: r.logits for r in SC.score_texts(rows, SC.LinearScorer(weights)).collect()}
+    assert scored == {None: [0.5, 0.0, 6.0], 1: [2.5, 0.0, 0.0], 2: None, 3: [0.5, 0.0, 0.0], 4: [0.5, 0.0, 0.0]}

@@ -63,10 +63,10 @@ def argmax3(a: Column, b: Column, c: Column) -> Column:
 _INTERNAL = {f"__{k}{c}" for k in "lp" for c in range(N_CLASSES)}
 
 
-def _with_outputs(df: DataFrame) -> DataFrame:
-    """From scalar logits __l0..__l2 (NULL for NULL text): logits, scores and predicted."""
+def _with_outputs(df: DataFrame, text_col: str) -> DataFrame:
+    """From scalar logits __l0..__l2: logits, scores and predicted, NULL for NULL text."""
     p0, p1, p2 = softmax3(F.col("__l0"), F.col("__l1"), F.col("__l2"))
-    has = F.col("masked").isNotNull()
+    has = F.col(text_col).isNotNull()
     out = df.withColumn("__p0", p0).withColumn("__p1", p1).withColumn("__p2", p2)
     return out.select(
         *[c for c in df.columns if c not in _INTERNAL],
@@ -79,21 +79,21 @@ def _with_outputs(df: DataFrame) -> DataFrame:
 def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", key: str = "request_id") -> DataFrame:
     """Add masked, logits, scores and predicted; NULL text gives NULL for all four.
 
-    ``key`` identifies a row. Each token becomes a row of its key and the term
-    alone; only a text's first token carries the other columns, so long texts
-    aren't repeated. Input already partitioned by its key (after
-    de-duplication) is summed without another shuffle.
+    ``key`` identifies a row. Token weights are summed by key alone, in hash maps
+    of a few numbers for each text, and the sums are joined to the rows. Texts and
+    other columns are never sorted or copied along with their tokens. Input
+    already partitioned by its key (after de-duplication) is joined where it is.
     """
-    out = df.withColumn("masked", tx.mask_mentions_links(F.col(text_col)))
-    carried = [c for c in out.columns if c != key]
-    tokens = out.select("*", F.posexplode_outer(scoring_tokens(F.col("masked"))).alias("__at", "term"))
-    first = F.when(F.coalesce("__at", F.lit(0)) == 0, F.struct(*carried))
-    weighted = tokens.select(key, "term", first.alias("__row")).join(scorer.term_weights(), "term", "left")
-    logits = [F.lit(b) + F.coalesce(F.sum(f"__w{c}"), F.lit(0.0)) for c, b in enumerate(scorer.bias)]
-    summed = weighted.groupBy(key).agg(
-        F.first("__row", ignorenulls=True).alias("__row"), *[x.alias(f"__l{c}") for c, x in enumerate(logits)]
-    )
-    return _with_outputs(summed.select(key, "__row.*", *[f"__l{c}" for c in range(N_CLASSES)]))
+    masked = tx.mask_mentions_links(F.col(text_col))
+    tokens = df.select(key, F.explode_outer(scoring_tokens(masked)).alias("term"))
+    sums = tokens.join(scorer.term_weights(), "term").groupBy(key).agg(
+        *[F.sum(f"__w{c}").alias(f"__s{c}") for c in range(N_CLASSES)])
+    # Keys are joined by equality, which keeps their partitioning; the row without a key takes the sums without one.
+    no_key = F.col(key).isNull()
+    rows = df.where(~no_key).join(sums, key, "left").unionByName(
+        df.where(no_key).join(sums.where(no_key).drop(key), how="left"))
+    logits = [(F.lit(b) + F.coalesce(f"__s{c}", F.lit(0.0))).alias(f"__l{c}") for c, b in enumerate(scorer.bias)]
+    return _with_outputs(rows.select(*df.columns, masked.alias("masked"), *logits), text_col)
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:

@@ -120,8 +120,9 @@ def score_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     seen = SeenRequests(f"{checkpoint}/seen_requests")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = sc.score_texts(seen.first_arrivals(batch, batch_id), scorer).select(*SCORED_COLUMNS)
+        scored = sc.score_texts(seen.first_arrivals(batch.persist(), batch_id), scorer).select(*SCORED_COLUMNS)
         scored.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, wait)
@@ -157,8 +158,9 @@ def hourly_sentiment_stream(spark: SparkSession, source: str, output: str, check
     seen = SeenRequests(f"{checkpoint}/seen_requests")
 
     def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partial = _hour_counts(sc.score_texts(seen.first_arrivals(batch, batch_id), scorer))
+        partial = _hour_counts(sc.score_texts(seen.first_arrivals(batch.persist(), batch_id), scorer))
         partial.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(write_partials).option("checkpointLocation", checkpoint)
     return _start(writer, available_now, wait)
