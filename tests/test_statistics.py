@@ -11,6 +11,7 @@ import regex
 
 from textlens.operators import scoring as SC
 from textlens.plans import cleaning, corpus, scoring
+from textlens.sources.tables import spread_by_key
 from tests import brute
 
 WORD = regex.compile(r"\w[\w']*")
@@ -301,3 +302,15 @@ def test_scoring_a_request_without_an_id(spark):
                                  "request_id long, text string")
     scored = {r.request_id: r.logits for r in SC.score_texts(rows, SC.LinearScorer(weights)).collect()}
     assert scored == {None: [0.5, 0.0, 6.0], 1: [2.5, 0.0, 0.0], 2: None, 3: [0.5, 0.0, 0.0], 4: [0.5, 0.0, 0.0]}
+
+
+def test_large_scans_get_more_partitions_than_a_shuffle(spark, scratch):
+    spark.range(1000).repartition(12).write.parquet(f"{scratch}/rows")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        rows = spark.read.parquet(f"{scratch}/rows")
+        spread = spread_by_key(rows, "id")
+        assert spread.rdd.getNumPartitions() == 4 * rows.rdd.getNumPartitions() > 8
+        assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

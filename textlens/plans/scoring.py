@@ -9,7 +9,7 @@ from textlens.operators import scoring as SC
 from textlens.operators import terms as TM
 from textlens.plans.corpus import complete
 from textlens.session import scratch_path
-from textlens.sources.tables import read_table
+from textlens.sources.tables import read_table, spread_by_key
 
 
 def scorer(spark: SparkSession, sf_dir: str) -> SC.LinearScorer:
@@ -17,7 +17,7 @@ def scorer(spark: SparkSession, sf_dir: str) -> SC.LinearScorer:
 
 
 def requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return SC.unique_requests(read_table(spark, sf_dir, "score_requests"))
+    return SC.unique_requests(spread_by_key(read_table(spark, sf_dir, "score_requests"), "request_id"))
 
 
 def score_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
