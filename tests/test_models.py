@@ -102,3 +102,19 @@ def test_train_job_resumes_from_saved_model(spark, sf_small, scratch):
     train_model.main(["--input", src, "--model", model, "--output", out])
     assert spark.read.parquet(f"{out}/predictions").orderBy("tweet_id", "predicted").collect() == first
     assert spark.read.parquet(f"{out}/metrics").first()["rows"] == len(first)
+
+
+@pytest.mark.parametrize("features", ["hashed", "counted"])
+def test_cross_validation_prepares_texts_once(spark, features):
+    # Made-up posts of three kinds.
+    posts = [(f"{i}", f"{word} post {i}", label) for i in range(20) for word, label in (("bad", 0.0), ("so", 1.0), ("good", 2.0))]
+    rows = M.training_rows(spark.createDataFrame(posts, "tweet_id string, clean_text string, label double"))
+    settings = M.ModelSettings(features=features, num_features=256, max_iter=3)
+    found = M.cross_validate(rows, settings, 2)
+    assert "regexp_extract_all" not in found._jdf.queryExecution().executedPlan().toString()
+    fold = F.pmod(F.xxhash64("clean_text"), F.lit(2))
+    apart = M.predict(M.fit(rows.where(fold != 0), settings), rows.where(fold == 0), ["tweet_id", "labels"])
+    want = sorted((r.tweet_id, r.labels, r.probability) for r in apart.collect())
+    got = sorted((r.tweet_id, r.labels, r.probability) for r in found.where("fold = 0").collect())
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert [p for g in got for p in g[2]] == pytest.approx([p for w in want for p in w[2]])

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions import scores as S
 from textlens.functions import text as tx
+from textlens.session import materialize
 from textlens.sources.tables import content_key
 
 TEXT_COL = "text"
@@ -101,9 +103,9 @@ def fit(train: DataFrame, settings: ModelSettings) -> PipelineModel:
     return build_pipeline(settings).fit(train.select(*fit_columns(settings)))
 
 
-def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
+def predict(model: PipelineModel, df: DataFrame, keep: list[str], input_col: str = TEXT_COL) -> DataFrame:
     """``keep`` columns plus probability (array of three doubles) and predicted (first arg-max)."""
-    scored = model.transform(df.select(*dict.fromkeys(keep + [TEXT_COL])))
+    scored = model.transform(df.select(*dict.fromkeys(keep + [input_col])))
     prob = vector_to_array(F.col("probability"))
     out = scored.select(*keep, prob.alias("probability"))
     return out.withColumn("predicted", S.argmax(F.col("probability")))
@@ -121,17 +123,24 @@ def cross_validate(rows: DataFrame, settings: ModelSettings, folds: int) -> Data
 
     The fold comes from the text's hash, so equal texts share one whatever
     their labels. If all texts lie in one fold there is nothing to learn from, and
-    every class gets the same probability.
+    every class gets the same probability. Stages that learn nothing, such as the
+    text preparation and hashing, run once for all folds.
     """
     folded = rows.withColumn("fold", F.pmod(F.xxhash64("clean_text"), F.lit(folds)).cast("int"))
     filled = [r["fold"] for r in folded.select("fold").distinct().collect()]
     if len(filled) < 2:
         even = F.array(*[F.lit(1 / 3)] * 3)
         return folded.select("tweet_id", "labels", "fold", F.lit(0).alias("predicted"), even.alias("probability"))
+    stages = build_pipeline(settings).getStages()
+    fixed = list(takewhile(lambda stage: isinstance(stage, Transformer), stages))
+    learning = Pipeline(stages=stages[len(fixed):])
+    source = learning.getStages()[0].getInputCol()
+    columns = ["tweet_id", "fold", source, *[c for c in fit_columns(settings) if c != TEXT_COL]]
+    prepared = materialize(PipelineModel(stages=fixed).transform(folded).select(*columns))
     parts = []
     for k in sorted(filled):
-        model = fit(folded.where(F.col("fold") != k), settings)
-        parts.append(predict(model, folded.where(F.col("fold") == k), ["tweet_id", "labels", "fold"]))
+        model = learning.fit(prepared.where(F.col("fold") != k))
+        parts.append(predict(model, prepared.where(F.col("fold") == k), ["tweet_id", "labels", "fold"], source))
     return reduce(DataFrame.unionByName, parts).select("tweet_id", "labels", "fold", "predicted", "probability")
 
 
