@@ -284,8 +284,14 @@ def test_label_noise_candidates(spark, sf_small):
     assert got == dict(want)
 
 
-def test_scoring_never_sorts_tokens(spark, sf_tiny):
-    scored = scoring.score_sentiment(spark, sf_tiny)
+def _annotation_queue(spark, folder):
+    posts, scorer = corpus.corpus(spark, folder), scoring.scorer(spark, folder)
+    return SC.annotation_queue(scoring.requests(spark, folder), posts, scorer)
+
+
+@pytest.mark.parametrize("query", [scoring.score_sentiment, _annotation_queue])
+def test_scoring_never_sorts_tokens(spark, sf_tiny, query):
+    scored = query(spark, sf_tiny)
     lines = scored._jdf.queryExecution().executedPlan().toString().splitlines()
     generated = [i for i, line in enumerate(lines) if "Generate explode" in line or "Generate posexplode" in line]
     assert generated
