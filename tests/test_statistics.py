@@ -289,7 +289,8 @@ def _annotation_queue(spark, folder):
     return SC.annotation_queue(scoring.requests(spark, folder), posts, scorer)
 
 
-@pytest.mark.parametrize("query", [scoring.score_sentiment, _annotation_queue, scoring.topic_sentiment_trend])
+@pytest.mark.parametrize("query", [scoring.score_sentiment, _annotation_queue, scoring.topic_sentiment_trend,
+                                   scoring.client_sentiment_summary])
 def test_scoring_never_sorts_tokens(spark, sf_tiny, query):
     scored = query(spark, sf_tiny)
     lines = scored._jdf.queryExecution().executedPlan().toString().splitlines()
