@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import glob
 import math
 
 import numpy as np
@@ -11,6 +12,7 @@ import regex
 
 from textlens.operators import scoring as SC
 from textlens.plans import cleaning, corpus, scoring
+from textlens.schemas import TABLES
 from textlens.sources.tables import spread_by_key
 from tests import brute
 
@@ -321,3 +323,27 @@ def test_large_scans_get_more_partitions_than_a_shuffle(spark, scratch):
         assert sorted(r.id for r in spread.collect()) == list(range(1000))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_the_queue_of_a_large_table_is_dealt_into_more_parts(spark, scratch):
+    # Made up: texts that differ in one number.
+    tables = {
+        "score_requests": spark.range(2000).selectExpr(
+            "id as request_id", "'app' as client_id", "timestamp'2026-03-01' as sent_at", "timestamp'2026-03-01' as received_at",
+            "concat('text ', id) as text").repartition(12),
+        "labelled_tweets": spark.createDataFrame([("a", "text 7", 1.0, 1.0)], TABLES["labelled_tweets"]),
+        "scorer_weights": spark.range(2000).selectExpr("string(id) as term", "0 as class_index", "id / 1000 as weight")}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    settings = {"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert scoring.annotation_queue(spark, scratch, f"{scratch}/queue").count() == 1999
+        assert len(glob.glob(f"{scratch}/queue/part-*")) > 2 * int(usual)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

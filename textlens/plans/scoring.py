@@ -9,7 +9,7 @@ from textlens.operators import scoring as SC
 from textlens.operators import terms as TM
 from textlens.plans.corpus import complete
 from textlens.session import scratch_path
-from textlens.sources.tables import read_table, spread_by_key
+from textlens.sources.tables import read_table, shuffles_for, spread_by_key
 
 
 def scorer(spark: SparkSession, sf_dir: str) -> SC.LinearScorer:
@@ -162,6 +162,8 @@ def vocabulary_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def annotation_queue(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Request texts that nobody has labelled yet, written in order of the scorer's confidence, least sure first."""
     target = output or scratch_path(spark, "annotation-queue")
-    queue = SC.annotation_queue(requests(spark, sf_dir), read_table(spark, sf_dir, "labelled_tweets"), scorer(spark, sf_dir))
-    queue.orderBy("confidence", "masked").write.parquet(target)
+    rows, posts = requests(spark, sf_dir), read_table(spark, sf_dir, "labelled_tweets")
+    with shuffles_for(read_table(spark, sf_dir, "score_requests"), posts):
+        queue = SC.annotation_queue(rows, posts, scorer(spark, sf_dir))
+        queue.orderBy("confidence", "masked").write.parquet(target)
     return spark.read.parquet(target)
