@@ -325,6 +325,24 @@ def test_large_scans_get_more_partitions_than_a_shuffle(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("query", [scoring.topic_sentiment_trend])
+def test_summaries_read_requests_once(spark, sf_tiny, query):
+    plan = query(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [request_id") == 1
+
+
+def test_predicted_classes_are_those_of_the_scores(spark):
+    # Made up: one request has no id, one has no text and one has no known word.
+    weights = spark.createDataFrame([("[BIAS]", 1, 0.5), ("bad", 0, 2.0), ("good", 2, 3.0)],
+                                    "term string, class_index int, weight double")
+    rows = spark.createDataFrame([(None, "a", "good bad good"), (1, "b", "bad"), (2, None, None), (3, "a", "unknown"), (4, "b", "")],
+                                 "request_id long, client_id string, text string")
+    scorer = SC.LinearScorer(weights)
+    found = {tuple(r) for r in SC.predict_classes(rows, scorer).collect()}
+    assert found == {(None, "a", 2), (1, "b", 0), (2, None, None), (3, "a", 1), (4, "b", 1)}
+    assert found == {tuple(r) for r in SC.score_texts(rows, scorer).select("request_id", "client_id", "predicted").collect()}
+
+
 def test_the_queue_of_a_large_table_is_dealt_into_more_parts(spark, scratch):
     # Made up: texts that differ in one number.
     tables = {

@@ -96,6 +96,22 @@ def score_texts(df: DataFrame, scorer: LinearScorer, text_col: str = "text", key
     return _with_outputs(rows.select(*df.columns, masked.alias("masked"), *logits), text_col)
 
 
+def predict_classes(df: DataFrame, scorer: LinearScorer, text_col: str = "text", key: str = "request_id") -> DataFrame:
+    """The columns of ``df`` without its text, and ``predicted`` as in :func:`score_texts`.
+
+    Each token carries the other columns, which should be short. So rows are read
+    and shuffled once, and their sums aren't joined back to them.
+    """
+    others = [c for c in df.columns if c not in (key, text_col)]
+    tokens = df.select(key, *others, F.col(text_col).isNotNull().alias("__has"),
+                       F.explode_outer(scoring_tokens(tx.mask_mentions_links(F.col(text_col)))).alias("term"))
+    logits = [F.lit(b) + F.coalesce(F.sum(f"__w{c}"), F.lit(0.0)) for c, b in enumerate(scorer.bias)]
+    summed = tokens.join(scorer.term_weights(), "term", "left").groupBy(key, *others, "__has").agg(
+        *[x.alias(f"__l{c}") for c, x in enumerate(logits)])
+    predicted = argmax3(*softmax3(F.col("__l0"), F.col("__l1"), F.col("__l2")))
+    return summed.select(key, *others, F.when(F.col("__has"), predicted).alias("predicted"))
+
+
 def unique_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id; redelivered rows are exact copies, so any one is kept."""
     return requests.dropDuplicates(["request_id"])
@@ -255,22 +271,29 @@ def accuracy_by_agreement(logits: DataFrame, posts: DataFrame) -> DataFrame:
     ).withColumn("accuracy", F.col("correct") / F.col("rows"))
 
 
-def topic_trend(scored: DataFrame, topics: dict[str, list[str]]) -> DataFrame:
-    """Per topic and UTC day: scored requests by class, and the share of negative ones over the last seven days.
+def mark_topics(rows: DataFrame, topics: dict[str, list[str]]) -> DataFrame:
+    """Add ``topics``, those that the masked text mentions, and ``day``, the UTC day of the request.
 
-    ``topics`` maps a topic to the words that mark it, matched whole and in any
-    case. A request counts once in every topic that it mentions.
+    ``topics`` maps a topic to the words that mark it, matched whole and in any case.
     """
     by_word: dict[str, list[str]] = {}
     for topic, words in topics.items():
         for word in words:
             by_word.setdefault(fold(word), []).append(topic)
-    found = mentions_udf(scored.sparkSession, by_word)(F.col("masked"))
     sent = F.coalesce("sent_at", "received_at")
-    mentions = scored.where(F.col("predicted").isNotNull()).select(
-        found.alias("topics"),
-        F.date_from_unix_date(F.floor(F.unix_seconds(sent) / 86400).cast("int")).alias("day"), "predicted",
-    ).select(F.explode("topics").alias("group_name"), "day", "predicted")
+    return rows.withColumns({
+        "topics": mentions_udf(rows.sparkSession, by_word)(F.col("masked")),
+        "day": F.date_from_unix_date(F.floor(F.unix_seconds(sent) / 86400).cast("int"))})
+
+
+def topic_trend(scored: DataFrame, topics: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per topic and UTC day: scored requests by class, and the share of negative ones over the last seven days.
+
+    A request counts once in every topic that it mentions. Without ``topics``,
+    the rows have been through :func:`mark_topics` before they were scored.
+    """
+    marked = scored if topics is None else mark_topics(scored, topics)
+    mentions = marked.where(F.col("predicted").isNotNull()).select(F.explode("topics").alias("group_name"), "day", "predicted")
     p = F.col("predicted")
     daily = mentions.groupBy("group_name", "day").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(p == 0).alias("negative"),

@@ -131,8 +131,11 @@ def topic_sentiment_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentiment of the scored requests per topic and day, with the negative share of the last seven days."""
     groups = read_table(spark, sf_dir, "synonym_groups").where("group_name is not null and variant <> ''")
     rows = groups.groupBy("group_name").agg(F.collect_set("variant").alias("words")).collect()
-    scored = SC.score_texts(requests(spark, sf_dir), scorer(spark, sf_dir))
-    return SC.topic_trend(scored, {r["group_name"]: r["words"] for r in rows})
+    masked = read_table(spark, sf_dir, "score_requests").withColumn("masked", SC.tx.mask_mentions_links(F.col("text")))
+    # Topics are looked up before requests are dealt by id: rows that have been through Python would be dealt again.
+    marked = SC.mark_topics(masked, {r["group_name"]: r["words"] for r in rows}).select("request_id", "masked", "topics", "day")
+    unique = SC.unique_requests(spread_by_key(marked, "request_id"))
+    return SC.topic_trend(SC.predict_classes(unique, scorer(spark, sf_dir), "masked"))
 
 
 def request_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
