@@ -325,7 +325,7 @@ def test_large_scans_get_more_partitions_than_a_shuffle(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.parametrize("query", [scoring.topic_sentiment_trend])
+@pytest.mark.parametrize("query", [scoring.client_sentiment_summary, scoring.topic_sentiment_trend])
 def test_summaries_read_requests_once(spark, sf_tiny, query):
     plan = query(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [request_id") == 1

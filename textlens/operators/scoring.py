@@ -204,7 +204,7 @@ def client_summary(scored: DataFrame) -> DataFrame:
     p = F.col("predicted")
     return scored.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("text").isNotNull()).alias("scored"),
+        F.count_if(p.isNotNull()).alias("scored"),
         F.count_if(p == 0).alias("negative"),
         F.count_if(p == 1).alias("neutral"),
         F.count_if(p == 2).alias("positive"),

@@ -33,7 +33,8 @@ def token_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def client_sentiment_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Requests, scored requests and predicted classes per client."""
-    return SC.client_summary(SC.score_texts(requests(spark, sf_dir), scorer(spark, sf_dir)))
+    rows = requests(spark, sf_dir).select("request_id", "client_id", "text")
+    return SC.client_summary(SC.predict_classes(rows, scorer(spark, sf_dir)))
 
 
 def scorer_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
